@@ -103,32 +103,6 @@ class Highest(Aggregate):
         return list(enumerate(state[0], start=1))
 
 
-@dataclass(frozen=True)
-class MostRecent(Aggregate):
-    """The last ``n`` values as a list, oldest first. Takes a row's arrival order and its value."""
-
-    n: int
-
-    state = "arrivals array<bigint>, kept array<double>"
-    output = "recent array<double>"
-
-    def start(self, arrival, value):
-        return [arrival], [value]
-
-    def merge(self, first, second):
-        arrivals, values = zip(*sorted([*zip(*first), *zip(*second)])[-self.n :])
-        return list(arrivals), list(values)
-
-    def add(self, state, arrival, value):
-        arrivals, values = state
-        if arrival < arrivals[-1]:
-            return self.merge(state, self.start(arrival, value))
-        return [*arrivals, arrival][-self.n :], [*values, value][-self.n :]
-
-    def rows(self, state):
-        return [(state[1],)]
-
-
 class Reduction(Aggregate):
     """An aggregate from a function that combines two records, given as named tuples, into one."""
 

@@ -20,4 +20,4 @@ def archive_as_text(spark: SparkSession, text_path: str, archive_path: str, chec
     """Add each landed reading to an archive exactly once, as one line. Every micro-batch starts new files."""
     readings = parse_readings(follow_text(spark, text_path))
     rendered = readings.select(reading_text(readings.id, readings.epoch_s, readings.temperature).alias("line"))
-    return Job(start(TEXT.appender(rendered, archive_path), checkpoint))
+    return Job(start(spark, TEXT.appender(rendered, archive_path), checkpoint))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatwire.functions.text import decode_utf8
 from heatwire.functions.time import in_seconds
 from heatwire.model import LINE_SCHEMA, READING, RECORD_SCHEMA
 from heatwire.operators.alerts import JUMP_DEGREES, jumps
@@ -16,14 +17,22 @@ from heatwire.operators.routing import HIGH_TEMPERATURE, above, merge
 from heatwire.sinks import Sink
 from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable
 from heatwire.sources.decoding import bad_lines, parse_readings
-from heatwire.sources.files import follow_lines, follow_readings
-from heatwire.sources.topics import POSITION, text_messages
+from heatwire.sources.files import follow_lines, follow_readings, follow_text
+from heatwire.sources.topics import POSITION
 from heatwire.streaming.alerts import after_last_values
 from heatwire.streaming.batches import MicroBatch, for_each_batch
 from heatwire.streaming.job import Job, start
+from heatwire.streaming.ordered import number_lines
 
 
-def load_lines(spark: SparkSession, lines_path: str, table_path: str, quarantine_path: str, strict: bool = False) -> None:
+def number_text_feed(spark: SparkSession, text_path: str, lines_path: str, checkpoint: str) -> Job:
+    """Turn a landing folder of plain text files into a feed of numbered lines."""
+    return number_lines(follow_text(spark, text_path), BatchLog(spark, lines_path).append, checkpoint)
+
+
+def load_lines(
+    spark: SparkSession, lines_path: str, table_path: str, quarantine_path: str, strict: bool = False
+) -> None:
     """Write each line to either a table of readings or a quarantine. With ``strict``, a bad line fails the job."""
     readings = parse_readings(PARQUET.read(spark, lines_path, LINE_SCHEMA), strict)
     PARQUET.write(readings.select(*READING.columns), table_path)
@@ -41,7 +50,7 @@ def merge_feeds(spark: SparkSession, lines_path: str, records_path: str, table_p
     records = PARQUET.read(spark, records_path, RECORD_SCHEMA).select(*POSITION, "payload").distinct()
     both = merge(
         lines.select(F.lit("file").alias("feed"), "line"),
-        text_messages(records).select(F.lit("topic").alias("feed"), "line"),
+        records.select(F.lit("topic").alias("feed"), decode_utf8(F.col("payload")).alias("line")),
     )
     PARQUET.write(parse_readings(both).withColumn("epoch_s", in_seconds(F.col("epoch_s"))), table_path)
 
@@ -49,7 +58,7 @@ def merge_feeds(spark: SparkSession, lines_path: str, records_path: str, table_p
 def ingest_feed(spark: SparkSession, lines_path: str, table_path: str, checkpoint: str) -> Job:
     """Append a live feed's readings to a table exactly once, however often the job is restarted."""
     readings = follow_readings(spark, lines_path).select(*READING.columns)
-    return Job(start(PARQUET.appender(readings, table_path), checkpoint))
+    return Job(start(spark, PARQUET.appender(readings, table_path), checkpoint))
 
 
 def route_feed(

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heatwire.functions.text import csv_record, reading_text
 from heatwire.model import FRACTIONAL_READING_SCHEMA, READING_SCHEMA
 from heatwire.operators.grouped import counts
-from heatwire.operators.routing import query_view, reshape
+from heatwire.operators.routing import query_view
 from heatwire.sinks import Sink
 from heatwire.sinks.files import CSV, SnapshotTable
 from heatwire.sources.decoding import parse_readings
-from heatwire.sources.topics import POSITION, Topic, csv_messages, text_messages
+from heatwire.sources.topics import Topic, csv_messages, text_messages
 from heatwire.streaming.job import Job, deliver, start
 from heatwire.streaming.ordered import count_changelog
 
@@ -24,41 +27,46 @@ def query_topic(
     spark: SparkSession, source: Topic, view: str, sql: str, schema: str = READING_SCHEMA, **parameters
 ) -> DataFrame:
     """Register a topic of CSV records as a typed view, and answer SQL over it with a stream."""
-    return query_view(csv_messages(source.consume(spark), schema), view, sql, **parameters)
+    return query_view(source.consume(spark, partial(csv_messages, schema=schema)), view, sql, **parameters)
 
 
 def relay_as_text(spark: SparkSession, source: Topic, target: Topic, checkpoint: str) -> Job:
     """Publish every good reading of one topic to another, rendered as a text record."""
-    readings = parse_readings(text_messages(source.consume(spark)))
+    readings = source.consume(spark, lambda records: parse_readings(text_messages(records)))
     message = reading_text(readings.id, readings.epoch_s, readings.temperature)
-    return Job(start(target.publisher(readings.withColumn("message", message)), checkpoint))
+    return Job(start(spark, target.publisher(readings.withColumn("message", message)), checkpoint))
 
 
 def relay_sensor(spark: SparkSession, source: Topic, target: Topic, sensor: str, checkpoint: str) -> Job:
     """Publish one sensor's id and temperature from a CSV topic to another CSV topic."""
     messages = _temperatures_of(spark, source, sensor).withColumn("message", csv_record(TEMPERATURE_SCHEMA))
-    return Job(start(target.publisher(messages), checkpoint))
+    return Job(start(spark, target.publisher(messages), checkpoint))
 
 
 def archive_sensor(spark: SparkSession, source: Topic, csv_path: str, sensor: str, checkpoint: str) -> Job:
     """Append one sensor's id and temperature from a CSV topic to a folder of CSV files, exactly once."""
-    return Job(start(CSV.appender(_temperatures_of(spark, source, sensor).drop(*POSITION), csv_path), checkpoint))
+    temperatures = _temperatures_of(spark, source, sensor).to(StructType.fromDDL(TEMPERATURE_SCHEMA))
+    return Job(start(spark, CSV.appender(temperatures, csv_path), checkpoint))
 
 
 def snapshot_counts(spark: SparkSession, source: Topic, snapshot_path: str, checkpoint: str) -> Job:
     """Keep a CSV snapshot of each sensor's message count. Files cannot be updated, so it is replaced whole."""
     snapshot = SnapshotTable(spark, snapshot_path, CSV, COUNT_SCHEMA)
-    return deliver(counts(_readings(spark, source)), snapshot.replace, checkpoint, "complete")
+    return deliver(counts(source.consume(spark, _senders)), snapshot.replace, checkpoint, "complete")
 
 
 def publish_count_changes(spark: SparkSession, source: Topic, sink: Sink, checkpoint: str) -> Job:
     """Emit each sensor's message count as a changelog: every message retracts one count and adds the next."""
-    return count_changelog(_readings(spark, source), sink, checkpoint)
+    return count_changelog(source.consume(spark, _senders), sink, checkpoint)
 
 
-def _readings(spark: SparkSession, source: Topic) -> DataFrame:
-    return csv_messages(source.consume(spark), FRACTIONAL_READING_SCHEMA)
+def _senders(records: DataFrame) -> DataFrame:
+    return csv_messages(records, FRACTIONAL_READING_SCHEMA).drop("time_s", "temperature")
 
 
 def _temperatures_of(spark: SparkSession, source: Topic, sensor: str) -> DataFrame:
-    return reshape(_readings(spark, source).where(F.col("id") == sensor), *POSITION, "id", temp="temperature")
+    def decode(records: DataFrame) -> DataFrame:
+        readings = csv_messages(records, FRACTIONAL_READING_SCHEMA).where(F.col("id") == sensor)
+        return readings.drop("time_s").withColumnRenamed("temperature", "temp")
+
+    return source.consume(spark, decode)

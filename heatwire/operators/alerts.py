@@ -10,6 +10,7 @@ from heatwire.model import READING, Fields
 from heatwire.operators.fold import Fold, fold, with_final_output
 from heatwire.operators.routing import HIGH_TEMPERATURE, above
 from heatwire.operators.timeline import Timeline, count, previous, running, total
+from heatwire.storage import materialize
 
 JUMP_DEGREES = 10.0
 RISE_INTERVAL_S = 10
@@ -101,7 +102,7 @@ def high_episodes(rows: DataFrame, threshold: float = HIGH_TEMPERATURE, fields:
     time, is_high = F.col(fields.time), above(threshold, fields)
     timeline = Timeline(rows, [fields.key], [fields.time, fields.order])
     marked = timeline.running(rows, _lows=total((~is_high).cast("int")).before(), _was_high=previous(is_high))
-    episodes = (
+    episodes = materialize(
         marked.where(is_high | F.col("_was_high"))
         .groupBy(fields.key, F.coalesce("_lows", F.lit(0)).alias("_run"))
         .agg(

@@ -91,11 +91,11 @@ def with_final_output(folded: DataFrame, last_word: Callable[[Column], Column])
 
 
 class _Sweep:
-    """One pass of a fold over sliced rows. A group is a tuple of key values and a slice number."""
+    """One pass of a fold over sliced rows. A group is a tuple of a slice number and key values."""
 
     def __init__(self, steps: DataFrame, timeline: Timeline, logic: Fold):
         self.logic = logic
-        self.group = [*timeline.keys, SLICE]
+        self.group = [SLICE, *timeline.keys]
         self.order = timeline.order
         self.schema = (
             steps.select(*self.group, *self.order)
@@ -175,8 +175,8 @@ def _starting_states(sweep: _Sweep, steps: DataFrame) -> dict[tuple, tuple | Non
     """The state at the head of every slice but a key's first; at most one for each cut."""
     ends = sweep.end_states(steps.where(F.col(SLICE) > 0), {})
     chains = defaultdict(list)
-    for group in sorted(ends, key=lambda group: group[-1]):
-        chains[group[:-1]].append(group)
+    for group in sorted(ends, key=lambda group: group[0]):
+        chains[group[1:]].append(group)
 
     starts = {}
     if sweep.logic.merge is not None:
@@ -192,4 +192,4 @@ def _starting_states(sweep: _Sweep, steps: DataFrame) -> dict[tuple, tuple | Non
         if not revised:
             return starts
         starts.update(revised)
-        ends.update(sweep.end_states(steps.where(F.col(SLICE).isin([group[-1] for group in revised])), revised))
+        ends.update(sweep.end_states(steps.where(F.col(SLICE).isin([group[0] for group in revised])), revised))

@@ -59,7 +59,8 @@ def ranked_for_lowest(fields: Fields = READING) -> Column:
 
 def top(rows: DataFrame, keys: Sequence[str], by: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key, with their ``rank``. Each task shuffles at most ``n`` per key."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*by))
+    # Leading with a hash lets the sort tell most keys apart without comparing their text.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*by))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 

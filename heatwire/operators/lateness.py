@@ -1,4 +1,4 @@
-"""Watermarks and late rows, judged row by row.
+"""Watermarks and late rows, decided row by row.
 
 The watermark that a row meets is the newest event time among all earlier arrivals, of any key,
 less a delay. The first row meets none. Unlike Spark's own watermark, which moves between

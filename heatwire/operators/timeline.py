@@ -20,13 +20,14 @@ from heatwire.functions.search import constant_array, with_rank
 from heatwire.session import MIN_SLICE_ROWS, parallelism
 from heatwire.storage import cached
 
-# Zero for the rows of an uncut key. Otherwise unique to one slice, ascending within its key, and
-# odd unless the slice is the key's last.
+# For a cut key: positive, unique to one slice, ascending, and odd unless the slice is the key's last.
+# For an uncut key: a negative even hash of the key. Sorts lead with this number, because Spark
+# compares only eight bytes of the first sort column cheaply, and ids tend to share theirs.
 SLICE = "_slice"
 # True on the copies of earlier rows that ``Timeline.overlapping`` puts at the head of a slice.
 BORROWED = "_borrowed"
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 64
 # Bounds the cuts, and with them every per-slice table that is collected or broadcast.
 _MAX_CUTS = 65_536
@@ -46,6 +47,10 @@ class Running:
         """The same aggregate without the current row; null on a key's first row."""
         return replace(self, includes_current=False)
 
+    def of(self, value: Column) -> Running:
+        """The same aggregate of another value."""
+        return replace(self, value=value)
+
     def over(self, window: WindowSpec) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_current else -1)
         return self.aggregate(self.value).over(frame)
@@ -98,11 +103,10 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = _find_cuts(rows, self.keys, self.order)
-
-    @property
-    def is_cut(self) -> bool:
-        return len(self._cuts) > 0
+        cuts = _find_cuts(rows, self.keys, self.order)
+        self.is_cut = len(cuts) > 0
+        self._n_cuts = len(cuts)
+        self._cuts = constant_array(rows.sparkSession, cuts) if self.is_cut else None
 
     @staticmethod
     def is_last_slice() -> Column:
@@ -110,14 +114,13 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column."""
+        uncut = F.shiftleft(F.hash(F.lit(0), *self.keys), 1).bitwiseOR(-(2**31))
         if not self.is_cut:
-            return rows.withColumn(SLICE, F.lit(0))
-        cuts = constant_array(rows.sparkSession, self._cuts)
-        position = F.struct(*self.keys, *self.order)
-        ranked = with_rank(rows, SLICE, cuts, len(self._cuts), lambda cut: cut <= position)
-        rank = F.col(SLICE)
-        ends_at_cut, starts_at_cut = self._owns(F.get(cuts, rank)), self._owns(F.get(cuts, rank - 1))
-        number = F.when(ends_at_cut, 2 * rank + 1).when(starts_at_cut, 2 * rank).otherwise(0)
+            return rows.withColumn(SLICE, uncut)
+        position, rank = F.struct(*self.keys, *self.order), F.col(SLICE)
+        ranked = with_rank(rows, SLICE, self._cuts, self._n_cuts, lambda cut: cut <= position)
+        ends_at_cut, starts_at_cut = self._owns(F.get(self._cuts, rank)), self._owns(F.get(self._cuts, rank - 1))
+        number = F.when(ends_at_cut, 2 * rank + 1).when(starts_at_cut, 2 * rank).otherwise(uncut)
         return ranked.withColumn(SLICE, number)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -130,11 +133,11 @@ class Timeline:
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
             sliced.where(F.col(SLICE) > 0)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(SLICE)
             .agg(*[spec.of_group(position).alias(name) for name, spec in columns.items()])
         )
         earlier = [
-            replace(spec, value=F.col(name)).before().over(self._across_slices()).alias(name)
+            spec.of(F.col(name)).before().over(self._across_slices()).alias(name)
             for name, spec in columns.items()
         ]
         heads = summaries.select(SLICE, F.struct(*earlier).alias("_slice_head"))
@@ -148,12 +151,12 @@ class Timeline:
         if not self.is_cut or preceding == 0:
             return own
 
-        backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))
+        backwards = Window.partitionBy(SLICE).orderBy(*map(F.desc, self.order))
         tails = (
             sliced.where(F.col(SLICE) > 0)
             .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= preceding)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(SLICE)
             .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
         )
         # A slice may hold a single row, so the rows needed can lie up to ``preceding`` slices back.
@@ -181,16 +184,16 @@ class Timeline:
         skipped = F.sum(size).over(self._across_slices()) - size
         wanted = (
             sliced.where(F.col(SLICE) > 0)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(SLICE)
             .count()
             .withColumn("_place", place(F.sum(size).over(Window.partitionBy(*self.keys))) - skipped)
             .where(F.col("_place").between(1, size))
             .select(SLICE, "_place")
         )
-        uncut_place = place(F.count("*").over(Window.partitionBy(*self.keys, SLICE)))
+        uncut_place = place(F.count("*").over(Window.partitionBy(SLICE, *self.keys)))
         return (
             sliced.join(F.broadcast(wanted), SLICE, "left")
-            .where((F.col(SLICE) == 0) | F.isnotnull("_place"))
+            .where((F.col(SLICE) < 0) | F.isnotnull("_place"))
             .withColumn("_is_it", F.row_number().over(self._in_slice()) == F.coalesce("_place", uncut_place))
             .where("_is_it")
             .select(*rows.columns)
@@ -200,10 +203,12 @@ class Timeline:
         return self.overlapping(rows, preceding).withColumns(columns).where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
+        """A window over a table with one row per slice. A slice's key is that of a cut beside it."""
+        cut = F.get(self._cuts, F.shiftright(F.col(SLICE) - 1, 1))
+        return Window.partitionBy(cut.isNull(), *[cut[key] for key in self.keys]).orderBy(SLICE)
 
     def _owns(self, cut: Column) -> Column:
         return reduce(Column.__and__, [cut[key].eqNullSafe(F.col(key)) for key in self.keys], cut.isNotNull())

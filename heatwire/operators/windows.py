@@ -8,13 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwire.functions.time import floor_div, floor_to
 from heatwire.model import READING, Fields
 from heatwire.operators.grouped import top
-from heatwire.operators.timeline import Timeline, highest, previous, running, total
+from heatwire.operators.timeline import running, total
+
+_CELLS_PER_BLOCK = 1_024
 
 
 @dataclass(frozen=True)
@@ -117,22 +119,23 @@ def rollups(rows: DataFrame, grains_s: Sequence[int], fields: Fields = READING)
 def session_peaks(rows: DataFrame, gap_s: int, fields: Fields = READING) -> DataFrame:
     """Each key's bursts of rows at most ``gap_s`` apart, with their size and :func:`peak`.
 
-    A session ends ``gap_s`` after its last row. Rows in one cell of ``gap_s + 1`` seconds always
-    share a session, so only cells are ordered and linked, however many rows each holds.
+    A session ends ``gap_s`` after its last row. It is built in three steps whose groups stay small
+    however busy a key is: rows collapse into cells too short to hold a gap, cells are linked within
+    fixed blocks of time, and only the sessions that touch a block's edge are linked across blocks.
     """
-    time = F.col(fields.time)
-    celled = rows.withColumn("cell", floor_to(time, gap_s + 1))
-    timeline = Timeline(celled, [fields.key], ["cell"])
-    cells = celled.groupBy(fields.key, "cell").agg(
-        F.min(time).alias("opens"), (F.max(time) + gap_s).alias("closes"), F.count("*").alias("n"), *peak_row(fields)
-    )
-    linked = timeline.running(cells, reach=previous(F.col("closes")))
-    own_start = F.when(F.isnull("reach") | (F.col("opens") > F.col("reach")), F.col("opens"))
-    return (
-        timeline.running(linked, session_start=highest(own_start))
-        .groupBy(fields.key, "session_start")
-        .agg(F.max("closes").alias("session_end"), F.sum("n").alias("n"), *peak(fields))
+    time, start, end = F.col(fields.time), F.col("session_start"), F.col("session_end")
+    cell_s = gap_s + 1
+    block_s = cell_s * _CELLS_PER_BLOCK
+    cells = rows.groupBy(fields.key, floor_to(time, cell_s)).agg(
+        F.min(time).alias("session_start"),
+        (F.max(time) + gap_s).alias("session_end"),
+        F.count("*").alias("n"),
+        *peak_row(fields),
     )
+    block = floor_to(start, block_s)
+    is_interior = (start - block >= gap_s) & (end - block < block_s)
+    sessions = _link_overlapping(_link_overlapping(cells, block, fields), F.when(is_interior, block), fields)
+    return sessions.select(fields.key, start, end, "n", *as_peak(fields))
 
 
 def count_window_peaks(rows: DataFrame, size: int, fields: Fields = READING) -> DataFrame:
@@ -155,3 +158,17 @@ def full_count_windows(windows: DataFrame, size: int, fields: Fields = READING)
     """The peaks of those :func:`count_windows` that are full."""
     is_full = F.col("arrivals") == F.col("window_no") * size
     return windows.where(is_full).select(fields.key, "window_no", *as_peak(fields))
+
+
+def _link_overlapping(spans: DataFrame, group: Column, fields: Fields) -> DataFrame:
+    """Merge the spans of one key and ``group`` that start no later than the one before them ends."""
+    partition = ["_hash", fields.key, "_group"]
+    by_time = Window.partitionBy(*partition).orderBy("session_start")
+    continues = F.col("session_start") <= F.lag("session_end").over(by_time)
+    return (
+        spans.withColumns({"_hash": F.xxhash64(fields.key, group), "_group": group})
+        .withColumn("_opened", F.when(continues, None).otherwise(F.col("session_start")))
+        .withColumn("_start", F.max("_opened").over(by_time))
+        .groupBy(*partition, F.col("_start").alias("session_start"))
+        .agg(F.max("session_end").alias("session_end"), F.sum("n").alias("n"), *peak_row(fields))
+    )

@@ -19,10 +19,14 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return words(lines).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def placed_words(lines: DataFrame, order: str = "seq") -> DataFrame:
+    """Each occurrence of a ``word``, with its line's arrival order and its place ``pos`` in the line."""
+    return lines.select(order, F.posexplode(_pieces()).alias("pos", "word"))
+
+
 def running_word_counts(lines: DataFrame, order: str = "seq") -> DataFrame:
-    """Each occurrence, at ``pos`` in its line, with its word's count so far."""
-    occurrences = lines.select(order, F.posexplode(_pieces()).alias("pos", "word"))
-    return running(occurrences, ["word"], [order, "pos"], n=count())
+    """Each occurrence with its word's count so far, ``n``."""
+    return running(placed_words(lines, order), ["word"], [order, "pos"], n=count())
 
 
 def _pieces() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from heatwire.operators.grouped import aggregate_by_key, top
 from heatwire.operators.routing import reshape
 from heatwire.operators.timeline import BORROWED, SLICE, Timeline, running
 from heatwire.plans import statements as sql
-from heatwire.plans.inputs import usable_readings
+from heatwire.plans.inputs import Backfill, usable_readings
+from heatwire.streaming.ordered import running_aggregates
 
 _SO_FAR = "WINDOW so_far AS (PARTITION BY id ORDER BY seq)"
 
@@ -40,7 +43,16 @@ RUNNING_MIN_SQL = f"""
 
 def running_min_with_times(spark: SparkSession, tables: str) -> DataFrame:
     """At every arrival, the sensor's lowest temperature so far, beside its last-arrived and its largest time."""
-    traced = running(usable_readings(spark, tables), ["id"], ["seq"], **traces.lowest_and_newest())
+    return _with_times(running(usable_readings(spark, tables), ["id"], ["seq"], **traces.lowest_and_newest()))
+
+
+def running_min_with_times_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The running lowest temperature and its times, emitted for every reading of a live feed."""
+    operator = partial(running_aggregates, keys=["id"], order=["seq"], **traces.lowest_and_newest())
+    return _with_times(Backfill(spark, tables).of_readings(operator).read())
+
+
+def _with_times(traced: DataFrame) -> DataFrame:
     return reshape(traced, "seq", "id", "min_temperature", last_epoch_s="epoch_s", max_epoch_s="max_epoch_s")
 
 

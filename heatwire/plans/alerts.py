@@ -23,7 +23,8 @@ def _rises_sql(source: str, time: str, interval: str, suffix: str) -> str:
     """The first rise after each fall arms, and so does the first rise after each deadline before the next fall."""
     return f"""
         WITH RECURSIVE moves AS (
-            SELECT id, seq, {time} AS t, temperature - lag(temperature, 1, 0) OVER (PARTITION BY id ORDER BY {time}, seq) AS move
+            SELECT id, seq, {time} AS t,
+                   temperature - lag(temperature, 1, 0) OVER (PARTITION BY id ORDER BY {time}, seq) AS move
             FROM ({source})
         ), runs AS (
             SELECT *, count(*) FILTER (move < 0) OVER (PARTITION BY id ORDER BY t, seq) AS run FROM moves
@@ -35,7 +36,8 @@ def _rises_sql(source: str, time: str, interval: str, suffix: str) -> str:
         )
         SELECT id, t AS armed_{suffix}, t + {interval} AS fired_{suffix} FROM armed
         WHERE NOT EXISTS (
-            SELECT 1 FROM runs WHERE runs.id = armed.id AND runs.run = armed.run + 1 AND runs.t <= armed.t + {interval})"""
+            SELECT 1 FROM runs
+            WHERE runs.id = armed.id AND runs.run = armed.run + 1 AND runs.t <= armed.t + {interval})"""
 
 
 def jump_alert(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,16 @@ from heatwire.storage import workspace
 from heatwire.streaming.job import Job, deliver
 
 
+def number_text_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of plain text files, numbered in arrival order by a job that is stopped halfway and resumed."""
+    run = Backfill(spark, tables, restart=True)
+    run.over_text("sensor_lines", lambda path: ingest.number_text_feed(spark, path, run.output, run.checkpoint))
+    return run.log.read().select("seq", "line")
+
+
+NUMBERED_LINES_SQL = "SELECT row_number() OVER (ORDER BY sensor_lines.seq) AS seq, line FROM sensor_lines"
+
+
 def ingest_sensor_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The typed table that loading the raw lines writes; bad lines go to a quarantine beside it."""
     folder = workspace(spark)

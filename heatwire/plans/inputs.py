@@ -10,7 +10,7 @@ from heatwire.model import LINE_SCHEMA, NUMBERED_READING_SCHEMA, RECORD_SCHEMA,
 from heatwire.sinks import Sink
 from heatwire.sinks.files import PARQUET, BatchLog
 from heatwire.sources.decoding import parse_readings
-from heatwire.sources.files import follow, follow_readings
+from heatwire.sources.files import follow
 from heatwire.sources.replay import as_text, replay
 from heatwire.sources.topics import FolderTopic
 from heatwire.storage import workspace
@@ -80,23 +80,25 @@ class Backfill:
         self._run(name, BY_ARRIVAL, start, text="line")
 
     def over_topic(self, start: Callable[[FolderTopic], Job]) -> None:
-        """Run a job on the records of ``sensor_topic``, in the order in which the broker stored them."""
-        self._run("sensor_topic", ("appended_at", "msg_offset"), lambda path: start(FolderTopic(path)))
+        """Run a job on ``sensor_topic`` in the broker's order, in which no record can miss a short horizon."""
+        self._run("sensor_topic", ("appended_at", "msg_offset"), lambda path: start(FolderTopic(path, "1 hour")))
 
-    def of_readings(self, operator: Operator) -> BatchLog:
-        """What an operator emits for the usable ``readings``."""
+    def of_table(self, name: str, operator: Operator, order: tuple[str, ...] = BY_ARRIVAL) -> BatchLog:
+        """What an operator emits for a stream of a table's rows."""
 
         def start(path: str) -> Job:
-            readings = follow(self._spark, path, NUMBERED_READING_SCHEMA).where(is_usable())
-            return operator(readings, self.log.append, self.checkpoint)
+            return operator(follow(self._spark, path, _SCHEMAS[name]), self.log.append, self.checkpoint)
 
-        self._run("readings", BY_ARRIVAL, start)
+        self._run(name, order, start)
         return self.log
 
+    def of_readings(self, operator: Operator) -> BatchLog:
+        """What an operator emits for a stream of the usable ``readings``."""
+        return self.of_table("readings", lambda rows, *outputs: operator(rows.where(is_usable()), *outputs))
+
     def of_lines(self, operator: Operator, order: tuple[str, ...] = BY_ARRIVAL) -> BatchLog:
-        """What an operator emits for the readings in ``sensor_lines``."""
-        self.over_lines(lambda path: operator(follow_readings(self._spark, path), self.log.append, self.checkpoint), order)
-        return self.log
+        """What an operator emits for a stream of the readings in ``sensor_lines``."""
+        return self.of_table("sensor_lines", lambda lines, *outputs: operator(parse_readings(lines), *outputs), order)
 
     def _run(self, name: str, order: tuple[str, ...], start: Callable[[str], Job], text: str | None = None) -> None:
         with replay(read_table(self._spark, self._tables, name), order, text) as feed:

@@ -44,7 +44,8 @@ def ascending_time_violations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 ORDER_VIOLATIONS_SQL = f"""
-    SELECT seq, id, epoch_s, clock - epoch_s AS behind_s FROM ({sql.clocked(sql.USABLE_READINGS)}) WHERE epoch_s < clock"""
+    SELECT seq, id, epoch_s, clock - epoch_s AS behind_s
+    FROM ({sql.clocked(sql.USABLE_READINGS)}) WHERE epoch_s < clock"""
 
 
 def window_firings(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwire.functions.aggregates import Highest, Mean, MostRecent, Reduction
+from heatwire.functions.aggregates import Highest, Mean, Reduction
 from heatwire.operators.fold import Fold
 from heatwire.operators.grouped import extremes
 from heatwire.operators.routing import reshape
@@ -36,13 +36,14 @@ def previous_temperature_stream(spark: SparkSession, tables: str) -> DataFrame:
     return emitted.read().select("seq", "id", "temperature", "prev_temperature")
 
 
-PREVIOUS_TEMPERATURE_SQL = f"SELECT seq, id, temperature, prev_temperature FROM ({sql.with_previous(sql.USABLE_READINGS)})"
+PREVIOUS_TEMPERATURE_SQL = f"""
+    SELECT seq, id, temperature, prev_temperature FROM ({sql.with_previous(sql.USABLE_READINGS)})"""
 
 
 def recent_temperatures_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The list that a stream keeps of each sensor's five most recently arrived temperatures."""
-    recent = partial(keyed.current_aggregate, keys=["id"], inputs=["seq", "temperature"], aggregate=MostRecent(5))
-    return reshape(_updates(spark, tables, recent).read_current("id"), "id", temperatures="recent")
+    lists = Backfill(spark, tables).of_readings(partial(keyed.recent_values, n=5))
+    return reshape(lists.read_current("id"), "id", temperatures="recent")
 
 
 RECENT_TEMPERATURES_SQL = f"""
@@ -73,7 +74,8 @@ def reduce_sensor_state_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 NEWEST_AND_COLDEST_SQL = f"""
-    SELECT id, max(epoch_s) AS max_epoch_s, min(temperature) AS min_temperature FROM ({sql.USABLE_READINGS}) GROUP BY id"""
+    SELECT id, max(epoch_s) AS max_epoch_s, min(temperature) AS min_temperature
+    FROM ({sql.USABLE_READINGS}) GROUP BY id"""
 
 
 def sensor_extremes_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,7 +133,8 @@ TOP_TWO_CHANGES_SQL = f"""
     WITH leaders AS (
         SELECT seq, id, max(temperature, 2) OVER (PARTITION BY id ORDER BY seq) AS best FROM ({sql.LINE_READINGS})
     ), changed AS (
-        SELECT seq, id, rank, best[rank] AS added, lag(best[rank]) OVER (PARTITION BY id, rank ORDER BY seq) AS retracted
+        SELECT seq, id, rank, best[rank] AS added,
+               lag(best[rank]) OVER (PARTITION BY id, rank ORDER BY seq) AS retracted
         FROM (SELECT *, unnest([1, 2]) AS rank FROM leaders) QUALIFY added IS DISTINCT FROM retracted
     )
     SELECT seq, id, rank, true AS is_add, added AS temperature FROM changed
@@ -142,4 +145,4 @@ TOP_TWO_CHANGES_SQL = f"""
 def _updates(spark: SparkSession, tables: str, keep_current: Callable[[DataFrame], DataFrame]) -> BatchLog:
     """The changed rows that a per-key result emits while the usable readings are replayed."""
     run = Backfill(spark, tables)
-    return run.of_readings(lambda readings, sink, checkpoint: deliver(keep_current(readings), sink, checkpoint, "update"))
+    return run.of_readings(lambda readings, *outputs: deliver(keep_current(readings), *outputs, mode="update"))

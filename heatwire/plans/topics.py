@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwire.jobs import topics
@@ -21,10 +23,10 @@ def topic_decode_text(spark: SparkSession, tables: str) -> DataFrame:
     run = Backfill(spark, tables)
 
     def start(topic: Topic) -> Job:
-        return deliver(text_messages(topic.consume(spark), "message").drop("msg_key"), run.log.append, run.checkpoint)
+        return deliver(topic.consume(spark, partial(text_messages, name="message")), run.log.append, run.checkpoint)
 
     run.over_topic(start)
-    return run.log.read().select(*POSITION, "appended_at", "message")
+    return run.log.read()
 
 
 TOPIC_TEXT_SQL = f"SELECT partition_no, msg_offset, appended_at, line AS message FROM {sql.TOPIC_TEXTS}"

@@ -1,13 +1,16 @@
-"""A caller's own functions inside a job: scalar, table, predicate and aggregate."""
+"""A caller's own functions inside a job: scalar, table and aggregate."""
 
 from __future__ import annotations
 
-from functools import partial
+import ctypes
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwire.functions.aggregates import Mean
 from heatwire.functions.text import scaled_hash
+from heatwire.functions.user import scalar_function, table_function
 from heatwire.operators.changelog import changelog
 from heatwire.operators.routing import derive, expand, measured_pieces, reshape
 from heatwire.plans import statements as sql
@@ -19,6 +22,17 @@ def hash_sensor_ids(spark: SparkSession, tables: str) -> DataFrame:
     return derive(line_readings(spark, tables).select("seq", "id"), "id_hash", partial(scaled_hash, factor=12), "id")
 
 
+def hash_sensor_ids_in_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """The same hash from a plain Python function that is registered and called in SQL."""
+
+    def id_hash(text: str, factor: int) -> int:
+        units = memoryview(text.encode("utf-16")).cast("H")[1:]
+        return ctypes.c_int32(factor * reduce(lambda hashed, unit: (31 * hashed + unit) % 2**32, units, 0)).value
+
+    spark.udf.register("id_hash", scalar_function(partial(id_hash, factor=12), "int"))
+    return spark.sql("SELECT seq, id, id_hash(id) AS id_hash FROM {readings}", readings=line_readings(spark, tables))
+
+
 ID_HASHES_SQL = f"""
     SELECT seq, id, ((12 * hashed + 2147483648) % 4294967296 - 2147483648)::INT AS id_hash
     FROM (
@@ -35,6 +49,20 @@ def split_sensor_ids(spark: SparkSession, tables: str) -> DataFrame:
     return expand(line_readings(spark, tables).select("seq", "id"), measured_pieces(separator="_"), "id")
 
 
+def split_sensor_ids_in_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """The same pieces from a plain Python generator that is registered and joined laterally in SQL."""
+
+    def id_pieces(text: str, separator: str) -> Iterator[tuple[int, str, int]]:
+        if (trimmed := text.rstrip(separator)) or not text:
+            for pos, word in enumerate(trimmed.split(separator)):
+                yield pos, word, len(word.encode("utf-16-le")) // 2
+
+    columns = "pos int, word string, word_length int"
+    spark.udf.register("id_pieces", table_function(partial(id_pieces, separator="_"), columns))
+    statement = "SELECT seq, id, piece.* FROM {readings} LATERAL VIEW inline(id_pieces(id)) piece"
+    return spark.sql(statement, readings=line_readings(spark, tables))
+
+
 ID_PIECES_SQL = rf"""
     SELECT *, length(regexp_replace(word, '[^\x00-\x{{FFFF}}]', '..', 'g'))::INT AS word_length
     FROM (

@@ -24,7 +24,8 @@ def _sessions_sql(source: str) -> str:
         SELECT id, min(epoch_s) AS session_start, max(epoch_s) + 5 AS session_end, count(*) AS n, {sql.PEAK}
         FROM (
             SELECT *, count(*) FILTER (pause > 5) OVER (PARTITION BY id ORDER BY epoch_s, seq) AS session_no
-            FROM (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s, seq) AS pause FROM ({source}))
+            FROM (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s, seq) AS pause
+                  FROM ({source}))
         ) GROUP BY id, session_no"""
 
 
@@ -98,7 +99,8 @@ def count_window_peak_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 COUNT_WINDOW_PEAKS_SQL = f"""
     SELECT id, window_no, {sql.PEAK}
-    FROM (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY seq) + 4) // 5 AS window_no FROM ({sql.USABLE_READINGS}))
+    FROM (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY seq) + 4) // 5 AS window_no
+          FROM ({sql.USABLE_READINGS}))
     GROUP BY ALL HAVING count(*) = 5"""
 
 
@@ -110,7 +112,8 @@ def hottest_sensors_per_window(spark: SparkSession, tables: str) -> DataFrame:
 HOTTEST_SENSORS_SQL = f"""
     SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY max_temperature DESC, id))::INT AS rank,
            id, max_temperature
-    FROM (SELECT id, {sql.floor_to("epoch_s", 10)} AS window_start, {sql.PEAK} FROM ({sql.USABLE_READINGS}) GROUP BY ALL)
+    FROM (SELECT id, {sql.floor_to("epoch_s", 10)} AS window_start, {sql.PEAK}
+          FROM ({sql.USABLE_READINGS}) GROUP BY ALL)
     QUALIFY rank <= 2"""
 
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwire.jobs.words import count_words, follow_frequent_words, follow_word_counts
-from heatwire.operators.words import running_word_counts
+from heatwire.operators.timeline import count
+from heatwire.operators.words import placed_words, running_word_counts
 from heatwire.plans.inputs import Backfill, read_table, text_files
 from heatwire.plans.statements import pieces
+from heatwire.sinks import Sink
 from heatwire.sinks.files import SnapshotTable
+from heatwire.streaming.job import Job
+from heatwire.streaming.ordered import running_aggregates
 
 _OCCURRENCES = f"""
     SELECT seq, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS word
@@ -35,6 +39,15 @@ def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return running_word_counts(read_table(spark, tables, "text_lines"))
 
 
+def running_word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """A live word count that emits the new count at every single occurrence, not once per micro-batch."""
+
+    def count_occurrences(lines: DataFrame, sink: Sink, checkpoint: str) -> Job:
+        return running_aggregates(placed_words(lines), sink, checkpoint, ["word"], ["seq", "pos"], n=count())
+
+    return Backfill(spark, tables).of_table("text_lines", count_occurrences).read()
+
+
 RUNNING_WORD_COUNT_SQL = f"SELECT *, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS n FROM ({_OCCURRENCES})"
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from heatwire.session import runs_in_one_process
+from heatwire.session import MAX_EMBEDDED_ROWS, runs_in_one_process
 from heatwire.sinks.files import BatchLog, SnapshotTable
 from heatwire.sinks.jdbc import JdbcTable
 from heatwire.storage import scratch
@@ -23,23 +23,25 @@ _SHUT_DOWN = "08006"
 
 @contextmanager
 def scratch_table(
-    spark: SparkSession, schema: str, keys: Sequence[str] = (), append_only: bool = False
+    spark: SparkSession, schema: str, max_rows: int, keys: Sequence[str] = (), unique: bool = True
 ) -> Iterator[JdbcTable | SnapshotTable | BatchLog]:
-    """A new, empty table that lasts until the end of the block.
+    """A new table that lasts until the end of the block: for upserts if it has ``keys``, else for appends.
 
     It is created in the ``SCRATCH_DATABASE`` if the session names one, or else in the embedded Derby
-    that ships with Spark. Only one process can open that, so on a cluster without a database the
-    table is kept as files in shared storage.
+    that ships with Spark. Derby serves one process and one writer at a time, so on a cluster, or if
+    the table may receive many rows, it is kept as files in shared storage instead.
     """
-    configured = spark.conf.get(SCRATCH_DATABASE, None)
-    with scratch(spark) as folder:
-        if not configured and not (runs_in_one_process(spark) and folder.path.startswith("file:")):
-            yield BatchLog(spark, folder.path) if append_only else SnapshotTable(spark, folder.path, schema=schema)
-            return
-        with nullcontext(configured) if configured else embedded_database(spark, folder.path) as url:
-            table = JdbcTable(spark, url, f"scratch_{uuid.uuid4().hex}", schema)
-            with table.temporarily(keys):
-                yield table
+    name = f"scratch_{uuid.uuid4().hex}"
+    with ExitStack() as resources:
+        folder = resources.enter_context(scratch(spark))
+        is_local = runs_in_one_process(spark) and folder.is_local
+        if url := spark.conf.get(SCRATCH_DATABASE, None):
+            yield resources.enter_context(JdbcTable(spark, url, name, schema).temporarily(keys, unique))
+        elif is_local and max_rows <= MAX_EMBEDDED_ROWS.of(spark):
+            url = resources.enter_context(embedded_database(spark, folder.path))
+            yield resources.enter_context(JdbcTable(spark, url, name, schema, connections=1).temporarily(keys, unique))
+        else:
+            yield SnapshotTable(spark, folder.path, schema=schema) if keys else BatchLog(spark, folder.path)
 
 
 @contextmanager

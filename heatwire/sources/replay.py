@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
@@ -30,7 +31,9 @@ class Replay:
         """Land the next part, all of its files at once. False if none was left."""
         if not self._waiting:
             return False
-        part = self._waiting.pop(0)
+        part, now_ms = self._waiting.pop(0), time.time_ns() // 1_000_000
+        for name in self._folder.names(f"waiting/{part}/part-*"):
+            self._folder.set_modified(f"waiting/{part}/{name}", now_ms)
         self._folder.rename(f"waiting/{part}", f"landed/{part}")
         return True
 
@@ -73,7 +76,8 @@ def replay(rows: DataFrame, order: Sequence[str], text: str | None = None) -> It
     numbered = ranged.withColumn("part", (F.spark_partition_id() / files).cast("int"))
     with scratch(spark) as folder:
         if text:
-            numbered.select(as_text(text), "part").write.partitionBy("part").text(folder / "waiting")
+            lines = numbered.sortWithinPartitions("part", *order).select(as_text(text), "part")
+            lines.write.partitionBy("part").text(folder / "waiting")
         else:
             numbered.write.partitionBy("part").parquet(folder / "waiting")
         yield Replay(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -17,12 +17,15 @@ from heatwire.sources.files import follow
 
 POSITION = ["partition_no", "msg_offset"]
 
+# Parses and filters records (``RECORD_SCHEMA``) ahead of any shuffle. It keeps their position and ``appended_at``.
+Decoder = Callable[[DataFrame], DataFrame]
+
 
 class Topic(Protocol):
     """Somewhere that records can be consumed from and published to."""
 
-    def consume(self, spark: SparkSession) -> DataFrame:
-        """A stream of records (``RECORD_SCHEMA``), each of them once."""
+    def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
+        """A stream of the topic's records, decoded, and each of them once."""
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer for a stream of ``message`` texts, each with the ``POSITION`` of the record that caused it."""
@@ -40,9 +43,9 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def consume(self, spark: SparkSession) -> DataFrame:
+    def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return decode(from_kafka(spark.readStream.format("kafka").options(**options).load()))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka(messages).writeStream.format("kafka").options(topic=self.name, **self._connection())
@@ -62,10 +65,10 @@ class FolderTopic:
     path: str
     horizon: str = "7 days"
 
-    def consume(self, spark: SparkSession) -> DataFrame:
+    def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
         # Spark's watermark starts at 1970, and a record without a broker time must not count as late.
         stored = F.greatest("appended_at", F.timestamp_seconds(F.lit(1)))
-        records = follow(spark, self.path, RECORD_SCHEMA).withColumn("_stored", stored)
+        records = decode(follow(spark, self.path, RECORD_SCHEMA)).withColumn("_stored", stored)
         return records.withWatermark("_stored", self.horizon).dropDuplicates([*POSITION, "_stored"]).drop("_stored")
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -103,11 +106,11 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def text_messages(records: DataFrame, name: str = "line") -> DataFrame:
-    """Replace the payload with its text. Invalid UTF-8 becomes U+FFFD, and null stays null."""
-    return records.withColumn(name, decode_utf8(F.col("payload"))).drop("payload")
+    """Decode each payload as text. Invalid UTF-8 becomes U+FFFD, and null stays null."""
+    return records.select(*POSITION, "appended_at", decode_utf8(F.col("payload")).alias(name))
 
 
 def csv_messages(records: DataFrame, schema: str) -> DataFrame:
-    """The position and declared fields of each record whose payload is valid UTF-8 and such a CSV record."""
+    """Decode the payloads that are valid UTF-8 and a CSV record of the declared fields; skip the others."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return parse_csv(records.select(*POSITION, text.alias("line")), schema)
+    return parse_csv(records.select(*POSITION, "appended_at", text.alias("line")), schema)

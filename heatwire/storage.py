@@ -26,6 +26,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_local(self) -> bool:
+        return self.path.startswith("file:")
+
     def create(self, name: str) -> None:
         self._fs.mkdirs(self._entry(name))
 
@@ -39,6 +43,9 @@ class Folder:
         if not self._fs.rename(self._entry(old), self._entry(new)):
             raise OSError(f"could not rename {self / old} to {self / new}")
 
+    def set_modified(self, name: str, epoch_ms: int) -> None:
+        self._fs.setTimes(self._entry(name), epoch_ms, -1)
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._entry(name), False)
         try:

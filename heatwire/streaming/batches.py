@@ -1,7 +1,7 @@
 """Streaming jobs written as table operators plus a little that is carried from batch to batch.
 
 Spark's keyed state hands all of a key's rows in a micro-batch to one task, and its watermark drops
-late rows unseen. Where a job must order a busy key's rows, or judge lateness row by row, it runs the
+late rows unseen. Where a job must order a busy key's rows, or decide lateness row by row, it runs the
 sliced table operators in ``foreachBatch`` instead. What it carries is an ordinary table under the
 checkpoint, saved by batch id, so a repeated micro-batch starts from the same place.
 """
@@ -19,18 +19,18 @@ from heatwire.model import Fields
 from heatwire.operators.lateness import advance_clock
 from heatwire.sinks.files import BatchLog, SnapshotTable
 from heatwire.sources.files import follow
-from heatwire.storage import Folder, NumberedFolder, cached
-from heatwire.streaming.job import Job, start
+from heatwire.storage import NumberedFolder, cached
+from heatwire.streaming.job import FINISHED, Job, open_checkpoint, start
 
 # The id of the empty micro-batch that ends a bounded input.
 FINAL_BATCH = 2**63 - 1
 
-# A checkpoint has a subfolder of this name once its job has finished.
-FINISHED = "finished"
-
 
 class MicroBatch:
-    """The rows of one micro-batch, with access to what earlier ones carried over."""
+    """The rows of one micro-batch, with access to what earlier ones carried over.
+
+    ``clock`` is one number that the stream carries forward, usually its newest event time.
+    """
 
     def __init__(
         self, rows: DataFrame, batch_id: int, tables: Callable[[str], SnapshotTable], clocks: NumberedFolder
@@ -41,7 +41,7 @@ class MicroBatch:
         self._tables = tables
         self._clocks = clocks
         saved = clocks.newest(below=batch_id)
-        self._clock = int(clocks.read_text(saved)) if saved else None
+        self.clock = int(clocks.read_text(saved)) if saved else None
         self._caches = ExitStack()
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class MicroBatch:
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows together with those carried under this name."""
         carried = self.carried(name)
-        return rows if carried is None else rows.unionByName(carried)
+        return rows if carried is None else rows.unionByName(carried, allowMissingColumns=True)
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save rows for the next micro-batch."""
@@ -64,21 +64,21 @@ class MicroBatch:
 
     def clocked(self, fields: Fields) -> DataFrame:
         """The rows with the event-time clock that each of them met. Moves the stream's clock past them."""
-        rows, newest = advance_clock(self.keep(self.rows), self._clock, fields)
+        rows, newest = advance_clock(self.keep(self.rows), self.clock, fields)
         self.move_clock(newest)
         return rows
 
     def move_clock(self, time: int | None) -> None:
         """Move the stream's clock up to a time. It never moves back."""
-        if time is not None and (self._clock is None or time > self._clock):
-            self._clock = time
+        if time is not None and (self.clock is None or time > self.clock):
+            self.clock = time
             self._clocks.publish(self.id, lambda draft: self._clocks.write_text(draft, str(time)))
 
     def has_reached(self, time: Column, wait: int = 0) -> Column:
         """Whether the clock is ``wait`` or more past a time. At the end, it always is."""
-        if self.is_final or self._clock is None:
+        if self.is_final or self.clock is None:
             return F.lit(self.is_final)
-        return time <= self._clock - wait
+        return time <= self.clock - wait
 
     def __enter__(self) -> MicroBatch:
         return self
@@ -92,7 +92,7 @@ def for_each_batch(
 ) -> Job:
     """Run ``handle`` on each micro-batch, and if it ``holds_back`` results, on a final empty one."""
     spark = stream.sparkSession
-    folder = open_checkpoint(stream, checkpoint)
+    folder = open_checkpoint(spark, checkpoint)
     clocks = NumberedFolder(spark, folder / "clock", "batch", retain=3)
     tables = cache(lambda name: SnapshotTable(spark, folder / f"carried/{name}"))
 
@@ -104,7 +104,8 @@ def for_each_batch(
         run(nulls_like(stream).limit(0), FINAL_BATCH)
         folder.create(FINISHED)
 
-    return Job(start(stream.writeStream.foreachBatch(run), checkpoint), release=release if holds_back else None)
+    query = start(spark, stream.writeStream.foreachBatch(run), checkpoint)
+    return Job(query, release=release if holds_back else None)
 
 
 def in_two_stages(
@@ -115,7 +116,8 @@ def in_two_stages(
     checkpoint: str,
 ) -> Job:
     """Prepare each micro-batch with table operators, and feed the results as a stream to a second job."""
-    spark, folder = stream.sparkSession, open_checkpoint(stream, checkpoint)
+    spark = stream.sparkSession
+    folder = open_checkpoint(spark, checkpoint)
     folder.create("prepared")
     log = BatchLog(spark, folder / "prepared")
     with ExitStack() as on_failure:
@@ -126,16 +128,6 @@ def in_two_stages(
     return second
 
 
-def open_checkpoint(stream: DataFrame, checkpoint: str) -> Folder:
-    """A job's checkpoint folder. Resuming a finished job would emit its last results again, so it is refused."""
-    if not checkpoint:
-        raise ValueError("a streaming job needs a checkpoint location")
-    folder = Folder(stream.sparkSession, checkpoint)
-    if folder.has(FINISHED):
-        raise ValueError(f"the job at {checkpoint} has finished; start a new one with another checkpoint")
-    return folder
-
-
 def nulls_like(stream: DataFrame) -> DataFrame:
     """A table of one row of nulls with a stream's columns."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from heatwire.session import unless_set
+from heatwire.session import runs_in_one_process, unless_set
 from heatwire.sinks import Sink
+from heatwire.storage import Folder
+
+# A checkpoint has a subfolder of this name once its job has released its last results.
+FINISHED = "finished"
 
 # Keeps large state off the heap, and uploads only what a micro-batch changed.
 _STATE_STORE = {
@@ -20,6 +24,12 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted file system, the default manager starts a process for every file that it renames.
+_LOCAL_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_S = 0.05
 
 
@@ -88,14 +98,27 @@ class WallClockJob(Job):
             super()._drain(query)
 
 
-def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query that saves its progress in ``checkpoint``, a folder in shared storage."""
+    settings = dict(_STATE_STORE)
+    if open_checkpoint(spark, checkpoint).is_local:
+        settings.update(_LOCAL_FILES)
+    if runs_in_one_process(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+def open_checkpoint(spark: SparkSession, checkpoint: str) -> Folder:
+    """A job's checkpoint folder. Resuming a finished job would emit its last results again, so it is refused."""
     if not checkpoint:
         raise ValueError("a streaming job needs a checkpoint location")
-    with unless_set(SparkSession.active(), _STATE_STORE):
-        return writer.option("checkpointLocation", checkpoint).start()
+    folder = Folder(spark, checkpoint)
+    if folder.has(FINISHED):
+        raise ValueError(f"the job at {checkpoint} has finished; start a new one with another checkpoint")
+    return folder
 
 
 def deliver(stream: DataFrame, sink: Sink, checkpoint: str, mode: str = "append") -> Job:
     """Send a stream to a sink: new rows, or with ``update`` changed rows, or with ``complete`` all rows."""
-    return Job(start(stream.writeStream.outputMode(mode).foreachBatch(sink), checkpoint))
+    return Job(start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(sink), checkpoint))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from heatwire.functions.aggregates import Aggregate
 from heatwire.functions.time import floor_to
 from heatwire.model import READING, Fields
-from heatwire.operators.grouped import combine, keyed_schema, latest
+from heatwire.operators.grouped import combine, keyed_schema, latest, top
 from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, for_each_batch
 from heatwire.streaming.job import Job
@@ -50,7 +50,23 @@ def last_value_by_period(stream: DataFrame, period_s: int, name: str, fields: Fi
     return latest(entries, [fields.key, name], fields).drop(fields.order)
 
 
-def keys_per_band(readings: DataFrame, sink: Sink, checkpoint: str, width: float = 10.0, fields: Fields = READING) -> Job:
+def recent_values(readings: DataFrame, sink: Sink, checkpoint: str, n: int = 5, fields: Fields = READING) -> Job:
+    """Keep a list of each key's last ``n`` values, oldest first, and emit it as ``recent`` when it changes."""
+    in_order = F.sort_array(F.collect_list(F.struct(fields.order, fields.value)))[fields.value]
+
+    def handle(batch: MicroBatch) -> None:
+        rows = batch.with_carried("recent", batch.rows.withColumn("is_new", F.lit(True)))
+        recent = batch.keep(top(rows, [fields.key], [F.desc(fields.order)], n).drop("rank"))
+        lists = recent.groupBy(fields.key).agg(in_order.alias("recent"), F.max("is_new").alias("is_new"))
+        sink(lists.where("is_new").drop("is_new"), batch.id)
+        batch.carry("recent", recent.withColumn("is_new", F.lit(False)))
+
+    return for_each_batch(readings.select(fields.order, fields.key, fields.value), handle, checkpoint)
+
+
+def keys_per_band(
+    readings: DataFrame, sink: Sink, checkpoint: str, width: float = 10.0, fields: Fields = READING
+) -> Job:
     """Count the keys by the band of their latest value, emitting each band whose count rose or fell."""
     band = _band_low(F.col(fields.value), width).alias("band_low")
 

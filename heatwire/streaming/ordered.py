@@ -5,6 +5,8 @@ Micro-batches must come in arrival order; the order of rows within one does not
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,52 @@ from heatwire.model import READING, Fields
 from heatwire.operators.changelog import Changelog, count_changes
 from heatwire.operators.fold import Fold, emitted, final_states, fold
 from heatwire.operators.grouped import top
+from heatwire.operators.timeline import Running, running, total
 from heatwire.operators.windows import count_windows, full_count_windows
 from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, for_each_batch
 from heatwire.streaming.job import Job
 
 
+def number_lines(text: DataFrame, sink: Sink, checkpoint: str) -> Job:
+    """Give the lines of a stream of text files the arrival order that the other jobs need (``LINE_SCHEMA``).
+
+    ``seq`` counts from 1 through the files by age and then by path. Only the sizes of the file
+    blocks are ordered; each line then adds its place in its block.
+    """
+    block = ["file_modification_time", "file_path", "file_block_start"]
+
+    def handle(batch: MicroBatch) -> None:
+        lines = batch.keep(batch.rows.withColumn("place", F.monotonically_increasing_id()))
+        blocks = batch.keep(lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place")))
+        numbered_before = batch.clock or 0
+        ends = running(blocks, [], block, end=total(F.col("size")))
+        seq = (numbered_before + F.col("end") - (F.col("last_place") - F.col("place"))).alias("seq")
+        sink(lines.join(ends, block).select(seq, "file_name", "line", "arrived_at"), batch.id)
+        batch.move_clock(numbered_before + lines.count())
+
+    located = text.select("line", *[f"_metadata.{name}" for name in [*block, "file_name"]])
+    return for_each_batch(located.withColumn("arrived_at", F.current_timestamp()), handle, checkpoint)
+
+
+def running_aggregates(
+    rows: DataFrame, sink: Sink, checkpoint: str, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> Job:
+    """Emit every row with running aggregates of its key. Each key's results so far are carried as one row."""
+    on_own_column = {name: spec.of(F.col(name)) for name, spec in columns.items()}
+    position = F.struct(*order)
+
+    def handle(batch: MicroBatch) -> None:
+        arrivals = batch.keep(batch.rows).withColumn("_is_new", F.lit(True))
+        history = batch.with_carried("so_far", arrivals)
+        sink(running(history, keys, order, **on_own_column).where("_is_new").drop("_is_new"), batch.id)
+        # The carried row must sort ahead of later arrivals, as the smallest value of each order column does.
+        results = [spec.of_group(position).alias(name) for name, spec in on_own_column.items()]
+        batch.carry("so_far", history.groupBy(*keys).agg(*[F.min(name).alias(name) for name in order], *results))
+
+    return for_each_batch(rows.withColumns({name: spec.value for name, spec in columns.items()}), handle, checkpoint)
+
+
 def process(rows: DataFrame, sink: Sink, checkpoint: str, logic: Fold, fields: Fields = READING) -> Job:
     """Run a caller's stateful function over each key's arrivals. States never expire."""
 
@@ -51,7 +93,9 @@ def count_changelog(rows: DataFrame, sink: Sink, checkpoint: str, key: str = REA
     return for_each_batch(rows.select(key), handle, checkpoint)
 
 
-def count_window_peaks(readings: DataFrame, sink: Sink, checkpoint: str, size: int = 5, fields: Fields = READING) -> Job:
+def count_window_peaks(
+    readings: DataFrame, sink: Sink, checkpoint: str, size: int = 5, fields: Fields = READING
+) -> Job:
     """Emit a key's peak each time ``size`` more of its rows have arrived. One row per key is carried."""
 
     def handle(batch: MicroBatch) -> None:

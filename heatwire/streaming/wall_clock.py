@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from heatwire.model import READING, Fields
@@ -23,7 +24,7 @@ from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, in_two_stages
 from heatwire.streaming.job import Job, WallClockJob, start
 
-_TICK = "500 milliseconds"
+_TICK = "1 second"
 
 
 def window_peaks(readings: DataFrame, sink: Sink, checkpoint: str, size_s: int = 15, fields: Fields = READING) -> Job:
@@ -41,7 +42,7 @@ def window_peaks(readings: DataFrame, sink: Sink, checkpoint: str, size_s: int =
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    query = start(peaks.writeStream.trigger(processingTime=_TICK).foreachBatch(sink), checkpoint)
+    query = _start_ticking(peaks, sink, checkpoint)
 
     def wait_for_open_window() -> None:
         end = pd.Timestamp.now("UTC").ceil(f"{size_s}s")
@@ -91,8 +92,7 @@ def rise_alerts(
             F.timestamp_millis(F.col("deadline") - watch.interval).alias("armed_at"),
             F.timestamp_millis("deadline").alias("fired_at"),
         )
-        query = start(alerts.writeStream.trigger(processingTime=_TICK).foreachBatch(sink), checkpoint)
-        return WallClockJob(query, release=lambda: time.sleep(interval_s))
+        return WallClockJob(_start_ticking(alerts, sink, checkpoint), release=lambda: time.sleep(interval_s))
 
     needed = readings.select(fields.order, fields.key, fields.value)
     return in_two_stages(
@@ -100,6 +100,10 @@ def rise_alerts(
     )
 
 
+def _start_ticking(stream: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
+    return start(stream.sparkSession, stream.writeStream.trigger(processingTime=_TICK).foreachBatch(sink), checkpoint)
+
+
 def _turning_points(batch: MicroBatch, fields: Fields) -> DataFrame:
     """Each key's first value, both sides of its last fall, and its last value.
 

@@ -21,8 +21,8 @@ from heatwire.operators.windows import TimeWindows, count_and_mean, peak
 from heatwire.sinks import Sink
 from heatwire.sinks.files import BatchLog
 from heatwire.sources.files import follow
-from heatwire.streaming.batches import FINAL_BATCH, FINISHED, in_two_stages, nulls_like, open_checkpoint
-from heatwire.streaming.job import Job, deliver
+from heatwire.streaming.batches import FINAL_BATCH, in_two_stages, nulls_like
+from heatwire.streaming.job import FINISHED, Job, deliver, open_checkpoint
 
 # Spark's watermark starts at 1970 and its timestamps end near 9.2e12 seconds, but a device clock can
 # say anything. So the watermarked column is the time clamped to this reach and moved past this
@@ -140,7 +140,8 @@ def _aggregate(
     stream: DataFrame, seconds: Column, aggregate: Transform, wait_s: int, sink: Sink, checkpoint: str
 ) -> Job:
     """Run a watermarked aggregation. Finishing it sends in one row from the far future, which closes all groups."""
-    spark, folder = stream.sparkSession, open_checkpoint(stream, checkpoint)
+    spark = stream.sparkSession
+    folder = open_checkpoint(spark, checkpoint)
     timed = stream.withColumn(_INSTANT, F.timestamp_seconds(_clamped(seconds) + _ORIGIN_S))
     folder.create("end_marker")
     closable = timed.unionByName(follow(spark, folder / "end_marker", timed.schema.toDDL()))
