@@ -49,12 +49,10 @@ def double_text(value: Column) -> Column:
     """The shortest decimal that reads back equal: ``32.0``, or ``1.0E7`` for very large or small values.
 
     Before version 19 the JVM prints surplus digits for some values in scientific notation, such as
-    ``1.9999999999999998E23`` for 2e23, so there the shorter forms are tried first.
+    ``1.9999999999999998E23`` for 2e23. Those go through the exact writer of the JSON library in Spark.
     """
-    plain = value.cast("string")
-    attempts = [_scientific(value, digits) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in attempts], plain)
-    return F.when(F.abs(value).between(1e-3, 1e15) | (value == 0), plain).otherwise(shortest)
+    shortest = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), value, F.lit(True))
+    return F.when(~F.abs(value).between(1e-3, 1e7), shortest).otherwise(value.cast("string"))
 
 
 def reading_text(sensor: Column, epoch_s: Column, temperature: Column) -> Column:
@@ -69,8 +67,3 @@ def csv_record(schema: str) -> Column:
         for field in StructType.fromDDL(schema)
     ]
     return F.to_csv(F.struct(*texts), RFC_4180)
-
-
-def _scientific(value: Column, digits: int) -> Column:
-    padded = F.format_string(f"%.{digits - 1}E", value)
-    return F.regexp_replace(padded, r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")

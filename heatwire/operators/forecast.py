@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.functions.time import floor_div
 from heatwire.model import READING, Fields, is_finite
-from heatwire.operators.timeline import Timeline
+from heatwire.operators.timeline import Timeline, nth_smallest
 from heatwire.storage import materialize
 
 _LAGS = ["_lag_1", "_lag_2", "_lag_3"]
@@ -54,9 +53,7 @@ def with_recent_values(rows: DataFrame, fields: Fields = READING) -> DataFrame:
 
 def backtest(rows: DataFrame, training_percent: int = 80, fields: Fields = READING) -> DataFrame:
     """Fit on the earliest arrivals and add ``predicted`` to all later rows that can be forecast."""
-    arrivals = rows.select(fields.order)
-    split = Timeline(arrivals, [], [fields.order]).nth(arrivals, lambda n: floor_div(n * training_percent, 100) + 1)
-    first_held_out = split.agg(F.min(fields.order)).first()[0]
+    first_held_out = nth_smallest(rows, fields.order, lambda n: n * training_percent // 100)
     is_held_out = F.col(fields.order) >= F.lit(first_held_out)
 
     history = materialize(with_recent_values(rows, fields))

@@ -174,31 +174,6 @@ class Timeline:
         lags = {name: F.lag(value, distance).over(self._in_slice()) for distance, name in enumerate(names, 1)}
         return self._look_back(rows, len(names), lags)
 
-    def nth(self, rows: DataFrame, place: Callable[[Column], Column]) -> DataFrame:
-        """Each key's row at the place, from 1, that ``place`` derives from the key's size.
-
-        Slices are counted first, so only the one that holds the row is shuffled and sorted.
-        """
-        sliced = self.sliced(rows)
-        size = F.col("count")
-        skipped = F.sum(size).over(self._across_slices()) - size
-        wanted = (
-            sliced.where(F.col(SLICE) > 0)
-            .groupBy(SLICE)
-            .count()
-            .withColumn("_place", place(F.sum(size).over(Window.partitionBy(*self.keys))) - skipped)
-            .where(F.col("_place").between(1, size))
-            .select(SLICE, "_place")
-        )
-        uncut_place = place(F.count("*").over(Window.partitionBy(SLICE, *self.keys)))
-        return (
-            sliced.join(F.broadcast(wanted), SLICE, "left")
-            .where((F.col(SLICE) < 0) | F.isnotnull("_place"))
-            .withColumn("_is_it", F.row_number().over(self._in_slice()) == F.coalesce("_place", uncut_place))
-            .where("_is_it")
-            .select(*rows.columns)
-        )
-
     def _look_back(self, rows: DataFrame, preceding: int, columns: dict[str, Column]) -> DataFrame:
         return self.overlapping(rows, preceding).withColumns(columns).where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
@@ -219,6 +194,23 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **column
     return Timeline(rows, keys, order).running(rows, **columns)
 
 
+def nth_smallest(rows: DataFrame, column: str, place: Callable[[int], int]):
+    """The exact value at the place, from 0, that ``place`` derives from the number of rows; ``None`` past the end.
+
+    Slices are counted first, so only the one that holds the value is sorted.
+    """
+    sliced = Timeline(rows, [], [column]).sliced(rows.select(column))
+    sizes = sorted(sliced.groupBy(SLICE).count().collect())
+    remaining = place(sum(size for _, size in sizes))
+    for number, size in sizes:
+        if remaining < size:
+            rank = F.row_number().over(Window.partitionBy(SLICE).orderBy(column))
+            ranked = sliced.where(F.col(SLICE) == number).withColumn("_rank", rank)
+            return ranked.where(F.col("_rank") == remaining + 1).first()[column]
+        remaining -= size
+    return None
+
+
 def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Array:
     """Ascending (key, order) positions that leave no slice much above its share of the table."""
     spark = rows.sparkSession

@@ -14,7 +14,7 @@ from heatwire.plans import statements as sql
 from heatwire.plans.inputs import Backfill, usable_readings
 from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable
 from heatwire.storage import workspace
-from heatwire.streaming import late_data, watermarked
+from heatwire.streaming import late_data
 
 FIVE_SECOND_WINDOWS = Lateness(TimeWindows(5), delay_s=60, allowed_s=15)
 SLIDING_WINDOWS = Lateness(TimeWindows(15, slide_s=5), delay_s=1, allowed_s=60)
@@ -134,7 +134,7 @@ CORRECTED_SLIDING_PEAKS_SQL = f"""
 
 def drop_resends_stream(spark: SparkSession, tables: str) -> DataFrame:
     """A live feed without its resent readings, remembering each reading for a minute of event time."""
-    return Backfill(spark, tables).of_readings(partial(watermarked.drop_resends, delay_s=60)).read()
+    return Backfill(spark, tables).of_readings(partial(late_data.drop_resends, delay_s=60)).read()
 
 
 FIRST_DELIVERIES_SQL = f"""

@@ -36,9 +36,13 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
-# Headerless, for rows without nulls. Spark reads an empty text as null unless something else means
-# null, here a Unicode non-character. Quotes keep a leading byte order mark from being dropped.
-CSV = FileFormat("csv", {**RFC_4180, "quoteAll": True}, {**RFC_4180, "nullValue": chr(0xFFFF), "multiLine": True})
+# Headerless, for rows without nulls. Quotes keep a leading byte order mark from being dropped. Spark
+# reads an empty text as null unless something else means null, here a line of a Unicode non-character.
+CSV = FileFormat(
+    "csv",
+    write_options={**RFC_4180, "lineSep": "\n", "quoteAll": True},
+    read_options={**RFC_4180, "lineSep": "\n", "multiLine": True, "nullValue": f"{chr(0xFFFF)}\n"},
+)
 
 
 class BatchLog:

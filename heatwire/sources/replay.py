@@ -74,10 +74,13 @@ def replay(rows: DataFrame, order: Sequence[str], text: str | None = None) -> It
     files = min(tasks, max(1, size // (parts * _MIN_FILE_ROWS)))
     ranged = rows.repartitionByRange(parts * files, *order)
     numbered = ranged.withColumn("part", (F.spark_partition_id() / files).cast("int"))
+    file_format = "text" if text else "parquet"
+    if text:
+        numbered = numbered.sortWithinPartitions("part", *order).select(as_text(text), "part")
     with scratch(spark) as folder:
-        if text:
-            lines = numbered.sortWithinPartitions("part", *order).select(as_text(text), "part")
-            lines.write.partitionBy("part").text(folder / "waiting")
+        if size:
+            numbered.write.partitionBy("part").save(folder / "waiting", file_format)
         else:
-            numbered.write.partitionBy("part").parquet(folder / "waiting")
+            # One empty file makes the job run once, so that its outputs exist.
+            numbered.drop("part").write.save(folder / "waiting/part=0", file_format)
         yield Replay(folder)

@@ -1,6 +1,7 @@
-"""Windows that fire, are corrected by late rows, and divert the rows that come later still.
+"""Rows that come late or come again: corrected windows, a side output, and the removal of resends.
 
-Spark's output modes offer either early results or no corrections, and never return dropped rows.
+Spark's output modes offer either early results or no corrections, it never returns the rows that it
+drops, and its de-duplication keeps any one of the copies in a micro-batch rather than the first.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwire.model import READING, Fields
-from heatwire.operators.lateness import LATE_UPDATE, Lateness, accepted, expired
+from heatwire.operators.lateness import LATE_UPDATE, Lateness, accepted, expired, within_delay
 from heatwire.operators.windows import as_peak, peak_row
 from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, for_each_batch
@@ -64,3 +65,23 @@ def late_rows(readings: DataFrame, sink: Sink, checkpoint: str, lateness: Latene
         sink(expired(lateness.classify(batch.clocked(fields), fields)), batch.id)
 
     return for_each_batch(readings.select(*fields.columns), handle, checkpoint)
+
+
+def drop_resends(readings: DataFrame, sink: Sink, checkpoint: str, delay_s: int = 60, fields: Fields = READING) -> Job:
+    """Emit the first arrival of each distinct key, time and value at once.
+
+    Rows more than ``delay_s`` behind the clock are dropped, so nothing older has to be remembered.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        arrivals = within_delay(batch.clocked(fields), delay_s, fields).withColumn("is_new", F.lit(True))
+        firsts = batch.keep(
+            batch.with_carried("seen", arrivals)
+            .groupBy(fields.key, fields.time, fields.value)
+            .agg(F.min(fields.order).alias(fields.order), F.min("is_new").alias("is_new"))
+        )
+        sink(firsts.where("is_new").select(*fields.columns), batch.id)
+        is_too_old = batch.has_reached(F.col(fields.time), delay_s + 1)
+        batch.carry("seen", firsts.where(~is_too_old).withColumn("is_new", F.lit(False)))
+
+    return for_each_batch(readings.select(*fields.columns), handle, checkpoint)

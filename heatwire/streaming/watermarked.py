@@ -1,4 +1,4 @@
-"""Windows, sessions and de-duplication on Spark's own watermark and state store.
+"""Windows and sessions on Spark's own watermark and state store.
 
 Spark decides what is late between micro-batches, so on its own it would give results that depend on
 their boundaries. The event-time jobs here therefore have two stages. The first admits rows by the
@@ -26,7 +26,8 @@ from heatwire.streaming.job import FINISHED, Job, deliver, open_checkpoint
 
 # Spark's watermark starts at 1970 and its timestamps end near 9.2e12 seconds, but a device clock can
 # say anything. So the watermarked column is the time clamped to this reach and moved past this
-# origin. It only decides when groups close; their keys keep the exact seconds.
+# origin. It only decides when groups close; their keys keep the exact seconds. Beyond the reach,
+# over 126,000 years from 1970, a session holds only rows with equal times.
 _REACH_S = 4_000_000_000_000
 _ORIGIN_S = 4_100_000_000_000
 _END_OF_INPUT_S = 9_000_000_000_000
@@ -76,21 +77,6 @@ def silences(
     return _aggregate_within_delay(readings, aggregate, delay_s, sink, checkpoint, fields)
 
 
-def drop_resends(readings: DataFrame, sink: Sink, checkpoint: str, delay_s: int = 60, fields: Fields = READING) -> Job:
-    """Emit the first arrival of each distinct key, time and value, and forget it after ``delay_s``.
-
-    This aggregates because ``dropDuplicates`` would keep any one of the copies in a micro-batch.
-    """
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-        identity = [fields.key, fields.time, (F.col(fields.value) + 0.0).alias(fields.value)]
-        firsts = rows.groupBy(*identity, _INSTANT).agg(F.min(fields.order).alias(fields.order))
-        return firsts.select(*fields.columns)
-
-    return _aggregate_within_delay(readings, aggregate, delay_s, sink, checkpoint, fields)
-
-
 def arrival_peaks(
     readings: DataFrame,
     sink: Sink,

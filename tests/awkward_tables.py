@@ -20,7 +20,10 @@ BAD_LINES = [
     *["a,9223372036854775808,2", '"a,b",1,2', '"a,1,2', '"a","1","2.5"', '"a""b",1e2,.5', '"",1,2', 'a"b,1,2.'],
 ]
 LINE_FORMS = ["{},{},{}"] * 12 + ["{}, {} , {} ", "{},{:+},{:+}", "{},{},{:.3E}", "{},{},{},", "{},{},{},battery=7"]
-TEXT_LINES = ["", " ", "   ", " a", "a  b ", "a\tb", "A a a. a", "é é   中文 😀", "﻿a", "a " * 40]
+TEXT_LINES = [
+    *["", " ", "   ", " a", "a  b ", "a\tb", "A a a. a", "中文 😀", "a " * 40],
+    *["é e\N{COMBINING ACUTE ACCENT}", "a\N{NO-BREAK SPACE}b", "\N{BYTE ORDER MARK}a"],
+]
 START = datetime(2025, 3, 30, 0, 59, tzinfo=UTC)
 
 

@@ -3,24 +3,31 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from heatwire.session import MIN_SLICE_ROWS, Setting, build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Feed
 
+# Every example is a Spark job, so tests draw a few large examples and do not shrink them.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session whose time zone is far from UTC, since no result may depend on it."""
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4]", options)
 
 
 @pytest.fixture(scope="session")
