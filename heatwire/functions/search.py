@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,31 @@ def constant_array(spark: SparkSession, values: pa.Array) -> Column:
 
 
 def with_rank(
-    rows: DataFrame, name: str, ordered: Column, size: int, precedes: Callable[[Column], Column]
+    rows: DataFrame, name: str, ordered: Column, precedes: Callable[[Column], Column], low: Column, span: int
 ) -> DataFrame:
-    """Add how many of the ``size`` elements of ``ordered`` precede each row. Those must all come first."""
+    """Add how many elements of ``ordered`` precede each row, given that it is from ``low`` to ``low + span``."""
     rank = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(size.bit_length())):
+    rows = rows.withColumn(name, low)
+    for bit in reversed(range(span.bit_length())):
         further = F.expr(f"{name} + {1 << bit}")
         rows = rows.withColumn(name, F.when(precedes(F.try_element_at(ordered, further)), further).otherwise(rank))
     # No filter is pushed through a generator. Without it, a filter on the rank would get each
     # step inlined into the next and grow exponentially.
     return rows.withColumn(name, F.explode(F.array(rank)))
+
+
+def with_step_value(rows: DataFrame, name: str, at: Column, steps: np.ndarray, values: np.ndarray) -> DataFrame:
+    """Add the value of the last of the ascending whole-number ``steps`` below ``at``; null before the first.
+
+    The leading bits of ``at`` pick a bucket of steps, which for evenly spread ones leaves a probe or two.
+    """
+    if len(steps) == 0:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
+    spark, first, last = rows.sparkSession, int(steps[0]), int(steps[-1])
+    shift = ((last - first) // (2 * len(steps))).bit_length()
+    sizes = np.bincount((steps >> shift) - (first >> shift))
+    bucket = F.shiftright(F.least(F.greatest(at, F.lit(first)), F.lit(last)), shift) - (first >> shift)
+    low = F.get(constant_array(spark, pa.array(sizes.cumsum() - sizes, pa.int32())), bucket.cast("int"))
+    ordered = constant_array(spark, pa.array(steps))
+    ranked = with_rank(rows, name, ordered, lambda step: step < at, low, span=int(sizes.max()))
+    return ranked.withColumn(name, F.get(constant_array(spark, pa.array(values)), F.col(name) - 1))

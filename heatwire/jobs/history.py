@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from heatwire.operators.lateness import Lateness, accepted, expired, with_clock
 from heatwire.operators.windows import rollups
 from heatwire.sinks.files import PARQUET, SnapshotTable
+from heatwire.storage import materialize
 
 MINUTE_HOUR_DAY = (60, 3_600, 86_400)
 
@@ -43,11 +44,13 @@ def repair_window_peaks(peaks: SnapshotTable, late: DataFrame, version: int) ->
     A peak only ever takes a maximum, so merging the same readings again changes nothing.
     """
     additions = late.groupBy(*_WINDOW).agg(F.count("*").alias("n_late"), F.max("temperature").alias("max_late"))
-    repairs = additions.join(peaks.read(below=version), _WINDOW, "left").select(
-        *_WINDOW,
-        "n_late",
-        F.col("max_temperature").alias("max_before"),
-        F.greatest("max_temperature", "max_late").alias("max_after"),
+    repairs = materialize(
+        additions.join(peaks.read(below=version), _WINDOW, "left").select(
+            *_WINDOW,
+            "n_late",
+            F.col("max_temperature").alias("max_before"),
+            F.greatest("max_temperature", "max_late").alias("max_after"),
+        )
     )
     peaks.upsert(repairs.withColumnRenamed("max_after", "max_temperature"), version, _WINDOW)
     return repairs

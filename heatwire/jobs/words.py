@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwire.operators.words import word_counts, words
 from heatwire.sinks import Sink
+from heatwire.sinks.files import PARQUET
 from heatwire.sources.files import follow_text, read_text
 from heatwire.streaming.frequent import frequent_items
 from heatwire.streaming.job import Job, deliver
@@ -16,6 +17,11 @@ def count_words(spark: SparkSession, text_path: str) -> DataFrame:
     return word_counts(read_text(spark, text_path))
 
 
+def store_word_counts(spark: SparkSession, text_path: str, table_path: str) -> None:
+    """Write the word counts of a folder of text files to a table."""
+    PARQUET.write(count_words(spark, text_path), table_path)
+
+
 def follow_word_counts(spark: SparkSession, text_path: str, sink: Sink, checkpoint: str) -> Job:
     """Emit the counts that change as text files land."""
     return deliver(word_counts(follow_text(spark, text_path)), sink, checkpoint, "update")

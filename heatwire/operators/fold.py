@@ -115,34 +115,30 @@ class _Sweep:
 
     def end_states(self, steps: DataFrame, starts: dict[tuple, tuple | None]) -> dict[tuple, tuple | None]:
         ends = self.run(steps, starts).where(F.isnull(_OUTPUT)).select(*self.group, _STATE).toArrow()
-        states = [state and tuple(state.values()) for state in ends[_STATE].to_pylist()]
-        return dict(zip(python_rows(ends.select(self.group).columns), states))
+        return dict(zip(python_rows(ends.select(self.group).columns), _states(ends[_STATE])))
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step through sorted groups, each of which may open with a row that only gives its state."""
         self.logic.setup()
         step = self.logic.step
         current = state = None
         for batch in batches:
-            opens_group = _differs_from_previous(batch.select(self.group))
-            groups = python_rows(batch.select(self.group).filter(opens_group).columns)
-            is_step = batch[_STATE].is_null()
+            firsts = _group_starts(batch.select(self.group))
+            heads, is_step = batch.take(firsts), batch[_STATE].is_null()
+            groups = zip(python_rows(heads.select(self.group).columns), _states(heads[_STATE]))
             values = python_rows(batch[name].filter(is_step) for name in self.logic.inputs)
-            given_states = python_rows(batch[_STATE].drop_null().flatten())
 
             causes, outputs, ended = [], [], []
-            flags = zip(opens_group.tolist(), is_step.to_numpy(zero_copy_only=False).tolist())
-            for index, (opens, steps) in enumerate(flags):
-                if opens and (group := next(groups)) != current:
+            for (group, given_state), (first, end) in zip(groups, pairwise([*firsts.tolist(), len(batch)])):
+                if group != current:
                     if current is not None:
                         ended.append((current, state))
-                    current, state = group, None
-                if steps:
-                    state, rows = step(state, *next(values))
-                    for row in rows:
+                    current, state = group, given_state
+                for index, row in zip(range(first if given_state is None else first + 1, end), values):
+                    state, produced = step(state, *row)
+                    for output in produced:
                         causes.append(index)
-                        outputs.append(row)
-                else:
-                    state = next(given_states)
+                        outputs.append(output)
             if outputs:
                 yield self._output_batch(batch.take(np.array(causes)), outputs)
             if ended:
@@ -163,12 +159,17 @@ class _Sweep:
         return pa.record_batch(arrays, schema=self.arrow_schema)
 
 
-def _differs_from_previous(batch: pa.RecordBatch) -> np.ndarray:
+def _group_starts(batch: pa.RecordBatch) -> np.ndarray:
+    """The first row, and every row that is not known to equal the one before."""
     differs = np.zeros(batch.num_rows, dtype=bool)
     differs[:1] = True
     for column in batch.columns:
         differs[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-    return differs
+    return np.flatnonzero(differs)
+
+
+def _states(column: pa.Array) -> list[tuple | None]:
+    return [None if state is None else tuple(state.values()) for state in column.to_pylist()]
 
 
 def _starting_states(sweep: _Sweep, steps: DataFrame) -> dict[tuple, tuple | None]:

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.functions.search import constant_array, with_rank
+from heatwire.functions.search import with_step_value
 from heatwire.functions.time import floor_to
 from heatwire.model import READING, Fields
 from heatwire.operators.timeline import Timeline, count, highest, running
@@ -85,9 +84,9 @@ def advance_clock(rows: DataFrame, start: int | None, fields: Fields = READING)
         clocked = running(rows, [], [fields.order], **{CLOCK: highest(F.col(fields.time)).before()})
         newest = rows.agg(F.max(fields.time)).first()[0]
     else:
-        times = firsts[fields.time].to_numpy()
+        arrivals, times = firsts[fields.order].to_numpy(), firsts[fields.time].to_numpy()
         is_step = times == np.maximum.accumulate(times)
-        clocked = _look_up_clock(rows, firsts[fields.order].to_numpy()[is_step], times[is_step], fields)
+        clocked = with_step_value(rows, CLOCK, F.col(fields.order), arrivals[is_step], times[is_step])
         newest = int(times.max()) if len(times) else None
 
     return clocked.withColumn(CLOCK, F.greatest(CLOCK, F.lit(start))), newest
@@ -154,9 +153,3 @@ def tuning_report(
     tallies = [missed(size, wait).alias(f"missed_{size}_{wait}") for size, wait in sorted(waits)]
     totals = with_clock(rows, fields).agg(F.count("*").alias("n"), *tallies)
     return totals.select(F.inline(F.array(*[report_row(*choice) for choice in choices])))
-
-
-def _look_up_clock(rows: DataFrame, arrivals: np.ndarray, times: np.ndarray, fields: Fields) -> DataFrame:
-    spark, order = rows.sparkSession, F.col(fields.order)
-    passed = with_rank(rows, CLOCK, constant_array(spark, pa.array(arrivals)), len(times), lambda step: step < order)
-    return passed.withColumn(CLOCK, F.get(constant_array(spark, pa.array(times)), F.col(CLOCK) - 1))

@@ -118,7 +118,7 @@ class Timeline:
         if not self.is_cut:
             return rows.withColumn(SLICE, uncut)
         position, rank = F.struct(*self.keys, *self.order), F.col(SLICE)
-        ranked = with_rank(rows, SLICE, self._cuts, self._n_cuts, lambda cut: cut <= position)
+        ranked = with_rank(rows, SLICE, self._cuts, lambda cut: cut <= position, F.lit(0), self._n_cuts)
         ends_at_cut, starts_at_cut = self._owns(F.get(self._cuts, rank)), self._owns(F.get(self._cuts, rank - 1))
         number = F.when(ends_at_cut, 2 * rank + 1).when(starts_at_cut, 2 * rank).otherwise(uncut)
         return ranked.withColumn(SLICE, number)
@@ -216,7 +216,7 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Array:
     spark = rows.sparkSession
     min_rows = MIN_SLICE_ROWS.of(spark)
     stride = min(_SAMPLES_PER_SLICE, min_rows)
-    wanted = stride * min(_SLICES_PER_TASK * parallelism(spark), _MAX_CUTS)
+    wanted = stride * min(_SLICES_PER_TASK * parallelism(spark), _MAX_CUTS // 2)
 
     with cached(rows.select(*keys, *order).sample(stride / min_rows, seed=0)) as sample:
         size = sample.count()
@@ -227,6 +227,7 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Array:
             sample.sample(min(1.0, wanted / size), seed=1)
             .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
+            .limit(_MAX_CUTS)
             .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))))
         )
         return cuts.toArrow().column(0).combine_chunks().flatten()

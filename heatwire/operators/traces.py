@@ -39,24 +39,28 @@ def moving_mean(rows: DataFrame, length: int = 3, fields: Fields = READING) -> D
 class RunningReduction(Fold):
     """Emits, at each row, a caller's ``reducer(result so far, row)``; a key's first row is its own result.
 
-    Both arguments are named tuples with the fields of ``schema``. The reducer may depend on order.
+    The reducer works on named tuples with the fields of ``schema``, or on plain values if there is
+    only one field. It may depend on order.
     """
 
-    def __init__(self, reducer: Callable[[tuple, tuple], tuple], schema: str):
+    def __init__(self, reducer: Callable, schema: str):
         self.inputs = StructType.fromDDL(schema).names
         self.state = self.output = schema
         self._reducer = reducer
         self._record = namedtuple("Record", self.inputs)
 
     def step(self, state, *values):
-        result = values if state is None else self._reducer(self._record._make(state), self._record._make(values))
+        if state is None:
+            result = values
+        elif len(values) == 1:
+            result = (self._reducer(state[0], values[0]),)
+        else:
+            result = self._reducer(self._record._make(state), self._record._make(values))
         return result, (result,)
 
 
-def running_reduce(
-    rows: DataFrame, reducer: Callable[[tuple, tuple], tuple], *columns: str, fields: Fields = READING
-) -> DataFrame:
-    """Replace ``columns`` at each arrival with the caller's reduction of the key's rows so far."""
+def running_reduce(rows: DataFrame, reducer: Callable, *columns: str, fields: Fields = READING) -> DataFrame:
+    """Replace ``columns`` at each arrival with the caller's :class:`RunningReduction` of the key's rows so far."""
     logic = RunningReduction(reducer, rows.select(*columns).schema.toNullable().toDDL())
     return emitted(fold(rows, [fields.key], [fields.order], logic))
 
@@ -64,8 +68,8 @@ def running_reduce(
 def smooth(rows: DataFrame, weight: float = 0.2, fields: Fields = READING) -> DataFrame:
     """Exponential smoothing in arrival order: each row adds ``weight`` of its value to ``smoothed``."""
 
-    def blend(so_far: tuple, row: tuple) -> tuple:
-        return (weight * row[0] + (1 - weight) * so_far[0],)
+    def blend(so_far: float, value: float) -> float:
+        return weight * value + (1 - weight) * so_far
 
     smoothed = running_reduce(rows, blend, fields.value, fields=fields)
     return smoothed.select(fields.order, fields.key, F.col(fields.value).alias("smoothed"))

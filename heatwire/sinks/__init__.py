@@ -1,7 +1,23 @@
-"""Outputs. A streaming sink is a function of a micro-batch's rows and its id that is safe to repeat."""
+"""Outputs. Each write names its micro-batch and is safe to repeat."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+# Takes a micro-batch's rows and its id.
 Sink = Callable[[DataFrame, int], None]
+
+
+class AppendTable(Protocol):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, batch_id: int, /) -> None:
+        """Add the rows, unless this micro-batch has been added before."""
+
+
+class KeyedTable(Protocol):
+    """A table with current values by sensor id."""
+
+    def upsert(self, changes: DataFrame, batch_id: int, /) -> None:
+        """Update the rows of known ids and insert new ones."""

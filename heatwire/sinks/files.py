@@ -95,17 +95,19 @@ class SnapshotTable:
     def upsert(self, changes: DataFrame, version: int, keys: Sequence[str] = ("id",)) -> None:
         """Give every stored row with a changed key the new values, and insert new keys. One change per key."""
         stored = self.read(below=version)
-        if stored is not None:
-            values = [name for name in stored.columns if name not in keys]
-            change = F.col("_change")
-            changes = (
-                stored.join(changes.select(*keys, F.struct(*values).alias("_change")), list(keys), "full")
-                .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values})
-                .select(*stored.columns)
-            )
-        self.replace(changes, version)
+        self.replace(changes if stored is None else _upserted(stored, changes, list(keys)), version)
 
     def read(self, below: int | None = None) -> DataFrame | None:
         """The current version, or the last one under ``below``; ``None`` if there is none."""
         name = self._folder.newest(below)
-        return name and self._format.read(self._spark, self._folder / name, self._schema)
+        return self._format.read(self._spark, self._folder / name, self._schema) if name else None
+
+
+def _upserted(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """A left and an anti join rather than a full one, which Spark could neither broadcast nor split on skew."""
+    values, change = [name for name in stored.columns if name not in keys], F.col("_change")
+    matched = stored.join(changes.select(*keys, F.struct(*values).alias("_change")), keys, "left")
+    updated = matched.withColumns({name: F.nvl2(change, change[name], name) for name in values})
+    known_keys = stored.join(changes, keys, "left_semi").select(*keys).distinct()
+    inserted = changes.join(known_keys, keys, "left_anti")
+    return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))

@@ -116,7 +116,7 @@ def test_a_rise_alerts_in_recorded_time_though_its_sensor_stays_silent(feed):
 
 def test_timers_run_the_callers_logic_as_time_advances(feed):
     def when_hot(rows):
-        return rows.where("temperature > 30").select("id", F.explode(F.array("epoch_s", rows.epoch_s + 5)).alias("due_s"))
+        return rows.where("temperature > 30").selectExpr("id", "explode(array(epoch_s, epoch_s + 5)) AS due_s")
 
     def announce(timers):
         return timers.select(F.concat_ws("@", "id", "due_s"))
@@ -165,7 +165,8 @@ def test_wall_clock_windows_close_on_an_idle_feed(feed):
 
 
 def test_wall_clock_rises_fire_on_an_idle_feed_unless_a_fall_comes_first(feed):
-    feed.land("up,0,1", "dip,0,5", "dip,0,9", "dip,0,6", "again,0,5", "again,0,1", "again,0,2", "later,0,1", "cold,0,-1")
+    histories = {"up": [1], "dip": [5, 9, 6], "again": [5, 1, 2], "later": [1], "cold": [-1]}
+    feed.land(*[f"{sensor},0,{value}" for sensor, values in histories.items() for value in values])
     with wall_clock.rise_alerts(feed.stream(), feed.sink, feed.checkpoint, interval_s=8) as job:
         job.take_input()
         feed.land("later,0,0")

@@ -111,7 +111,8 @@ def test_active_sensors_are_exact_in_a_small_fleet(spark, any_tables):
 
 def test_active_sensors_in_a_large_fleet_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr("string(id) AS id", "0L AS epoch_s")
-    once, twice = (active_keys(table, TimeWindows(60)).first().approx_keys for table in (rows, rows.union(rows.coalesce(1))))
+    repeated = rows.union(rows.coalesce(1))
+    once, twice = (active_keys(table, TimeWindows(60)).first().approx_keys for table in (rows, repeated))
     assert once == twice == pytest.approx(200_000, rel=0.05)
 
 

@@ -65,7 +65,8 @@ def test_doubles_are_rendered_in_the_form_of_the_jvm(spark):
 
 def test_doubles_are_rendered_with_the_fewest_digits(spark):
     chance = random.Random(0)
-    values = [float(f"{chance.uniform(1, 10):.{chance.randrange(17)}f}e{chance.randint(-30, 30)}") for _ in range(20_000)]
+    digits = [f"{chance.uniform(1, 10):.{chance.randrange(17)}f}" for _ in range(20_000)]
+    values = [3.3414298161415086e25, *[float(f"{number}e{chance.randint(-30, 30)}") for number in digits]]
     rendered = evaluate(spark, text.double_text, values, "double")
     assert [(shown, value) for shown, value in zip(rendered, values) if Decimal(shown) != Decimal(repr(value))] == []
 

@@ -4,10 +4,13 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from heatwire.operators.fold import Fold, emitted, final_states, fold
+from heatwire.operators.lateness import with_clock
 from heatwire.operators.timeline import SLICE, Timeline, count, highest, lowest, nth_smallest, previous, total
 from heatwire.session import MIN_SLICE_ROWS
 from tests.support import assert_rows, frame, rows_of
@@ -15,8 +18,6 @@ from tests.support import assert_rows, frame, rows_of
 SCHEMA = "key string, time bigint, seq bigint, value bigint"
 ORDER = ["time", "seq"]
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
-
 
 def random_rows(size):
     chance = random.Random(size)
@@ -26,14 +27,16 @@ def random_rows(size):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("kept", ["true", "value = 3"], ids=["all rows", "some slices empty"])
-def test_sliced_windows_equal_whole_ones(spark, keys, kept):
+def test_sliced_windows_equal_whole_ones(spark, tiny_slices, keys, kept):
     table, value = frame(spark, random_rows(150), SCHEMA), F.col("value")
     timeline, rows = Timeline(table, keys, ORDER), table.where(kept)
     whole = Window.partitionBy(*keys).orderBy(*ORDER)
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     assert timeline.is_cut
 
-    sliced = timeline.running(rows, a=count(), b=total(value), c=lowest(value), d=highest(value).before(), e=previous(value))
+    sliced = timeline.running(
+        rows, a=count(), b=total(value), c=lowest(value), d=highest(value).before(), e=previous(value)
+    )
     so_far = [aggregate.over(whole) for aggregate in (F.count("*"), F.sum(value), F.min(value))]
     assert_rows(sliced, rows_of(rows.select("*", *so_far, F.max(value).over(before), F.last(value, True).over(before))))
     assert_rows(
@@ -54,7 +57,7 @@ def test_a_key_with_a_third_of_the_rows_and_a_stuck_clock_is_spread(spark, confi
 
 
 @pytest.mark.parametrize("size", [0, 1, 90])
-def test_nth_smallest(spark, size):
+def test_nth_smallest(spark, tiny_slices, size):
     rows = spark.range(size).selectExpr("-id * id AS x")
     ascending = [*sorted(-n * n for n in range(size)), None]
     for place in {0, size // 3, size * 4 // 5, size}:
@@ -108,7 +111,7 @@ def fold_by_hand(rows, logic):
 
 
 @pytest.mark.parametrize("logic", [Checksum, Streak, Total])
-def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, logic):
+def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, tiny_slices, logic):
     rows = random_rows(50)
     table = frame(spark, rows, SCHEMA)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
@@ -120,3 +123,17 @@ def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, logi
         assert_rows(final_states(second, ["key"]), states)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+WHOLE_NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-40, 40)
+
+
+@given(times=st.dictionaries(WHOLE_NUMBERS, WHOLE_NUMBERS, min_size=20))
+@example(times={seq: seq for seq in [-(2**63), *range(50), 2**63 - 1]})
+@example(times={seq: seq for seq in [-(2**31), 2**31 - 1]})
+@example(times={})
+def test_the_clock_is_exact_however_arrivals_are_numbered(spark, times):
+    arrivals = sorted(times.items())
+    clocks = [None, *accumulate((time for _, time in arrivals), max)]
+    clocked = with_clock(frame(spark, times.items(), "seq bigint, epoch_s bigint"))
+    assert_rows(clocked, [(*arrival, clock) for arrival, clock in zip(arrivals, clocks)])
