@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import namedtuple
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -121,32 +121,22 @@ class Reduction(Aggregate):
 def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
     """Make an aggregate with a single result value callable from SQL. Rows with a null are ignored.
 
-    ``name(x)`` needs a whole group in one task. For groups of any size, apply ``name_partial(x)``
-    to bounded parts of each group and ``name_merge`` to what that returns.
+    ``name(x)`` needs a whole group in one task. For groups of any size, call ``name_merge`` on the
+    accumulator columns that :func:`heatwire.operators.grouped.combine` makes ahead of the shuffle.
     """
-    state_type, result_type = arrow_struct(aggregate.state), arrow_struct(aggregate.output)[0].type
+    result_type = arrow_struct(aggregate.output)[0].type
 
-    def accumulate(columns: Iterable[pa.Array]) -> tuple | None:
-        state = None
-        for values in python_rows(columns):
-            if None not in values:
-                state = aggregate.start(*values) if state is None else aggregate.add(state, *values)
-        return state
+    def finish(states: Iterator[tuple]) -> pa.Scalar:
+        first = next(states, None)
+        result = None if first is None else aggregate.rows(reduce(aggregate.merge, states, first))[0][0]
+        return pa.scalar(result, result_type)
 
-    def finish(state: tuple | None) -> pa.Scalar:
-        return pa.scalar(None if state is None else aggregate.rows(state)[0][0], result_type)
+    def of_values(*columns: pa.Array) -> pa.Scalar:
+        return finish(aggregate.start(*values) for values in python_rows(columns) if None not in values)
 
-    def whole(*columns: pa.Array) -> pa.Scalar:
-        return finish(accumulate(columns))
+    def of_accumulators(*columns: pa.Array) -> pa.Scalar:
+        return finish(python_rows(columns))
 
-    def partial(*columns: pa.Array) -> pa.Scalar:
-        return pa.scalar(accumulate(columns), state_type)
-
-    def merge(parts: pa.Array) -> pa.Scalar:
-        states = list(python_rows(parts.drop_null().flatten()))
-        return finish(reduce(aggregate.merge, states) if states else None)
-
-    result = StructType.fromDDL(aggregate.output)[0].dataType
-    spark.udf.register(name, F.arrow_udf(whole, result))
-    spark.udf.register(f"{name}_partial", F.arrow_udf(partial, StructType.fromDDL(aggregate.state)))
-    spark.udf.register(f"{name}_merge", F.arrow_udf(merge, result))
+    returns = StructType.fromDDL(aggregate.output)[0].dataType
+    spark.udf.register(name, F.arrow_udf(of_values, returns))
+    spark.udf.register(f"{name}_merge", F.arrow_udf(of_accumulators, returns))

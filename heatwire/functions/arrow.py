@@ -1,13 +1,41 @@
-"""Conversions between Arrow batches and the plain Python values that callers' functions see."""
+"""Arrow batches inside tasks, and the plain Python values that callers' functions see."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for narrow rows, whose batches are bounded well enough by their number of rows.
+
+    To enforce a limit in bytes as well, Spark measures a batch after every row, which makes the
+    transfer several times slower. So that limit is lifted in a session that has not chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2**31 - 1)
+    return rows.mapInArrow(function, schema)
+
+
+def group_starts(keys: pa.RecordBatch) -> np.ndarray:
+    """The places in a sorted batch where a group may start: the first row, changes of key, and null keys."""
+    differs = np.zeros(keys.num_rows, dtype=bool)
+    differs[:1] = True
+    for column in keys.columns:
+        differs[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(differs)
+
 
 def arrow_struct(schema: str) -> pa.StructType:
     """The Arrow type of a record declared in DDL. Needs a session, so call it outside tasks."""

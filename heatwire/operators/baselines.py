@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from heatwire.functions.arrow import Batches, group_starts, map_batches
 from heatwire.model import READING, Fields
 from heatwire.operators.grouped import keyed_schema
 from heatwire.session import MIN_SLICE_ROWS
@@ -42,18 +42,29 @@ def _clip_within_tasks(histogram: DataFrame, key: str, deviations: float) -> Dat
     schema = keyed_schema(histogram, [key], _RESULT)
     arrow_schema = to_arrow_schema(schema)
 
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, weights = (column.to_numpy() for column in batch["bins"].flatten().flatten())
-            lengths = batch["bins"].value_lengths().to_numpy()
-            yield pa.record_batch([batch[key], *_clip(values, weights, lengths, deviations)], schema=arrow_schema)
+    def clip(bins: pa.RecordBatch) -> pa.RecordBatch:
+        starts = group_starts(bins.select([key]))
+        results = _clip(bins["value"].to_numpy(), bins["n"].to_numpy(), starts, deviations)
+        return pa.record_batch([bins[key].take(starts), *results], schema=arrow_schema)
 
-    return histogram.groupBy(key).agg(F.collect_list(F.struct("value", "n")).alias("bins")).mapInArrow(clip, schema)
+    together = histogram.repartition(key).sortWithinPartitions(F.xxhash64(key), key)
+    return map_batches(together, lambda batches: map(clip, _with_whole_keys(batches, key)), schema)
 
 
-def _clip(values: np.ndarray, weights: np.ndarray, lengths: np.ndarray, deviations: float) -> list[np.ndarray]:
+def _with_whole_keys(batches: Batches, key: str) -> Batches:
+    """Cut sorted batches anew, so that no key is split between two."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        if last_start := group_starts(batch.select([key]))[-1]:
+            yield batch.slice(0, last_start)
+        unfinished = [batch.slice(last_start)]
+    yield from unfinished
+
+
+def _clip(values: np.ndarray, weights: np.ndarray, starts: np.ndarray, deviations: float) -> list[np.ndarray]:
     """Clip many histograms, laid end to end, at once. A removed bin gets the weight zero."""
-    starts = np.cumsum(lengths) - lengths
+    lengths = np.diff(starts, append=len(values))
     n_all = np.add.reduceat(weights, starts)
     passes = np.zeros(len(lengths), dtype=np.int32)
     while True:

@@ -14,23 +14,29 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heatwire.functions.arrow import python_rows
+from heatwire.functions.arrow import Batches, group_starts, map_batches, python_rows
 from heatwire.operators.timeline import SLICE, Timeline
+from heatwire.storage import materialize
 
 _OUTPUT = "_output"
 _STATE = "_state"
 # After this many passes guessing has failed, and only slices with a known start are run.
-_GUESSING_PASSES = 3
+_GUESSING_PASSES = 8
+
+State = tuple | None
+# A slice number followed by the values of its key.
+Group = tuple
+States = dict[Group, State]
 
 
 class Fold(ABC):
@@ -51,7 +57,7 @@ class Fold(ABC):
         """Prepare whatever cannot be pickled. Called once per task, before the first step."""
 
     @abstractmethod
-    def step(self, state: tuple | None, *values) -> tuple[tuple | None, Iterable[tuple]]:
+    def step(self, state: State, *values) -> tuple[State, Iterable[tuple]]:
         """Return the next state and the rows to emit. A key starts with, and is cleared by, ``None``."""
 
 
@@ -71,7 +77,7 @@ def fold(
     steps = timeline.sliced(steps)
 
     sweep = _Sweep(steps, timeline, logic)
-    return sweep.run(steps, _starting_states(sweep, steps) if timeline.is_cut else {})
+    return sweep.run(steps, _starting_states(sweep, timeline.of_cut_keys(steps)) if timeline.is_cut else {})
 
 
 def emitted(folded: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def with_final_output(folded: DataFrame, last_word: Callable[[Column], Column])
 
 
 class _Sweep:
-    """One pass of a fold over sliced rows. A group is a tuple of a slice number and key values."""
+    """One pass of a fold over sliced rows."""
 
     def __init__(self, steps: DataFrame, timeline: Timeline, logic: Fold):
         self.logic = logic
@@ -105,25 +111,25 @@ class _Sweep:
         )
         self.arrow_schema = to_arrow_schema(self.schema)
 
-    def run(self, steps: DataFrame, starts: dict[tuple, tuple | None]) -> DataFrame:
+    def run(self, steps: DataFrame, starts: States) -> DataFrame:
         known = {group: state for group, state in starts.items() if state is not None}
         if known:
             heads = pa.Table.from_batches([self._state_batch(known.items())]).select([*self.group, _STATE])
             steps = steps.unionByName(steps.sparkSession.createDataFrame(heads), allowMissingColumns=True)
         ordered = steps.repartition(*self.group).sortWithinPartitions(*self.group, F.isnull(_STATE), *self.order)
-        return ordered.mapInArrow(self._walk, self.schema)
+        return map_batches(ordered, self._walk, self.schema)
 
-    def end_states(self, steps: DataFrame, starts: dict[tuple, tuple | None]) -> dict[tuple, tuple | None]:
+    def end_states(self, steps: DataFrame, starts: States) -> States:
         ends = self.run(steps, starts).where(F.isnull(_OUTPUT)).select(*self.group, _STATE).toArrow()
         return dict(zip(python_rows(ends.select(self.group).columns), _states(ends[_STATE])))
 
-    def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _walk(self, batches: Batches) -> Batches:
         """Step through sorted groups, each of which may open with a row that only gives its state."""
         self.logic.setup()
         step = self.logic.step
         current = state = None
         for batch in batches:
-            firsts = _group_starts(batch.select(self.group))
+            firsts = group_starts(batch.select(self.group))
             heads, is_step = batch.take(firsts), batch[_STATE].is_null()
             groups = zip(python_rows(heads.select(self.group).columns), _states(heads[_STATE]))
             values = python_rows(batch[name].filter(is_step) for name in self.logic.inputs)
@@ -150,7 +156,7 @@ class _Sweep:
         columns = {name: causes[name] for name in [*self.group, *self.order]}
         return self._batch({**columns, _OUTPUT: outputs}, len(outputs))
 
-    def _state_batch(self, ended: Iterable[tuple[tuple, tuple | None]]) -> pa.RecordBatch:
+    def _state_batch(self, ended: Iterable[tuple[Group, State]]) -> pa.RecordBatch:
         groups, states = zip(*ended)
         return self._batch({**dict(zip(self.group, zip(*groups))), _STATE: states}, len(states))
 
@@ -159,24 +165,15 @@ class _Sweep:
         return pa.record_batch(arrays, schema=self.arrow_schema)
 
 
-def _group_starts(batch: pa.RecordBatch) -> np.ndarray:
-    """The first row, and every row that is not known to equal the one before."""
-    differs = np.zeros(batch.num_rows, dtype=bool)
-    differs[:1] = True
-    for column in batch.columns:
-        differs[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(differs)
-
-
-def _states(column: pa.Array) -> list[tuple | None]:
+def _states(column: pa.Array) -> list[State]:
     return [None if state is None else tuple(state.values()) for state in column.to_pylist()]
 
 
-def _starting_states(sweep: _Sweep, steps: DataFrame) -> dict[tuple, tuple | None]:
-    """The state at the head of every slice but a key's first; at most one for each cut."""
-    ends = sweep.end_states(steps.where(F.col(SLICE) > 0), {})
+def _starting_states(sweep: _Sweep, steps: DataFrame) -> States:
+    """The state at the head of every slice of the cut keys in ``steps``; at most one for each cut."""
+    ends = sweep.end_states(steps, {})
     chains = defaultdict(list)
-    for group in sorted(ends, key=lambda group: group[0]):
+    for group in sorted(ends, key=itemgetter(0)):
         chains[group[1:]].append(group)
 
     starts = {}
@@ -186,11 +183,26 @@ def _starting_states(sweep: _Sweep, steps: DataFrame) -> dict[tuple, tuple | Non
         return starts
 
     for passes in count(1):
-        revised = {}
-        for chain in chains.values():
-            stale = [(late, ends[early]) for early, late in pairwise(chain) if starts.get(late) != ends[early]]
-            revised.update(stale if passes <= _GUESSING_PASSES else stale[:1])
+        per_key = None if passes <= _GUESSING_PASSES else 1
+        revised = dict(pair for chain in chains.values() for pair in islice(_revisions(chain, starts, ends), per_key))
         if not revised:
             return starts
+        if passes == _GUESSING_PASSES + 1:
+            # Stored in slice order, the rows of one slice can be read without scanning the others.
+            steps = materialize(steps.orderBy(SLICE))
         starts.update(revised)
         ends.update(sweep.end_states(steps.where(F.col(SLICE).isin([group[0] for group in revised])), revised))
+
+
+def _revisions(chain: list[Group], starts: States, ends: States) -> Iterator[tuple[Group, State]]:
+    """New starting states for those of a key's slices that were run from a wrong one. The first is certain.
+
+    A slice that left its state as it was, such as a run of equal rows, is expected to do so again.
+    """
+    passed_on = {}
+    for early, late in pairwise(chain):
+        expected = passed_on.get(early, ends[early])
+        if starts.get(late) != expected:
+            if late in starts and starts[late] == ends[late]:
+                passed_on[late] = expected
+            yield late, expected

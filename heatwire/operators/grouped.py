@@ -7,6 +7,7 @@ from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heatwire.functions.aggregates import Aggregate
-from heatwire.functions.arrow import python_rows
+from heatwire.functions.arrow import Batches, map_batches, python_rows, python_values
 from heatwire.model import READING, Fields
 
-# The most accumulators or result rows that a task holds before it passes them on.
-_HELD_ROWS = 100_000
+# How many Arrow batches a task combines at a time, and how many result rows it passes on at a time.
+_COMBINED_BATCHES = 100
+_RESULT_BATCH_ROWS = 10_000
 
 
 def counts(rows: DataFrame, name: str = "n", fields: Fields = READING) -> DataFrame:
@@ -69,19 +71,16 @@ def combine(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggrega
     schema = keyed_schema(rows, keys, aggregate.state)
     arrow_schema = to_arrow_schema(schema)
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held: dict[tuple, tuple] = {}
-        for batch in batches:
-            for key, values in _keyed_rows(batch, len(keys)):
-                state = held.get(key)
-                held[key] = aggregate.start(*values) if state is None else aggregate.add(state, *values)
-            if len(held) >= _HELD_ROWS:
-                yield from (key + state for key, state in held.items())
-                held = {}
-        yield from (key + state for key, state in held.items())
+    def accumulate(batches: Batches) -> Iterator[tuple]:
+        while chunk := list(islice(batches, _COMBINED_BATCHES)):
+            for key, group in _hash_groups(pa.Table.from_batches(chunk), keys):
+                state = aggregate.start(*next(group))
+                for values in group:
+                    state = aggregate.add(state, *values)
+                yield key + state
 
     arguments = [F.col(name).alias(f"_{place}") for place, name in enumerate(inputs)]
-    return rows.select(*keys, *arguments).mapInArrow(lambda part: _batched(accumulate(part), arrow_schema), schema)
+    return map_batches(rows.select(*keys, *arguments), lambda part: _batched(accumulate(part), arrow_schema), schema)
 
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggregate: Aggregate) -> DataFrame:
@@ -89,14 +88,14 @@ def aggregate_by_key(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str]
     schema = keyed_schema(rows, keys, aggregate.output)
     arrow_schema = to_arrow_schema(schema)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def finish(batches: Batches) -> Iterator[tuple]:
         parts = chain.from_iterable(_keyed_rows(batch, len(keys)) for batch in batches)
         for key, group in groupby(parts, itemgetter(0)):
             state = reduce(aggregate.merge, map(itemgetter(1), group))
             yield from (key + row for row in aggregate.rows(state))
 
     parts = combine(rows, keys, inputs, aggregate).repartition(*keys).sortWithinPartitions(*keys)
-    return parts.mapInArrow(lambda part: _batched(finish(part), arrow_schema), schema)
+    return map_batches(parts, lambda part: _batched(finish(part), arrow_schema), schema)
 
 
 def keyed_schema(rows: DataFrame, keys: Sequence[str], fields: str) -> StructType:
@@ -108,10 +107,20 @@ def _ranked(tie_break: Column, fields: Fields) -> Column:
     return F.struct(F.col(fields.value).alias("value"), tie_break.alias("tie"), F.col(fields.time).alias("time"))
 
 
+def _hash_groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Each key with the other values of its rows. As with ``groupby``, a group must be read before the next."""
+    numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    members = groups["_row_list"].combine_chunks()
+    rows = python_rows(table.drop_columns(keys).take(members.flatten()).columns)
+    for key, size in zip(python_rows(groups.select(keys).columns), python_values(members.value_lengths())):
+        yield key, islice(rows, size)
+
+
 def _keyed_rows(batch: pa.RecordBatch, key_width: int) -> Iterator[tuple[tuple, tuple]]:
     return zip(python_rows(batch.columns[:key_width]), python_rows(batch.columns[key_width:]))
 
 
-def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _HELD_ROWS)):
+def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    while chunk := list(islice(rows, _RESULT_BATCH_ROWS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)

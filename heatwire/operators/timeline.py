@@ -28,7 +28,9 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 _SLICES_PER_TASK = 16
-_SAMPLES_PER_SLICE = 64
+_SAMPLES_PER_SLICE = 32
+# Linking slices costs a second look at their rows, so a key is cut only if it fills more than these.
+_MAX_UNCUT_SLICES = 4
 # Bounds the cuts, and with them every per-slice table that is collected or broadcast.
 _MAX_CUTS = 65_536
 
@@ -104,9 +106,11 @@ class Timeline:
         self.keys = list(keys)
         self.order = list(order)
         cuts = _find_cuts(rows, self.keys, self.order)
-        self.is_cut = len(cuts) > 0
-        self._n_cuts = len(cuts)
-        self._cuts = constant_array(rows.sparkSession, cuts) if self.is_cut else None
+        self.is_cut = cuts.num_rows > 0
+        if self.is_cut:
+            self._n_cuts = cuts.num_rows
+            self._cuts = constant_array(rows.sparkSession, cuts["position"].combine_chunks())
+            self._may_be_cut = _key_hash(self.keys).isin(cuts["key_hash"].unique().to_pylist())
 
     @staticmethod
     def is_last_slice() -> Column:
@@ -114,15 +118,21 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column."""
-        uncut = F.shiftleft(F.hash(F.lit(0), *self.keys), 1).bitwiseOR(-(2**31))
+        uncut = _key_hash(self.keys)
         if not self.is_cut:
             return rows.withColumn(SLICE, uncut)
         position, rank = F.struct(*self.keys, *self.order), F.col(SLICE)
-        ranked = with_rank(rows, SLICE, self._cuts, lambda cut: cut <= position, F.lit(0), self._n_cuts)
+        # Other keys start their search past the end, where there is nothing to compare.
+        low = F.when(self._may_be_cut, 0).otherwise(self._n_cuts + 1)
+        ranked = with_rank(rows, SLICE, self._cuts, lambda cut: cut <= position, low, self._n_cuts)
         ends_at_cut, starts_at_cut = self._owns(F.get(self._cuts, rank)), self._owns(F.get(self._cuts, rank - 1))
         number = F.when(ends_at_cut, 2 * rank + 1).when(starts_at_cut, 2 * rank).otherwise(uncut)
         return ranked.withColumn(SLICE, number)
 
+    def of_cut_keys(self, sliced: DataFrame) -> DataFrame:
+        """Those sliced rows whose key is cut. The first condition is the one that gets down to the scan."""
+        return sliced.where(self._may_be_cut & (F.col(SLICE) > 0))
+
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, with one shuffle of the rows."""
         sliced = self.sliced(rows)
@@ -132,7 +142,7 @@ class Timeline:
 
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
-            sliced.where(F.col(SLICE) > 0)
+            self.of_cut_keys(sliced)
             .groupBy(SLICE)
             .agg(*[spec.of_group(position).alias(name) for name, spec in columns.items()])
         )
@@ -153,7 +163,7 @@ class Timeline:
 
         backwards = Window.partitionBy(SLICE).orderBy(*map(F.desc, self.order))
         tails = (
-            sliced.where(F.col(SLICE) > 0)
+            self.of_cut_keys(sliced)
             .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= preceding)
             .groupBy(SLICE)
@@ -211,7 +221,11 @@ def nth_smallest(rows: DataFrame, column: str, place: Callable[[int], int]):
     return None
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Array:
+def _key_hash(keys: list[str]) -> Column:
+    return F.shiftleft(F.hash(F.lit(0), *keys), 1).bitwiseOR(-(2**31))
+
+
+def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Table:
     """Ascending (key, order) positions that leave no slice much above its share of the table."""
     spark = rows.sparkSession
     min_rows = MIN_SLICE_ROWS.of(spark)
@@ -220,14 +234,13 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Array:
 
     with cached(rows.select(*keys, *order).sample(stride / min_rows, seed=0)) as sample:
         size = sample.count()
-        if size <= stride:
-            return pa.array([])
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        if size <= stride * _MAX_UNCUT_SLICES:
+            return pa.table({})
         cuts = (
             sample.sample(min(1.0, wanted / size), seed=1)
-            .withColumn("_place", place)
-            .where(F.col("_place") % stride == 0)
-            .limit(_MAX_CUTS)
-            .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))))
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+            .where((F.col("_place") % stride == 0) & (F.col("_size") > stride * _MAX_UNCUT_SLICES))
+            .select(F.struct(*keys, *order).alias("position"), _key_hash(keys).alias("key_hash"))
         )
-        return cuts.toArrow().column(0).combine_chunks().flatten()
+        return cuts.orderBy("position").limit(_MAX_CUTS).toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.aggregates import Highest, Mean, register_aggregate
 from heatwire.operators import traces
-from heatwire.operators.grouped import aggregate_by_key, top
+from heatwire.operators.grouped import aggregate_by_key, combine, top
 from heatwire.operators.routing import reshape
 from heatwire.operators.timeline import BORROWED, SLICE, Timeline, running
 from heatwire.plans import statements as sql
@@ -65,16 +65,15 @@ RUNNING_MIN_WITH_TIMES_SQL = f"""
 def sensor_count_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's number of readings, and its mean from a user-defined aggregate called in SQL.
 
-    The aggregate is applied per slice and then merged, so a busy sensor is not one group.
+    Each task first accumulates its own rows, so only accumulators are shuffled and merged.
     """
-    readings = usable_readings(spark, tables)
-    register_aggregate(spark, "mean_temperature", Mean())
-    statement = f"""
-        WITH parts AS (SELECT id, mean_temperature_partial(temperature) AS part FROM {{sliced}} GROUP BY id, {SLICE}),
-             means AS (SELECT id, mean_temperature_merge(part) AS avg_temperature FROM parts GROUP BY id),
-             counts AS (SELECT id, count(*) AS n FROM {{readings}} GROUP BY id)
+    readings, mean = usable_readings(spark, tables), Mean()
+    register_aggregate(spark, "mean_temperature", mean)
+    statement = """
+        WITH counts AS (SELECT id, count(*) AS n FROM {readings} GROUP BY id),
+             means AS (SELECT id, mean_temperature_merge(total, n) AS avg_temperature FROM {parts} GROUP BY id)
         SELECT id, n, avg_temperature FROM counts JOIN means USING (id)"""
-    return spark.sql(statement, readings=readings, sliced=Timeline(readings, ["id"], ["seq"]).sliced(readings))
+    return spark.sql(statement, readings=readings, parts=combine(readings, ["id"], ["temperature"], mean))
 
 
 COUNT_AND_MEAN_SQL = f"""

@@ -21,8 +21,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never split over several tasks.
-MIN_SLICE_ROWS = Setting("spark.heatwire.minSliceRows", 65_536)
+# The smallest slices into which a busy key's rows are cut.
+MIN_SLICE_ROWS = Setting("spark.heatwire.minSliceRows", 16_384)
 # The most distinct event times for which watermarks are looked up in a broadcast array.
 MAX_CLOCK_STEPS = Setting("spark.heatwire.maxClockSteps", 500_000)
 # How many bytes of landed files one micro-batch takes, for each task of a stage.

@@ -22,7 +22,7 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwire.functions.arrow import python_values
+from heatwire.functions.arrow import Batches, map_batches, python_values
 from heatwire.storage import Folder
 
 # Writes the entries with the given keys and values to a collection.
@@ -39,14 +39,14 @@ class Store(Protocol):
 def put_entries(entries: DataFrame, batch_id: int, store: Store, collection: str) -> None:
     """Write a table of ``key`` and ``value`` texts, one request per Arrow batch. Keys must be distinct."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             with store.connect(batch_id) as put:
                 for batch in chain([first], batches):
                     put(collection, python_values(batch["key"]), python_values(batch["value"]))
         return iter(())
 
-    entries.select("key", "value").mapInArrow(send, "sent bigint").write.save(format="noop", mode="append")
+    map_batches(entries.select("key", "value"), send, "sent bigint").write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,17 @@ from pathlib import Path
 
 import pytest
 from hypothesis import Phase, settings
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tests
 from heatwire.session import MIN_SLICE_ROWS, Setting, build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Feed
 
+# Lets tasks run classes that tests define, whichever folder pytest was started in.
+cloudpickle.register_pickle_by_value(tests)
+
 # Every example is a Spark job, so tests draw a few large examples and do not shrink them.
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
@@ -60,6 +65,12 @@ def tiny_slices(configure) -> None:
     configure(MIN_SLICE_ROWS, 3)
 
 
+@pytest.fixture
+def tiny_arrow_batches(configure) -> None:
+    """Make every group span several Arrow batches."""
+    configure(Setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000), 2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path) -> Iterator[Feed]:
     yield Feed(spark, tmp_path)

@@ -53,7 +53,7 @@ def test_baselines(spark, any_tables):
 
 
 @pytest.mark.parametrize("most_values_in_a_task", [0, 1_000])
-def test_baselines_peel_off_outliers_of_every_size(spark, configure, most_values_in_a_task):
+def test_baselines_peel_off_outliers_of_every_size(spark, configure, tiny_arrow_batches, most_values_in_a_task):
     configure(MIN_SLICE_ROWS, most_values_in_a_task)
     histories = {"layers": [20.0, 20.1] * 15 + [1e3, -1e6, 1e9, 1e15], "equal": [0.1] * 30, "one": [7.0]}
     rows = readings(spark, [(sensor, 0, value) for sensor, values in histories.items() for value in values])

@@ -123,6 +123,19 @@ def test_carried_state(spark, feed, tmp_path, operator):
     assert rows_of(redone.read()) == rows_of(unbroken.read()) != []
 
 
+def test_cached_rows_that_are_lost_in_the_middle_of_a_micro_batch_are_recomputed(spark, tiny_slices, feed):
+    def lose_cached_blocks(rows, batch_id):
+        feed.sink(rows, batch_id)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+    with ordered.count_window_peaks(feed.stream(), lose_cached_blocks, feed.checkpoint) as job:
+        for times in (range(13), range(13, 21)):
+            feed.land(*[f"a,{time},{-time}" for time in times])
+            job.catch_up()
+    assert feed.take() == [("a", number + 1, -5.0 * number, 5 * number + 4) for number in range(4)]
+
+
 def test_open_sessions_and_the_clock_survive_restarts(feed):
     for lines in (["a,100,1", "b,160,0"], ["a,99,9", "a,105,2"]):
         feed.land(*lines)

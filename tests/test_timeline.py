@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from heatwire.operators.alerts import sustained_rises
 from heatwire.operators.fold import Fold, emitted, final_states, fold
 from heatwire.operators.lateness import with_clock
 from heatwire.operators.timeline import SLICE, Timeline, count, highest, lowest, nth_smallest, previous, total
 from heatwire.session import MIN_SLICE_ROWS
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, readings, rows_of
 
 SCHEMA = "key string, time bigint, seq bigint, value bigint"
 ORDER = ["time", "seq"]
@@ -111,18 +112,25 @@ def fold_by_hand(rows, logic):
 
 
 @pytest.mark.parametrize("logic", [Checksum, Streak, Total])
-def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, tiny_slices, logic):
-    rows = random_rows(50)
+def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, tiny_slices, tiny_arrow_batches, logic):
+    rows = random_rows(130)
     table = frame(spark, rows, SCHEMA)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    try:
-        first = fold(table.where("time < 2"), ["key"], ORDER, logic())
-        second = fold(table.where("time >= 2"), ["key"], ORDER, logic(), resume=final_states(first, ["key"]))
-        outputs, states = fold_by_hand(rows, logic())
-        assert_rows(emitted(first).union(emitted(second)), outputs)
-        assert_rows(final_states(second, ["key"]), states)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    first = fold(table.where("time < 2"), ["key"], ORDER, logic())
+    second = fold(table.where("time >= 2"), ["key"], ORDER, logic(), resume=final_states(first, ["key"]))
+    outputs, states = fold_by_hand(rows, logic())
+    assert_rows(emitted(first).union(emitted(second)), outputs)
+    assert_rows(final_states(second, ["key"]), states)
+
+
+def test_a_long_run_of_copies_does_not_make_a_fold_sequential(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("heatwire.operators.fold.materialize", lambda rows: pytest.fail("guessing was given up"))
+    rows = readings(spark, [("a", 0, 9.0), *[("a", 5, 3.0)] * 200, ("a", 7, 4.0)])
+    assert_rows(sustained_rises(rows), [("a", 7, 17)])
+
+
+def test_a_busy_key_that_never_falls_keeps_its_alerts_in_phase(spark, tiny_slices):
+    rows = readings(spark, [("a", time, time + 1.0) for time in range(60)])
+    assert_rows(sustained_rises(rows), [("a", time, time + 10) for time in range(0, 60, 11)])
 
 
 WHOLE_NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-40, 40)
