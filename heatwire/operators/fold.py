@@ -43,8 +43,8 @@ class Fold(ABC):
     """Per-row logic with one state for each key.
 
     ``inputs`` names the columns passed to :meth:`step`. ``state`` and ``output`` declare, in DDL,
-    the tuples that it keeps and emits. A row may be stepped more than once, so the logic must be
-    deterministic and free of side effects.
+    the tuples that it keeps and emits; arrays are lists and maps are dicts. A row may be stepped more
+    than once, so the logic must be deterministic and free of side effects.
     """
 
     inputs: Sequence[str]
@@ -166,7 +166,7 @@ class _Sweep:
 
 
 def _states(column: pa.Array) -> list[State]:
-    return [None if state is None else tuple(state.values()) for state in column.to_pylist()]
+    return [None if state is None else tuple(state.values()) for state in column.to_pylist(maps_as_pydicts="strict")]
 
 
 def _starting_states(sweep: _Sweep, steps: DataFrame) -> States:

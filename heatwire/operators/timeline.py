@@ -100,6 +100,7 @@ class Timeline:
 
     Creating one scans ``rows`` once. It can then serve any table with the same key and order
     columns, such as a filtered or aggregated form of ``rows``. Without keys, the order is global.
+    The order columns must have no nulls, and together tell any two rows of a key apart.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -146,10 +147,8 @@ class Timeline:
             .groupBy(SLICE)
             .agg(*[spec.of_group(position).alias(name) for name, spec in columns.items()])
         )
-        earlier = [
-            spec.of(F.col(name)).before().over(self._across_slices()).alias(name)
-            for name, spec in columns.items()
-        ]
+        across = self._across_slices()
+        earlier = [spec.of(F.col(name)).before().over(across).alias(name) for name, spec in columns.items()]
         heads = summaries.select(SLICE, F.struct(*earlier).alias("_slice_head"))
         resumed = {name: spec.resume(F.col("_slice_head")[name], F.col(name)) for name, spec in columns.items()}
         return result.join(F.broadcast(heads), SLICE, "left").withColumns(resumed).drop(SLICE, "_slice_head")
@@ -168,9 +167,10 @@ class Timeline:
             .where(F.col("_from_end") <= preceding)
             .groupBy(SLICE)
             .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
+            .withColumn("_slice_offset", F.sum(F.size("_tail")).over(self._across_slices()) - F.size("_tail"))
         )
-        # A slice may hold a single row, so the rows needed can lie up to ``preceding`` slices back.
-        reach = self._across_slices().rowsBetween(-preceding, -1)
+        # The slice before may be too short, so a slice borrows every tail that can reach it.
+        reach = self._across_slices().orderBy("_slice_offset").rangeBetween(1 - 2 * preceding, -1)
         borrowed = tails.select(SLICE, F.flatten(F.collect_list("_tail").over(reach)).alias("_rows"))
         return own.unionByName(borrowed.select(SLICE, F.inline("_rows"), F.lit(True).alias(BORROWED)))
 
@@ -191,9 +191,10 @@ class Timeline:
         return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
-        """A window over a table with one row per slice. A slice's key is that of a cut beside it."""
-        cut = F.get(self._cuts, F.shiftright(F.col(SLICE) - 1, 1))
-        return Window.partitionBy(cut.isNull(), *[cut[key] for key in self.keys]).orderBy(SLICE)
+        """A window over one row per slice, so at most ``_MAX_CUTS + 1`` rows for a key or for a global order."""
+        neighbouring_cut = F.get(self._cuts, F.shiftright(F.col(SLICE) - 1, 1))
+        owner = [neighbouring_cut[key] for key in self.keys] or [F.col(SLICE) > 0]
+        return Window.partitionBy(*owner).orderBy(SLICE)
 
     def _owns(self, cut: Column) -> Column:
         return reduce(Column.__and__, [cut[key].eqNullSafe(F.col(key)) for key in self.keys], cut.isNotNull())

@@ -47,6 +47,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def calling_query(spark: SparkSession) -> str | None:
+    """Inside ``foreachBatch``, the streaming query's id, which stays the same across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffled stage is spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -28,18 +28,16 @@ def scratch_table(
     """A new table that lasts until the end of the block: for upserts if it has ``keys``, else for appends.
 
     It is created in the ``SCRATCH_DATABASE`` if the session names one, or else in the embedded Derby
-    that ships with Spark. Derby serves one process and one writer at a time, so on a cluster, or if
+    that ships with Spark. Derby lives inside a single process, so on a cluster, or if
     the table may receive many rows, it is kept as files in shared storage instead.
     """
-    name = f"scratch_{uuid.uuid4().hex}"
-    with ExitStack() as resources:
-        folder = resources.enter_context(scratch(spark))
-        is_local = runs_in_one_process(spark) and folder.is_local
-        if url := spark.conf.get(SCRATCH_DATABASE, None):
-            yield resources.enter_context(JdbcTable(spark, url, name, schema).temporarily(keys, unique))
-        elif is_local and max_rows <= MAX_EMBEDDED_ROWS.of(spark):
+    url = spark.conf.get(SCRATCH_DATABASE, None)
+    with scratch(spark) as folder, ExitStack() as resources:
+        if not url and runs_in_one_process(spark) and folder.is_local and max_rows <= MAX_EMBEDDED_ROWS.of(spark):
             url = resources.enter_context(embedded_database(spark, folder.path))
-            yield resources.enter_context(JdbcTable(spark, url, name, schema, connections=1).temporarily(keys, unique))
+        if url:
+            table = JdbcTable(spark, url, f"scratch_{uuid.uuid4().hex}", schema)
+            yield resources.enter_context(table.temporarily(keys, unique))
         else:
             yield SnapshotTable(spark, folder.path, schema=schema) if keys else BatchLog(spark, folder.path)
 

@@ -72,7 +72,9 @@ def replay(rows: DataFrame, order: Sequence[str], text: str | None = None) -> It
     size, tasks = rows.count(), parallelism(spark)
     parts = max(MIN_REPLAY_BATCHES.of(spark), ceil(size / (tasks * _MAX_FILE_ROWS)))
     files = min(tasks, max(1, size // (parts * _MIN_FILE_ROWS)))
-    ranged = rows.repartitionByRange(parts * files, *order)
+    # The row's place in the scan breaks ties, so that many equal rows still spread over many files.
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(parts * files, *order, "_place").drop("_place")
     numbered = ranged.withColumn("part", (F.spark_partition_id() / files).cast("int"))
     file_format = "text" if text else "parquet"
     if text:

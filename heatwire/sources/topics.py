@@ -6,10 +6,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from heatwire.functions.arrow import Batches, map_batches
 from heatwire.functions.text import decode_utf8
 from heatwire.model import RECORD_SCHEMA
 from heatwire.sources.decoding import parse_csv
@@ -68,7 +71,8 @@ class FolderTopic:
     def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
         # Spark's watermark starts at 1970, and a record without a broker time must not count as late.
         stored = F.greatest("appended_at", F.timestamp_seconds(F.lit(1)))
-        records = decode(follow(spark, self.path, RECORD_SCHEMA)).withColumn("_stored", stored)
+        decoded = decode(follow(spark, self.path, RECORD_SCHEMA))
+        records = map_batches(decoded, _drop_nearby_copies, decoded.schema).withColumn("_stored", stored)
         return records.withWatermark("_stored", self.horizon).dropDuplicates([*POSITION, "_stored"]).drop("_stored")
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -114,3 +118,10 @@ def csv_messages(records: DataFrame, schema: str) -> DataFrame:
     """Decode the payloads that are valid UTF-8 and a CSV record of the declared fields; skip the others."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     return parse_csv(records.select(*POSITION, "appended_at", text.alias("line")), schema)
+
+
+def _drop_nearby_copies(batches: Batches) -> Batches:
+    """Spark's streaming de-duplication has no map-side step, so a storm of redeliveries would hit one task."""
+    for batch in batches:
+        places = pa.table(batch.select(POSITION)).append_column("row", pa.array(np.arange(len(batch))))
+        yield batch.take(places.group_by(POSITION, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())

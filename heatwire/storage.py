@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwire.session import runs_in_one_process
+from heatwire.session import calling_query, runs_in_one_process
 
 
 class Folder:
@@ -76,6 +76,7 @@ class NumberedFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str, label: str, retain: int | None = None):
         super().__init__(spark, path)
+        self._spark = spark
         self._label = label
         self._retain = retain
         self._written: list[str] = []
@@ -91,6 +92,7 @@ class NumberedFolder(Folder):
 
     def publish(self, number: int, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden entry, then reveal it unless an earlier attempt got there first."""
+        self._claim()
         draft, name = f"_draft-{uuid.uuid4().hex}", self.name_of(number)
         try:
             write(draft)
@@ -102,6 +104,14 @@ class NumberedFolder(Folder):
         while self._retain and len(self._written) > self._retain:
             self._remove_own(self._written.pop(0))
 
+    def _claim(self) -> None:
+        """Refuse a second streaming query, whose batch ids would start over and be taken for repeats."""
+        query = calling_query(self._spark)
+        if query and not self.has(f"_query-{query}"):
+            if self.names("_query-*"):
+                raise ValueError(f"{self.path} is the output of a job with another checkpoint")
+            self.create(f"_query-{query}")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""

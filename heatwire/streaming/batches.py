@@ -32,9 +32,7 @@ class MicroBatch:
     ``clock`` is one number that the stream carries forward, usually its newest event time.
     """
 
-    def __init__(
-        self, rows: DataFrame, batch_id: int, tables: Callable[[str], SnapshotTable], clocks: NumberedFolder
-    ):
+    def __init__(self, rows: DataFrame, batch_id: int, tables: Callable[[str], SnapshotTable], clocks: NumberedFolder):
         self.rows = rows
         self.id = batch_id
         self.is_final = batch_id == FINAL_BATCH
@@ -46,7 +44,7 @@ class MicroBatch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several outputs need, until the micro-batch ends."""
-        return rows if self.is_final else self._caches.enter_context(cached(rows))
+        return self._caches.enter_context(cached(rows))
 
     def carried(self, name: str) -> DataFrame | None:
         """What the previous micro-batch carried under this name; ``None`` in the first."""
@@ -124,8 +122,7 @@ def in_two_stages(
         second = on_failure.enter_context(start_second(follow(spark, folder / "prepared", prepared_schema)))
         first = for_each_batch(stream, lambda batch: log.append(prepare(batch), batch.id), folder / "first_stage")
         on_failure.pop_all()
-    second.queries = (*first.queries, *second.queries)
-    return second
+    return second.fed_by(first)
 
 
 def nulls_like(stream: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class Job:
         self.queries = queries
         self._release = release
 
+    def fed_by(self, upstream: Job) -> Job:
+        """One job of the upstream job's queries followed by these."""
+        return type(self)(*upstream.queries, *self.queries, release=self._release)
+
     def take_input(self) -> None:
         """Wait until the first query has processed all that has landed."""
         self._drain(self.queries[0])
@@ -55,6 +59,9 @@ class Job:
 
     def finish(self) -> None:
         """End a bounded input: close all open windows, fire all pending timers, and stop."""
+        for query in self.queries:
+            if not query.isActive:
+                raise query.exception() or RuntimeError("a stopped job must be started again before it can finish")
         self.catch_up()
         if self._release:
             self._release()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest.mock import MagicMock, call
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -14,13 +15,14 @@ from py4j.protocol import Py4JJavaError
 
 from heatwire import storage
 from heatwire.jobs.ingest import load_lines
-from heatwire.model import READING_SCHEMA
+from heatwire.model import READING_SCHEMA, RECORD_SCHEMA
 from heatwire.sinks.files import CSV, PARQUET, BatchLog, SnapshotTable
 from heatwire.sinks.jdbc import JdbcTable
 from heatwire.sinks.scratch_table import scratch_table
 from heatwire.sinks.stores import RedisStore, SearchStore, put_entries
-from heatwire.sources.topics import from_kafka, text_messages, to_kafka
-from tests.support import assert_rows, frame
+from heatwire.sources.topics import FolderTopic, from_kafka, text_messages, to_kafka
+from heatwire.streaming.job import deliver
+from tests.support import arrow_table, assert_rows, frame
 
 COUNTS = "id string, num bigint"
 
@@ -137,6 +139,19 @@ def test_bulk_requests_and_their_failures(monkeypatch):
     connection.close.assert_called_once()
 
 
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, feed):
+    def record(offset):
+        return offset, 0, None, b"a,1,2", datetime(2025, 1, 1, tzinfo=UTC)
+
+    offsets = FolderTopic(str(feed.path)).consume(spark, text_messages).select("msg_offset")
+    for name, records, new in [("storm", [record(1)] * 5_000, [(1,)]), ("next", [record(1), record(2)], [(2,)])]:
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), feed.path / f"{name}.parquet")
+        with deliver(offsets, feed.sink, feed.checkpoint) as job:
+            job.catch_up()
+            after_shuffle = job.queries[0].recentProgress[0].stateOperators[0].customMetrics
+        assert feed.take() == new and after_shuffle["numDroppedDuplicateRows"] <= 1
+
+
 def test_kafka_rows_in_and_out(spark):
     consumed = frame(
         spark,

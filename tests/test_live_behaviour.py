@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatwire.functions.aggregates import Highest
+from heatwire.operators.fold import Fold
 from heatwire.operators.lateness import Lateness
 from heatwire.operators.windows import TimeWindows
 from heatwire.sources.decoding import with_event_time
@@ -155,6 +156,22 @@ def test_keyed_state_emits_only_changed_results(feed):
         assert play(feed, job, "a,0,0", "b,0,0") == [("b", 1, 1.0), ("b", 2, 0.0)]
 
 
+def test_a_callers_function_keeps_a_list_and_a_map_across_restarts(feed):
+    class Diary(Fold):
+        inputs = ("epoch_s", "temperature")
+        state = "times array<bigint>, by_time map<bigint, double>"
+        output = "n int, replaced double"
+
+        def step(self, state, epoch_s, temperature):
+            times, by_time = state or ([], {})
+            return ([*times, epoch_s], by_time | {epoch_s: temperature}), [(len(times) + 1, by_time.get(epoch_s))]
+
+    with ordered.process(feed.stream(), feed.sink, feed.checkpoint, Diary()) as job:
+        assert play(feed, job, "a,7,1.5", "a,8,2") == [("a", 1, 1, None), ("a", 2, 2, None)]
+    with ordered.process(feed.stream(), feed.sink, feed.checkpoint, Diary()) as job:
+        assert play(feed, job, "a,7,3") == [("a", 3, 3, 1.5)]
+
+
 def test_wall_clock_windows_close_on_an_idle_feed(feed):
     with wall_clock.window_peaks(feed.stream(), feed.sink, feed.checkpoint, size_s=2) as job:
         landed = time.time()
@@ -182,6 +199,13 @@ def test_a_finished_job_cannot_be_resumed(feed, start):
         start(feed.stream(), feed.sink, feed.checkpoint)
 
 
+def test_a_stopped_job_cannot_finish(feed):
+    job = event_order.moving_means(feed.stream(), feed.sink, feed.checkpoint)
+    job.stop()
+    with pytest.raises(RuntimeError, match="stopped"):
+        job.finish()
+
+
 def test_a_checkpoint_is_required(feed):
     with pytest.raises(ValueError, match="checkpoint"):
         deliver(feed.stream(), feed.sink, "")

@@ -16,6 +16,7 @@ from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable
 from heatwire.sinks.scratch_table import scratch_table
 from heatwire.sinks.stores import FolderStore
 from heatwire.streaming import alerts, late_data, ordered, watermarked
+from heatwire.streaming.job import deliver
 from tests.support import assert_rows, readings, rows_of
 
 BATCHES = [
@@ -60,6 +61,14 @@ def test_two_jobs_append_to_one_history_table(spark, feed):
         assert table.read().count() == 2
 
 
+def test_a_job_that_lost_its_checkpoint_cannot_reuse_its_output_folder(spark, feed, tmp_path):
+    feed.land("a,1,1")
+    output = BatchLog(spark, str(tmp_path / "output"))
+    deliver(feed.stream(), output.append, f"{feed.checkpoint}/old").finish()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(feed.stream(), output.append, f"{feed.checkpoint}/new").finish()
+
+
 def test_latest_temperature_table(spark, feed):
     with scratch_table(spark, databases.LATEST_SCHEMA, 9, keys=["id"]) as table:
         job = partial(databases.upsert_latest_temperatures, spark, target=table, checkpoint=feed.checkpoint)
