@@ -56,28 +56,32 @@ class Aggregate(ABC):
 
 @dataclass(frozen=True)
 class Mean(Aggregate):
-    """The arithmetic mean. A value within ``tolerance`` of the mean counts, but is not reported as a change."""
+    """The arithmetic mean. A value within ``tolerance`` of the mean counts, but is not reported as a change.
+
+    The mean is kept rather than the sum, whose error would grow past the tolerance on a steady value.
+    """
 
     tolerance: float = 1e-9
 
-    state = "total double, n bigint"
+    state = "mean double, n bigint"
     output = "mean double"
 
     def start(self, value):
         return value, 1
 
     def merge(self, first, second):
-        return first[0] + second[0], first[1] + second[1]
+        n = first[1] + second[1]
+        return first[0] + (second[0] - first[0]) * (second[1] / n), n
 
     def add(self, state, value):
-        return state[0] + value, state[1] + 1
+        mean, n = state
+        return mean + (value - mean) / (n + 1), n + 1
 
     def rows(self, state):
-        return [(state[0] / state[1],)]
+        return [state[:1]]
 
     def changes(self, before, after, value):
-        old = self.rows(before)
-        return ([], []) if abs(value - old[0][0]) <= self.tolerance else (old, self.rows(after))
+        return ([], []) if abs(value - before[0]) <= self.tolerance else (self.rows(before), self.rows(after))
 
 
 @dataclass(frozen=True)

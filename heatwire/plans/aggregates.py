@@ -71,7 +71,7 @@ def sensor_count_mean(spark: SparkSession, tables: str) -> DataFrame:
     register_aggregate(spark, "mean_temperature", mean)
     statement = """
         WITH counts AS (SELECT id, count(*) AS n FROM {readings} GROUP BY id),
-             means AS (SELECT id, mean_temperature_merge(total, n) AS avg_temperature FROM {parts} GROUP BY id)
+             means AS (SELECT id, mean_temperature_merge(mean, n) AS avg_temperature FROM {parts} GROUP BY id)
         SELECT id, n, avg_temperature FROM counts JOIN means USING (id)"""
     return spark.sql(statement, readings=readings, parts=combine(readings, ["id"], ["temperature"], mean))
 

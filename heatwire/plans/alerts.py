@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatwire.jobs import monitoring
 from heatwire.operators import alerts
 from heatwire.plans import statements as sql
 from heatwire.plans.inputs import BY_RECORDED_TIME, Backfill, usable_readings
 from heatwire.streaming import alerts as live_alerts
-from heatwire.streaming import wall_clock, watermarked
+from heatwire.streaming import watermarked
 
 _JUMP_COLUMNS = ["seq", "id", "prev_temperature", "temperature"]
 
@@ -50,8 +51,8 @@ JUMPS_SQL = f"SELECT {', '.join(_JUMP_COLUMNS)} FROM ({_jumps_sql(sql.USABLE_REA
 
 def jump_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The jump alerts of a live feed, from a job that is stopped halfway and resumed."""
-    emitted = Backfill(spark, tables, restart=True).of_lines(partial(live_alerts.jump_alerts, threshold=10))
-    return emitted.read().select(*_JUMP_COLUMNS)
+    run = Backfill(spark, tables, restart=True)
+    return run.of_job(partial(monitoring.watch_jumps, threshold=10)).read().select(*_JUMP_COLUMNS)
 
 
 LINE_JUMPS_SQL = f"SELECT {', '.join(_JUMP_COLUMNS)} FROM ({_jumps_sql(sql.LINE_READINGS)})"
@@ -90,8 +91,8 @@ ON_TIME_RISES_SQL = _rises_sql(sql.within_delay(sql.USABLE_READINGS, 60), "epoch
 
 def rise_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Sustained-rise alerts on a live feed, timed by each line's recorded processing time."""
-    operator = partial(live_alerts.arrival_rise_alerts, interval_s=10)
-    return Backfill(spark, tables).of_lines(operator, BY_RECORDED_TIME).read()
+    job = partial(monitoring.watch_rises, interval_s=10, clock="arrival")
+    return Backfill(spark, tables).of_job(job, BY_RECORDED_TIME).read()
 
 
 ARRIVAL_RISES_SQL = _rises_sql(sql.LINE_READINGS, "arrived_at", "INTERVAL 10 SECOND", "at")
@@ -99,7 +100,7 @@ ARRIVAL_RISES_SQL = _rises_sql(sql.LINE_READINGS, "arrived_at", "INTERVAL 10 SEC
 
 def rise_alert_live_clock(spark: SparkSession, tables: str) -> DataFrame:
     """Sustained-rise alerts on the wall clock. Returns when the last ten-second timer has really fired."""
-    return Backfill(spark, tables).of_lines(partial(wall_clock.rise_alerts, interval_s=10)).read()
+    return Backfill(spark, tables).of_job(partial(monitoring.watch_rises, interval_s=10, clock="wall")).read()
 
 
 def silent_sensor_stream(spark: SparkSession, tables: str) -> DataFrame:

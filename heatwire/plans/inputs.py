@@ -59,7 +59,8 @@ def text_files(spark: SparkSession, tables: str, name: str) -> str:
 class Backfill:
     """One run of a streaming job over a whole table, with fresh output and checkpoint locations.
 
-    With ``restart``, the job is stopped halfway and resumed from its checkpoint.
+    The ``over_*`` methods leave the outputs to the caller; the ``of_*`` methods return what was sent
+    to ``log``. With ``restart``, the job is stopped halfway and resumed from its checkpoint.
     """
 
     def __init__(self, spark: SparkSession, tables: str, restart: bool = False):
@@ -83,6 +84,11 @@ class Backfill:
         """Run a job on ``sensor_topic`` in the broker's order, in which no record can miss a short horizon."""
         self._run("sensor_topic", ("appended_at", "msg_offset"), lambda path: start(FolderTopic(path, "1 hour")))
 
+    def of_job(self, job: Callable[..., Job], order: tuple[str, ...] = BY_ARRIVAL) -> BatchLog:
+        """What a job with a ``sink`` emits for a landing folder of ``sensor_lines``."""
+        self.over_lines(lambda path: job(self._spark, path, sink=self.log.append, checkpoint=self.checkpoint), order)
+        return self.log
+
     def of_table(self, name: str, operator: Operator, order: tuple[str, ...] = BY_ARRIVAL) -> BatchLog:
         """What an operator emits for a stream of a table's rows."""
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatwire.jobs import monitoring
 from heatwire.jobs.history import repair_window_peaks, store_window_peaks
 from heatwire.operators import lateness
 from heatwire.operators.lateness import Lateness
@@ -101,8 +102,8 @@ def window_peak_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's last emitted peak per five seconds of a live feed, with late readings as corrections."""
     run = Backfill(spark, tables)
     too_late = BatchLog(spark, run.folder / "too_late")
-    operator = partial(late_data.corrected_peaks, lateness=FIVE_SECOND_WINDOWS, side_output=too_late.append)
-    return run.of_lines(operator).read_current("id", "window_start")
+    job = partial(monitoring.follow_peaks, too_late=too_late.append, size_s=5, delay_s=60, allowed_s=15)
+    return run.of_job(job).read_current("id", "window_start")
 
 
 CORRECTED_PEAKS_SQL = f"""

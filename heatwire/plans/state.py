@@ -29,6 +29,9 @@ class PairWithPrevious(Fold):
     def step(self, state, temperature):
         return (temperature,), [(temperature, state[0] if state else None)]
 
+    def merge(self, earlier, later):
+        return later
+
 
 def previous_temperature_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading of a live feed with its sensor's previous temperature, from a user's stateful function."""

@@ -23,7 +23,7 @@ def hash_sensor_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hash_sensor_ids_in_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The same hash from a plain Python function that is registered and called in SQL."""
+    """The id hash from a plain Python function that is registered and called in SQL."""
 
     def id_hash(text: str, factor: int) -> int:
         units = memoryview(text.encode("utf-16")).cast("H")[1:]
@@ -50,7 +50,7 @@ def split_sensor_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_sensor_ids_in_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The same pieces from a plain Python generator that is registered and joined laterally in SQL."""
+    """The id pieces from a plain Python generator that is registered and joined laterally in SQL."""
 
     def id_pieces(text: str, separator: str) -> Iterator[tuple[int, str, int]]:
         if (trimmed := text.rstrip(separator)) or not text:

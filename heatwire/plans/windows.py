@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from heatwire.functions.time import utc_seconds
+from heatwire.jobs import monitoring
 from heatwire.jobs.history import read_rollups, store_rollups
 from heatwire.model import Fields, is_usable
 from heatwire.operators import windows
@@ -16,7 +17,7 @@ from heatwire.operators.windows import TimeWindows
 from heatwire.plans import statements as sql
 from heatwire.plans.inputs import BY_RECORDED_TIME, Backfill, read_table, usable_readings
 from heatwire.storage import workspace
-from heatwire.streaming import event_order, ordered, wall_clock, watermarked
+from heatwire.streaming import ordered, wall_clock, watermarked
 
 
 def _sessions_sql(source: str) -> str:
@@ -57,7 +58,7 @@ TUMBLING_STATS_SQL = f"""
 
 
 def events_daily_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The same windowed count and mean on other keyed data: each user's ``events`` per UTC day."""
+    """The windowed count and mean on other keyed data: each user's ``events`` per UTC day."""
     events, fields = read_table(spark, tables, "events"), Fields(key="user_id", time="ts", value="value")
     to_seconds = utc_seconds if events.schema["ts"].dataType == TimestampNTZType() else F.unix_seconds
     timed = events.where(is_usable(fields)).withColumn("ts", to_seconds(F.col("ts")))
@@ -132,7 +133,7 @@ ROLLUPS_SQL = f"""
 
 def tumble_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's count and mean per ten seconds of a live feed, waiting one second for stragglers."""
-    return Backfill(spark, tables).of_lines(partial(watermarked.tumbling_stats, size_s=10, delay_s=1)).read()
+    return Backfill(spark, tables).of_job(partial(monitoring.follow_stats, size_s=10, delay_s=1)).read()
 
 
 ON_TIME_STATS_SQL = f"""
@@ -150,7 +151,7 @@ ON_TIME_SESSIONS_SQL = _sessions_sql(sql.within_delay(sql.USABLE_READINGS, 60))
 
 def moving_average_stream(spark: SparkSession, tables: str) -> DataFrame:
     """A three-reading moving average in event-time order, from a feed that is up to one second out of order."""
-    emitted = Backfill(spark, tables).of_lines(partial(event_order.moving_means, length=3, delay_s=1))
+    emitted = Backfill(spark, tables).of_job(partial(monitoring.follow_moving_means, length=3, delay_s=1))
     return emitted.read().drop("temperature")
 
 

@@ -21,6 +21,7 @@ from heatwire.operators.grouped import keyed_schema
 from heatwire.operators.timeline import previous, running
 from heatwire.operators.windows import peak
 from heatwire.sinks import Sink
+from heatwire.storage import cached
 from heatwire.streaming.batches import MicroBatch, in_two_stages
 from heatwire.streaming.job import Job, WallClockJob, start
 
@@ -30,10 +31,10 @@ _TICK = "1 second"
 def window_peaks(readings: DataFrame, sink: Sink, checkpoint: str, size_s: int = 15, fields: Fields = READING) -> Job:
     """Emit each key's peak for every ``size_s`` seconds of wall-clock time."""
     # Only rows move a watermark, so empty rows from a rate source close the windows of an idle feed.
-    ticks = readings.sparkSession.readStream.format("rate").option("numPartitions", 1).load().select("timestamp")
+    ticks = readings.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     peaks = (
         readings.select(*fields.columns)
-        .unionByName(ticks.withColumnRenamed("timestamp", "_now"), allowMissingColumns=True)
+        .unionByName(ticks.select(), allowMissingColumns=True)
         .withColumn("_now", F.current_timestamp())
         .withWatermark("_now", "0 seconds")
         .groupBy(fields.key, F.window("_now", f"{size_s} seconds"))
@@ -46,7 +47,7 @@ def window_peaks(readings: DataFrame, sink: Sink, checkpoint: str, size_s: int =
 
     def wait_for_open_window() -> None:
         end = pd.Timestamp.now("UTC").ceil(f"{size_s}s")
-        job.wait_for(lambda progress: pd.Timestamp(progress.eventTime.get("watermark", "1970-01-01Z")) >= end)
+        job.wait_for(lambda progress: pd.Timestamp(progress.eventTime.get("watermark")) >= end)
 
     job = WallClockJob(query, release=wait_for_open_window)
     return job
@@ -101,7 +102,14 @@ def rise_alerts(
 
 
 def _start_ticking(stream: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
-    return start(stream.sparkSession, stream.writeStream.trigger(processingTime=_TICK).foreachBatch(sink), checkpoint)
+    """Most ticks have no results, so the sink gets only those that do, and the first to create its output."""
+
+    def send(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            if rows.count() or batch_id == 0:
+                sink(rows, batch_id)
+
+    return start(stream.sparkSession, stream.writeStream.trigger(processingTime=_TICK).foreachBatch(send), checkpoint)
 
 
 def _turning_points(batch: MicroBatch, fields: Fields) -> DataFrame:

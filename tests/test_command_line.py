@@ -35,6 +35,9 @@ def test_from_plain_text_files_to_windows_alerts_and_a_database(spark, tmp_path)
     run("follow-stats", f"--sink={tmp_path / 'stats'}", "--until=finished")
     assert_rows(BatchLog(spark, str(tmp_path / "stats")).read(), [("a", 10, 2, 23.0), ("a", 20, 1, 20.0)])
 
+    run("watch-silences", f"--sink={tmp_path / 'silences'}", "--silence-s=8", "--until=finished")
+    assert_rows(BatchLog(spark, str(tmp_path / "silences")).read(), [("a", 2, 10), ("a", 11, 19)])
+
     with embedded_database(spark, str(tmp_path)) as url:
         counts = JdbcTable(spark, url, "counts", COUNTS_SCHEMA)
         counts.create(keys=["id"])
@@ -42,6 +45,12 @@ def test_from_plain_text_files_to_windows_alerts_and_a_database(spark, tmp_path)
         assert_rows(counts.read(), [("a", 3)])
 
 
+def test_a_batch_job(spark, tmp_path):
+    (tmp_path / "text.txt").write_text("to be or\nnot to be")
+    main(["store-word-counts", f"--text-path={tmp_path / 'text.txt'}", f"--table-path={tmp_path / 'counts'}"])
+    assert_rows(spark.read.parquet(str(tmp_path / "counts")), [("to", 2), ("be", 2), ("or", 1), ("not", 1)])
+
+
 def test_addresses_choose_connectors(spark):
     assert topic_at(spark, "kafka://one.invalid:1,two.invalid:2/t") == KafkaTopic("one.invalid:1,two.invalid:2", "t")
     assert store_at(spark, "redis://cache.invalid/0") == RedisStore("redis://cache.invalid/0")

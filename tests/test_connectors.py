@@ -83,6 +83,15 @@ def test_rows_that_a_retried_task_stages_twice_are_applied_once(spark, monkeypat
         assert_rows(table.read(), [("a", 2), ("a", 2), ("b", None), ("A", 3), ("b ", 4), ("'; --", 5)])
 
 
+@pytest.mark.parametrize("unique", [True, False])
+def test_keys_that_differ_only_in_case_or_trailing_spaces_stay_apart(spark, unique):
+    ids = ["a", "a ", "a  ", "A", "", " "]
+    with scratch_table(spark, COUNTS, 9, keys=["id"], unique=unique) as table:
+        for batch_id, changes in enumerate([[(sensor, 1) for sensor in ids], list(zip(ids, range(6)))]):
+            table.upsert(frame(spark, changes, COUNTS), batch_id)
+            assert_rows(table.read(), changes)
+
+
 def test_a_batch_that_the_database_rejects_leaves_no_trace(spark):
     with scratch_table(spark, COUNTS, 9, keys=["id"]) as table:
         with pytest.raises(Py4JJavaError, match="duplicate key"):

@@ -8,14 +8,15 @@ from datetime import UTC, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from heatwire.operators.baselines import clipped_baselines
 from heatwire.operators.clusters import cluster
 from heatwire.operators.forecast import backtest
 from heatwire.operators.profiles import active_keys, quantiles
 from heatwire.operators.windows import TimeWindows
-from heatwire.plans import aggregates, fleet, ingest, statements, words
-from heatwire.session import MIN_SLICE_ROWS
+from heatwire.plans import aggregates, alerts, fleet, ingest, statements, windows, words
+from heatwire.session import MIN_REPLAY_BATCHES, MIN_SLICE_ROWS
 from heatwire.streaming.frequent import frequent_items
 from tests.support import assert_rows, frame, readings, rows_of, run_sql
 
@@ -158,6 +159,23 @@ def test_frequent_items_keep_few_counters(feed):
             assert len(feed.carried("summary")) <= 9
 
 
+def test_wall_clock_windows_cover_the_whole_feed(spark, awkward_tables):
+    peaks = windows.window_peak_live_clock(spark, awkward_tables)
+    overall = peaks.groupBy("id").agg(F.max("max_temperature"), F.max_by("last_epoch_s", "window_start"))
+    expected = f"SELECT id, {statements.PEAK} FROM ({statements.LINE_READINGS}) GROUP BY id"
+    assert_rows(overall, rows_of(run_sql(expected, awkward_tables)))
+
+
+def test_wall_clock_rises_fire_for_the_sensors_whose_last_move_was_up(spark, configure, tiny_slices, awkward_tables):
+    configure(MIN_REPLAY_BATCHES, 1)
+    expected = f"""
+        SELECT id FROM (SELECT *, temperature - coalesce(prev_temperature, 0) AS move
+                        FROM ({statements.with_previous(statements.LINE_READINGS)}))
+        WHERE move <> 0 GROUP BY id HAVING arg_max(move, seq) > 0"""
+    fired = alerts.rise_alert_live_clock(spark, awkward_tables)
+    assert_rows(fired.select("id"), rows_of(run_sql(expected, awkward_tables)))
+
+
 def test_processing_time_lies_within_the_run(spark, awkward_tables):
     began = datetime.now(UTC)
     stamped = rows_of(ingest.processing_time_table(spark, awkward_tables))

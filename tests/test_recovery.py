@@ -132,13 +132,15 @@ def test_carried_state(spark, feed, tmp_path, operator):
     assert rows_of(redone.read()) == rows_of(unbroken.read()) != []
 
 
-def test_cached_rows_that_are_lost_in_the_middle_of_a_micro_batch_are_recomputed(spark, tiny_slices, feed):
-    def lose_cached_blocks(rows, batch_id):
+def test_what_an_executor_loses_in_the_middle_of_a_micro_batch_is_recomputed(spark, tiny_slices, feed):
+    def lose_blocks(rows, batch_id):
         feed.sink(rows, batch_id)
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
 
-    with ordered.count_window_peaks(feed.stream(), lose_cached_blocks, feed.checkpoint) as job:
+    with ordered.count_window_peaks(feed.stream(), lose_blocks, feed.checkpoint) as job:
         for times in (range(13), range(13, 21)):
             feed.land(*[f"a,{time},{-time}" for time in times])
             job.catch_up()

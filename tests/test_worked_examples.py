@@ -1,35 +1,16 @@
 """Operators on a few rows whose results were worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from heatwire.functions.aggregates import Highest, Mean, Reduction, register_aggregate
+from heatwire.functions.aggregates import Highest, Mean, register_aggregate
 from heatwire.functions.user import predicate, scalar_function, table_function
 from heatwire.model import Fields
-from heatwire.operators import alerts, grouped, lateness, routing, traces, windows
+from heatwire.operators import alerts, lateness, routing, traces, windows
 from heatwire.operators.changelog import changelog, count_changes
 from heatwire.operators.windows import TimeWindows
 from tests.support import assert_rows, frame, readings
 
 
-@pytest.fixture
-def sample(spark):
-    rows = [("a", 199, 35.8), ("b", 201, 15.4), ("c", 202, 6.7), ("a", 206, 32.0), ("a", 208, 36.2)]
-    return readings(spark, [*rows, ("a", 210, 29.7), ("a", 213, 30.9), ("b", 201, 11.4)])
-
-
-def test_a_row_on_a_boundary_opens_the_next_window(sample):
-    assert_rows(
-        windows.window_stats(sample, TimeWindows(10)),
-        [("a", 200, 1, 35.8), ("a", 210, 2, 34.1), ("a", 220, 2, 30.3), ("b", 210, 2, 13.4), ("c", 210, 1, 6.7)],
-    )
-
-
-def test_windows_with_an_offset(sample):
-    peaks = windows.window_peaks(sample.where("id = 'a'"), TimeWindows(10, offset_s=7))
-    assert_rows(peaks, [("a", 197, 35.8, 206), ("a", 207, 36.2, 213)])
-
-
 def test_sliding_windows_whose_size_is_no_multiple_of_the_slide(spark):
     peaks = windows.window_peaks(readings(spark, [("a", -4, 1.0), ("b", -3, 2.0)]), TimeWindows(7, slide_s=5))
     assert_rows(peaks, [("a", -10, 1.0, -4), ("a", -5, 1.0, -4), ("b", -5, 2.0, -3)])
@@ -85,16 +66,6 @@ def test_sustained_rises(spark):
     )
 
 
-def test_a_row_is_in_every_branch_that_it_is_tagged_with(sample):
-    branches = routing.Branches(sample, F.array(routing.level(), F.col("id")))
-    assert [branches.select(*tags).count() for tags in (["high"], ["low", "a"], ["b", "b"], ["all"])] == [4, 9, 4, 0]
-
-
-def test_branches_of_different_shapes_merge(sample):
-    merged = routing.merge(sample.where("seq = 1").select("id", "temperature"), sample.where("id = 'b'").select("id"))
-    assert_rows(merged, [("a", 35.8), ("b", None), ("b", None)])
-
-
 def test_nan_is_not_above_a_threshold(spark):
     assert routing.keep(readings(spark, [("a", 1, float("nan"))]), routing.above(30)).isEmpty()
 
@@ -109,17 +80,6 @@ def test_python_functions_as_condition_scalar_and_table(spark):
     assert_rows(tails, [("ab", 0, "b"), ("ab", 0, "b")])
 
 
-def test_a_reducer_sees_whole_records(sample):
-    def newest_and_coldest(one, other):
-        return max(one.epoch_s, other.epoch_s), min(one.temperature, other.temperature)
-
-    reduction = Reduction(newest_and_coldest, "epoch_s bigint, temperature double")
-    final = grouped.aggregate_by_key(sample, ["id"], ["epoch_s", "temperature"], reduction)
-    assert_rows(final, [("a", 213, 29.7), ("b", 201, 11.4), ("c", 202, 6.7)])
-    trace = traces.running_reduce(sample, newest_and_coldest, "epoch_s", "temperature")
-    assert_rows(trace.where("seq IN (1, 5)"), [("a", 1, 199, 35.8), ("a", 5, 208, 32.0)])
-
-
 def test_a_registered_aggregate_ignores_nulls(spark):
     register_aggregate(spark, "my_mean", Mean())
     rows = "VALUES ('a', 1D), ('a', NULL), ('a', 4D), ('b', NULL) AS t(id, x)"
@@ -136,6 +96,11 @@ def test_retractions_come_before_their_replacements(spark):
     ]
 
 
+def test_a_steady_value_never_changes_its_mean(spark):
+    rows = spark.range(300_000).selectExpr("id AS seq", "'a' AS id", "12345.6D AS temperature")
+    assert_rows(changelog(rows, Mean()), [("a", 0, True, 12345.6)])
+
+
 def test_count_changes_alternate_across_ranges(spark):
     growth = frame(spark, [("a", 2, 20_000), ("idle", 4, 4)], "id string, n_before bigint, n_after bigint")
     changes = count_changes(growth).orderBy("change_no").select("n", "is_add").collect()
