@@ -17,6 +17,8 @@ Pattern = tuple[tuple[int, int], ...]
 
 _WALKS_PER_LENGTH = 24
 _FIT_STEPS = 200
+# A second fit takes up most of what rounding the first leaves over.
+_FITS = 2
 
 
 def plan_packing(histogram: np.ndarray, max_pieces: int = 8) -> Counter[Pattern]:
@@ -25,14 +27,15 @@ def plan_packing(histogram: np.ndarray, max_pieces: int = 8) -> Counter[Pattern]
     ``histogram[n]`` counts the pieces of length ``n``; its last index is the sequence length.
     ``max_pieces`` limits the fitted patterns only: best fit may put any number in a sequence.
     """
-    left = histogram.astype(np.int64)
-    patterns = enumerate_patterns(left, max_pieces)
-    plan = _round(patterns, fit_repeats(patterns, left), left)
+    left, plan = histogram.astype(np.int64), Counter()
+    for _ in range(_FITS):
+        patterns = enumerate_patterns(left, max_pieces)
+        plan += _round(patterns, fit_repeats(patterns, left), left)
     return plan + best_fit(left)
 
 
 def enumerate_patterns(histogram: np.ndarray, max_pieces: int) -> np.ndarray:
-    """Rows of occurring lengths, padded with zeros, that sum to the sequence length.
+    """Rows of occurring lengths, padded with zeros, that sum to the sequence length; longest first.
 
     All patterns of one or two lengths are listed. Longer ones are too many for that, so each length
     starts a few seeded walks that add lengths as often as they occur and end by closing the gap.
@@ -47,7 +50,7 @@ def enumerate_patterns(histogram: np.ndarray, max_pieces: int) -> np.ndarray:
     walks[:, 0] = np.tile(lengths, _WALKS_PER_LENGTH)
     walks = np.diff(np.minimum(walks.cumsum(axis=1), capacity), axis=1, prepend=0)
     possible = ((histogram[walks] > 0) | (walks == 0)).all(axis=1) & (walks.sum(axis=1) == capacity)
-    return np.unique(np.sort(walks[possible], axis=1)[:, ::-1], axis=0)
+    return np.unique(np.sort(walks[possible], axis=1)[:, ::-1], axis=0)[::-1]
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -104,11 +107,16 @@ def best_fit(histogram: np.ndarray) -> Counter[Pattern]:
 
 
 def _round(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> Counter[Pattern]:
-    """Round repeats, largest first, as far as the pieces in ``left`` last, and take those pieces out of it."""
+    """Use each pattern as far as the pieces in ``left`` last, and take those pieces out of it.
+
+    Each pattern passes its rounding error on to the next. Rounded one by one, the many small repeats
+    of rare long pieces would all vanish, and those pieces would be left without partners.
+    """
     plan: Counter[Pattern] = Counter()
-    for row in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
+    rounded = np.diff(np.round(repeats.cumsum()), prepend=0)
+    for row in np.flatnonzero(rounded):
         pattern = tuple(Counter(length for length in patterns[row].tolist() if length).items())
-        sequences = int(min(round(repeats[row]), *(left[length] // each for length, each in pattern)))
+        sequences = int(min(rounded[row], *(left[length] // each for length, each in pattern)))
         plan[pattern] += sequences
         for length, each in pattern:
             left[length] -= each * sequences
