@@ -27,8 +27,6 @@ MIN_SLICE_ROWS = Setting("spark.heatwire.minSliceRows", 16_384)
 MAX_CLOCK_STEPS = Setting("spark.heatwire.maxClockSteps", 500_000)
 # How many bytes of landed files one micro-batch takes, for each task of a stage.
 BATCH_BYTES_PER_TASK = Setting("spark.heatwire.batchBytesPerTask", 2**30)
-# The most input rows for which a throwaway SQL table is kept in an embedded database.
-MAX_EMBEDDED_ROWS = Setting("spark.heatwire.maxEmbeddedRows", 1_000_000)
 # The fewest micro-batches in which a stored table is replayed as a feed.
 MIN_REPLAY_BATCHES = Setting("spark.heatwire.minReplayBatches", 3)
 

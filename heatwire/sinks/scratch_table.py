@@ -9,10 +9,9 @@ from contextlib import ExitStack, contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from heatwire.session import MAX_EMBEDDED_ROWS, runs_in_one_process
-from heatwire.sinks.files import BatchLog, SnapshotTable
+from heatwire.session import runs_in_one_process
 from heatwire.sinks.jdbc import JdbcTable
-from heatwire.storage import scratch
+from heatwire.storage import scratch, shared_folder
 
 # The JDBC URL of a database in which throwaway tables may be created.
 SCRATCH_DATABASE = "spark.heatwire.scratchDatabase.url"
@@ -23,23 +22,21 @@ _SHUT_DOWN = "08006"
 
 @contextmanager
 def scratch_table(
-    spark: SparkSession, schema: str, max_rows: int, keys: Sequence[str] = (), unique: bool = True
-) -> Iterator[JdbcTable | SnapshotTable | BatchLog]:
+    spark: SparkSession, schema: str, keys: Sequence[str] = (), unique: bool = True
+) -> Iterator[JdbcTable]:
     """A new table that lasts until the end of the block: for upserts if it has ``keys``, else for appends.
 
     It is created in the ``SCRATCH_DATABASE`` if the session names one, or else in the embedded Derby
-    that ships with Spark. Derby lives inside a single process, so on a cluster, or if
-    the table may receive many rows, it is kept as files in shared storage instead.
+    that ships with Spark. Only its own process sees that database, so a cluster has to name one.
     """
     url = spark.conf.get(SCRATCH_DATABASE, None)
-    with scratch(spark) as folder, ExitStack() as resources:
-        if not url and runs_in_one_process(spark) and folder.is_local and max_rows <= MAX_EMBEDDED_ROWS.of(spark):
-            url = resources.enter_context(embedded_database(spark, folder.path))
-        if url:
-            table = JdbcTable(spark, url, f"scratch_{uuid.uuid4().hex}", schema)
-            yield resources.enter_context(table.temporarily(keys, unique))
-        else:
-            yield SnapshotTable(spark, folder.path, schema=schema) if keys else BatchLog(spark, folder.path)
+    with ExitStack() as resources:
+        if not url:
+            if not (runs_in_one_process(spark) and shared_folder(spark).is_local):
+                raise ValueError(f"set {SCRATCH_DATABASE} to the JDBC URL of a database that every executor can reach")
+            url = resources.enter_context(embedded_database(spark, resources.enter_context(scratch(spark)).path))
+        table = JdbcTable(spark, url, f"scratch_{uuid.uuid4().hex}", schema)
+        yield resources.enter_context(table.temporarily(keys, unique))
 
 
 @contextmanager

@@ -74,10 +74,17 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(cluster)
 
 
+def test_a_cluster_must_name_its_scratch_database():
+    cluster = MagicMock()
+    cluster.conf.get.return_value, cluster.sparkContext.master = None, "yarn"
+    with pytest.raises(ValueError, match="scratchDatabase"), scratch_table(cluster, COUNTS):
+        pass
+
+
 def test_rows_that_a_retried_task_stages_twice_are_applied_once(spark, monkeypatch):
     write = type(spark.range(0).write).jdbc
     monkeypatch.setattr(type(spark.range(0).write), "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
-    with scratch_table(spark, COUNTS, 9, keys=["id"], unique=False) as table:
+    with scratch_table(spark, COUNTS, keys=["id"], unique=False) as table:
         table.load(frame(spark, [("a", 1), ("a", 1), ("b", None)], COUNTS))
         table.upsert(frame(spark, [("a", 2), ("A", 3), ("b ", 4), ("'; --", 5)], COUNTS), 0)
         assert_rows(table.read(), [("a", 2), ("a", 2), ("b", None), ("A", 3), ("b ", 4), ("'; --", 5)])
@@ -86,14 +93,14 @@ def test_rows_that_a_retried_task_stages_twice_are_applied_once(spark, monkeypat
 @pytest.mark.parametrize("unique", [True, False])
 def test_keys_that_differ_only_in_case_or_trailing_spaces_stay_apart(spark, unique):
     ids = ["a", "a ", "a  ", "A", "", " "]
-    with scratch_table(spark, COUNTS, 9, keys=["id"], unique=unique) as table:
+    with scratch_table(spark, COUNTS, keys=["id"], unique=unique) as table:
         for batch_id, changes in enumerate([[(sensor, 1) for sensor in ids], list(zip(ids, range(6)))]):
             table.upsert(frame(spark, changes, COUNTS), batch_id)
             assert_rows(table.read(), changes)
 
 
 def test_a_batch_that_the_database_rejects_leaves_no_trace(spark):
-    with scratch_table(spark, COUNTS, 9, keys=["id"]) as table:
+    with scratch_table(spark, COUNTS, keys=["id"]) as table:
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             table.append(frame(spark, [("a", 1), ("b", 1), ("b", 2)], COUNTS), 0)
         table.append(frame(spark, [("c", 1)], COUNTS), 0)

@@ -47,7 +47,7 @@ def test_ingest(spark, feed, tmp_path):
 
 
 def test_history_table(spark, feed):
-    with scratch_table(spark, databases.HISTORY_SCHEMA, 9) as table:
+    with scratch_table(spark, databases.HISTORY_SCHEMA) as table:
         run_with_redo(feed, lambda path: databases.append_history(spark, path, table, feed.checkpoint))
         assert table.read().count() == 8
         assert_rows(table.read().where("ts = 103"), [("a", 103, 20.0, 0)] * 2)
@@ -55,7 +55,7 @@ def test_history_table(spark, feed):
 
 def test_two_jobs_append_to_one_history_table(spark, feed):
     feed.land("a,1,1")
-    with scratch_table(spark, databases.HISTORY_SCHEMA, 2) as table:
+    with scratch_table(spark, databases.HISTORY_SCHEMA) as table:
         for name in ("one", "other"):
             databases.append_history(spark, str(feed.path), table, f"{feed.checkpoint}/{name}").finish()
         assert table.read().count() == 2
@@ -70,14 +70,14 @@ def test_a_job_that_lost_its_checkpoint_cannot_reuse_its_output_folder(spark, fe
 
 
 def test_latest_temperature_table(spark, feed):
-    with scratch_table(spark, databases.LATEST_SCHEMA, 9, keys=["id"]) as table:
+    with scratch_table(spark, databases.LATEST_SCHEMA, keys=["id"]) as table:
         job = partial(databases.upsert_latest_temperatures, spark, target=table, checkpoint=feed.checkpoint)
         run_with_redo(feed, job)
         assert_rows(table.read(), [("a", 3.0), ("a ", 2.0), ("b", 6.0)])
 
 
 def test_counts_table(spark, feed):
-    with scratch_table(spark, databases.COUNTS_SCHEMA, 9, keys=["id"]) as table:
+    with scratch_table(spark, databases.COUNTS_SCHEMA, keys=["id"]) as table:
         run_with_redo(feed, lambda path: databases.upsert_counts(spark, path, table, feed.checkpoint))
         assert_rows(table.read(), [("a", 5), ("a ", 1), ("b", 2)])
 
