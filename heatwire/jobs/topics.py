@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,20 @@ COUNT_SCHEMA = "id string, n bigint"
 
 
 def query_topic(
-    spark: SparkSession, source: Topic, view: str, sql: str, schema: str = READING_SCHEMA, **parameters
+    spark: SparkSession,
+    source: Topic,
+    view: str,
+    sql: str,
+    schema: str = READING_SCHEMA,
+    only: Column | str = "true",
+    **parameters,
 ) -> DataFrame:
-    """Register a topic of CSV records as a typed view, and answer SQL over it with a stream."""
-    return query_view(source.consume(spark, partial(csv_messages, schema=schema)), view, sql, **parameters)
+    """Register a topic of CSV records as a typed view, and answer SQL over it with a stream.
+
+    Spark pushes no filter past the removal of redeliveries. Records that fail ``only`` never reach it.
+    """
+    records = source.consume(spark, lambda raw: csv_messages(raw, schema).where(only))
+    return query_view(records, view, sql, **parameters)
 
 
 def relay_as_text(spark: SparkSession, source: Topic, target: Topic, checkpoint: str) -> Job:

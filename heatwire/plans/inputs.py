@@ -12,7 +12,7 @@ from heatwire.sinks.files import PARQUET, BatchLog
 from heatwire.sources.decoding import parse_readings
 from heatwire.sources.files import follow
 from heatwire.sources.replay import as_text, replay
-from heatwire.sources.topics import FolderTopic
+from heatwire.sources.topics import BROKER_ORDER, FolderTopic
 from heatwire.storage import workspace
 from heatwire.streaming.job import Job
 
@@ -81,8 +81,8 @@ class Backfill:
         self._run(name, BY_ARRIVAL, start, text="line")
 
     def over_topic(self, start: Callable[[FolderTopic], Job]) -> None:
-        """Run a job on ``sensor_topic`` in the broker's order, in which no record can miss a short horizon."""
-        self._run("sensor_topic", ("appended_at", "msg_offset"), lambda path: start(FolderTopic(path, "1 hour")))
+        """Run a job on ``sensor_topic``, which lands in the broker's order."""
+        self._run("sensor_topic", BROKER_ORDER, lambda path: start(FolderTopic(path)))
 
     def of_job(self, job: Callable[..., Job], order: tuple[str, ...] = BY_ARRIVAL) -> BatchLog:
         """What a job with a ``sink`` emits for a landing folder of ``sensor_lines``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatwire.jobs import topics
 from heatwire.operators.profiles import delivery_audit
@@ -36,9 +37,10 @@ def topic_one_sensor_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The temperatures of ``sensor_1``, followed in SQL over the topic declared as a typed table."""
     run = Backfill(spark, tables)
     statement = "SELECT partition_no, msg_offset, id, temperature FROM topic_readings WHERE id = :sensor"
+    is_wanted = F.col("id") == _SENSOR
 
     def start(topic: Topic) -> Job:
-        answer = topics.query_topic(spark, topic, "topic_readings", statement, sensor=_SENSOR)
+        answer = topics.query_topic(spark, topic, "topic_readings", statement, only=is_wanted, sensor=_SENSOR)
         return deliver(answer, run.log.append, run.checkpoint)
 
     run.over_topic(start)

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from heatwire.functions.arrow import Batches, map_batches
 from heatwire.functions.text import decode_utf8
+from heatwire.functions.time import floor_div
 from heatwire.model import RECORD_SCHEMA
 from heatwire.sources.decoding import parse_csv
 from heatwire.sources.files import follow
 
 POSITION = ["partition_no", "msg_offset"]
+BROKER_ORDER = ("appended_at", *POSITION)
 
-# Parses and filters records (``RECORD_SCHEMA``) ahead of any shuffle. It keeps their position and ``appended_at``.
+# Parses and filters records (``RECORD_SCHEMA``) ahead of any shuffle. It keeps their position.
 Decoder = Callable[[DataFrame], DataFrame]
 
+# One row of state flags which of this many consecutive offsets have been delivered.
+_BLOCK_OFFSETS = 1 << 14
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 class Topic(Protocol):
     """Somewhere that records can be consumed from and published to."""
@@ -61,19 +69,22 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files of records, such as a consumer's dump, which may hold redeliveries.
 
-    Positions are remembered until the topic has moved on by ``horizon``. Set it to at least the
-    broker's retention, since a record that turns up later than that is taken for a redelivery.
+    Each position is delivered once, in whatever order and however late its copies land. That takes
+    one bit of state for each offset.
     """
 
     path: str
-    horizon: str = "7 days"
 
     def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
-        # Spark's watermark starts at 1970, and a record without a broker time must not count as late.
-        stored = F.greatest("appended_at", F.timestamp_seconds(F.lit(1)))
         decoded = decode(follow(spark, self.path, RECORD_SCHEMA))
-        records = map_batches(decoded, _drop_nearby_copies, decoded.schema).withColumn("_stored", stored)
-        return records.withWatermark("_stored", self.horizon).dropDuplicates([*POSITION, "_stored"]).drop("_stored")
+        # As one text, a record passes through pandas without losing nulls, precision or time zones.
+        packed = decoded.select(*POSITION, F.to_json(F.struct("*"), _EXACT_JSON).alias("record"))
+        thinned = map_batches(packed, _drop_nearby_copies, packed.schema)
+        blocks = thinned.withColumn("block", floor_div(F.col("msg_offset"), _BLOCK_OFFSETS))
+        first = blocks.groupBy("partition_no", "block").applyInPandasWithState(
+            _first_deliveries, "record string", "delivered binary", "append", GroupStateTimeout.NoTimeout
+        )
+        return first.select(F.inline(F.array(F.from_json("record", decoded.schema, _EXACT_JSON))))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         records = messages.select(
@@ -121,7 +132,16 @@ def csv_messages(records: DataFrame, schema: str) -> DataFrame:
 
 
 def _drop_nearby_copies(batches: Batches) -> Batches:
-    """Spark's streaming de-duplication has no map-side step, so a storm of redeliveries would hit one task."""
+    """Thin out redeliveries before the shuffle, where a storm of them would hit one task."""
     for batch in batches:
         places = pa.table(batch.select(POSITION)).append_column("row", pa.array(np.arange(len(batch))))
         yield batch.take(places.group_by(POSITION, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+
+def _first_deliveries(block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    delivered = np.unpackbits(np.frombuffer(state.get[0] if state.exists else bytes(_BLOCK_OFFSETS // 8), np.uint8))
+    for chunk in chunks:
+        places, rows = np.unique(chunk["msg_offset"].to_numpy() % _BLOCK_OFFSETS, return_index=True)
+        yield chunk[["record"]].take(rows[delivered[places] == 0])
+        delivered[places] = 1
+    state.update((np.packbits(delivered).tobytes(),))

@@ -20,6 +20,7 @@ from heatwire.sinks.files import CSV, PARQUET, BatchLog, SnapshotTable
 from heatwire.sinks.jdbc import JdbcTable
 from heatwire.sinks.scratch_table import scratch_table
 from heatwire.sinks.stores import RedisStore, SearchStore, put_entries
+from heatwire.sources import topics
 from heatwire.sources.topics import FolderTopic, from_kafka, text_messages, to_kafka
 from heatwire.streaming.job import deliver
 from tests.support import arrow_table, assert_rows, frame
@@ -155,17 +156,26 @@ def test_bulk_requests_and_their_failures(monkeypatch):
     connection.close.assert_called_once()
 
 
-def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, feed):
-    def record(offset):
-        return offset, 0, None, b"a,1,2", datetime(2025, 1, 1, tzinfo=UTC)
+def test_each_position_is_delivered_once_in_any_landing_order_and_across_restarts(spark, feed):
+    def record(offset, partition=0, year=2025):
+        return offset, partition, None, b'"a",\0', datetime(year, 1, 1, microsecond=1, tzinfo=UTC)
 
-    offsets = FolderTopic(str(feed.path)).consume(spark, text_messages).select("msg_offset")
-    for name, records, new in [("storm", [record(1)] * 5_000, [(1,)]), ("next", [record(1), record(2)], [(2,)])]:
-        pq.write_table(arrow_table(records, RECORD_SCHEMA), feed.path / f"{name}.parquet")
-        with deliver(offsets, feed.sink, feed.checkpoint) as job:
+    first = [record(offset) for offset in range(3_000)]
+    far_future, lagging, huge = record(3_000, year=9000), record(0, partition=1, year=1960), record(2**63 - 1)
+    landings = [(first + [record(1)] * 20_000, first), ([far_future], [far_future])]
+    landings += [([lagging, record(7), huge, far_future, lagging], [lagging, huge])]
+    messages = FolderTopic(str(feed.path)).consume(spark, text_messages)
+    for number, (records, new) in enumerate(landings):
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), feed.path / f"{number}.parquet")
+        with deliver(messages, feed.sink, feed.checkpoint) as job:
             job.catch_up()
-            after_shuffle = job.queries[0].recentProgress[0].stateOperators[0].customMetrics
-        assert feed.take() == new and after_shuffle["numDroppedDuplicateRows"] <= 1
+            assert job.queries[0].recentProgress[0].stateOperators[0].numRowsTotal <= 3
+        assert_rows(feed.take(), [(part, offset, at, payload.decode()) for offset, part, _, payload, at in new])
+
+
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark):
+    storm = arrow_table([(0, 1)] * 5_000 + [(1, 1), (0, 2)], "partition_no bigint, msg_offset bigint")
+    assert [batch.num_rows for batch in topics._drop_nearby_copies(storm.to_batches())] == [3]
 
 
 def test_kafka_rows_in_and_out(spark):
