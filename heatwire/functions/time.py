@@ -1,4 +1,7 @@
-"""Epoch arithmetic. It is done on whole numbers, so the session's time zone never matters."""
+"""Epoch arithmetic. It is done on whole numbers, so the session's time zone never matters.
+
+A device can report any 64-bit time. Nothing here fails on one: a result that does not fit is null.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+EARLIEST, LATEST = -(2**63), 2**63 - 1
 
 _TICKS_PER_SECOND = {"seconds": 1, "milliseconds": 1_000, "microseconds": MICROS_PER_SECOND}
 # 10000-01-01 00:00 UTC, the first instant that a SQL timestamp cannot hold.
@@ -14,14 +18,30 @@ _END_OF_CALENDAR_S = 253_402_300_800
 _SMALLEST_MILLISECOND_TIME = 100_000_000_000
 
 
+def shifted(time: Column, by: int | Column) -> Column:
+    """``time + by``, or null if that does not fit."""
+    return F.try_add(time, F.lit(by))
+
+
+def elapsed(start: Column, end: Column) -> Column:
+    """``end - start``, held at the 64-bit limits, so that comparing it with a duration is always exact."""
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, LATEST).when(end < start, EARLIEST))
+
+
+def into_step(time: Column, step: int | Column, offset: int = 0) -> Column:
+    """How far ``time`` is past the last ``offset + k * step``."""
+    past = F.pmod(time, F.lit(step))
+    return F.pmod(past - offset, F.lit(step)) if offset else past
+
+
 def floor_to(time: Column, step: int | Column, offset: int = 0) -> Column:
     """The largest ``offset + k * step`` that is not above ``time``, also before 1970."""
-    return time - F.pmod(time - offset if offset else time, F.lit(step))
+    return F.try_subtract(time, into_step(time, step, offset))
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact whole-number division towards minus infinity."""
-    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def to_instant(time: Column, unit: str = "seconds") -> Column:

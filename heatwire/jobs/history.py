@@ -41,9 +41,11 @@ def store_window_peaks(readings: DataFrame, lateness: Lateness, peaks: SnapshotT
 def repair_window_peaks(peaks: SnapshotTable, late: DataFrame, version: int) -> DataFrame:
     """Merge too-late readings into the stored peaks as a new version, and report each window they touched.
 
-    A peak only ever takes a maximum, so merging the same readings again changes nothing.
+    A peak only ever takes a maximum, so merging the same readings again changes nothing. Readings
+    whose window has no 64-bit start stay aside.
     """
-    additions = late.groupBy(*_WINDOW).agg(F.count("*").alias("n_late"), F.max("temperature").alias("max_late"))
+    windows = late.dropna(subset="window_start").groupBy(*_WINDOW)
+    additions = windows.agg(F.count("*").alias("n_late"), F.max("temperature").alias("max_late"))
     repairs = materialize(
         additions.join(peaks.read(below=version), _WINDOW, "left").select(
             *_WINDOW,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.functions.time import floor_to
+from heatwire.functions.time import elapsed, floor_div
 from heatwire.model import READING, Fields
 from heatwire.operators.fold import Fold, fold, with_final_output
 from heatwire.operators.routing import HIGH_TEMPERATURE, above
@@ -38,14 +38,14 @@ def with_lookback(alerts: DataFrame, rows: DataFrame, span_s: int, fields: Field
     seconds = (
         rows.groupBy(F.col(fields.key).alias("_key"), time.alias("_second"))
         .agg(F.count("*").alias("_n"), F.sum(fields.value).alias("_total"))
-        .withColumn("_block", floor_to(F.col("_second"), span_s))
+        .withColumn("_block", floor_div(F.col("_second"), span_s))
     )
-    own_block = floor_to(time, span_s)
-    probes = alerts.withColumn("_reached", F.explode(F.array(own_block - span_s, own_block)))
+    own_block = floor_div(time, span_s)
+    probes = alerts.withColumn("_reached", F.explode(F.array(own_block - 1, own_block)))
     in_span = (
         (F.col(fields.key) == F.col("_key"))
         & (F.col("_reached") == F.col("_block"))
-        & (time - F.col("_second")).between(1, span_s)
+        & elapsed(F.col("_second"), time).between(1, span_s)
     )
     return (
         probes.join(seconds, in_span, "left")

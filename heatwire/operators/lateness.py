@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwire.functions.search import with_step_value
-from heatwire.functions.time import floor_to
+from heatwire.functions.time import elapsed, into_step, shifted
 from heatwire.model import READING, Fields
 from heatwire.operators.timeline import Timeline, count, highest, running
 from heatwire.operators.windows import TimeWindows, peak_row
@@ -37,12 +37,15 @@ class Lateness:
     allowed_s: int = 0
 
     def classify(self, clocked: DataFrame, fields: Fields = READING) -> DataFrame:
-        """Add ``window_start``, ``watermark_s`` and the ``timing`` of a row for each of its windows."""
-        watermark = F.col(CLOCK) - self.delay_s
-        last_fired = F.col("watermark_s") - self.windows.size_s
+        """Add ``window_start``, ``watermark_s`` and the ``timing`` of a row for each of its windows.
+
+        A window whose start does not fit 64 bits takes no rows: they count as too late.
+        """
+        watermark = shifted(F.col(CLOCK), -self.delay_s)
+        age, fires_after = elapsed(F.col("window_start"), F.col(CLOCK)), self.windows.size_s + self.delay_s
         timing = (
-            F.when(F.col("window_start") <= last_fired - self.allowed_s, TOO_LATE)
-            .when(F.col("window_start") <= last_fired, LATE_UPDATE)
+            F.when(F.isnull("window_start") | (age >= fires_after + self.allowed_s), TOO_LATE)
+            .when(age >= fires_after, LATE_UPDATE)
             .otherwise(ON_TIME)
         )
         windowed = self.windows.assign(clocked, F.col(fields.time))
@@ -61,7 +64,7 @@ def expired(classified: DataFrame) -> DataFrame:
 
 def within_delay(clocked: DataFrame, delay_s: int, fields: Fields = READING) -> DataFrame:
     """The rows that are at most ``delay_s`` behind the clock."""
-    return clocked.where(F.isnull(CLOCK) | (F.col(fields.time) >= F.col(CLOCK) - delay_s)).drop(CLOCK)
+    return clocked.where(F.isnull(CLOCK) | (elapsed(F.col(fields.time), F.col(CLOCK)) <= delay_s)).drop(CLOCK)
 
 
 def with_clock(rows: DataFrame, fields: Fields = READING) -> DataFrame:
@@ -94,13 +97,13 @@ def advance_clock(rows: DataFrame, start: int | None, fields: Fields = READING)
 
 def watermark_trace(rows: DataFrame, delays_s: Sequence[int], fields: Fields = READING) -> DataFrame:
     """The watermark that each row met, as ``watermark_<delay>s`` for each delay."""
-    watermarks = [(F.col(CLOCK) - delay).alias(f"watermark_{delay}s") for delay in delays_s]
+    watermarks = [shifted(F.col(CLOCK), -delay).alias(f"watermark_{delay}s") for delay in delays_s]
     return with_clock(rows, fields).select(fields.order, fields.key, fields.time, *watermarks)
 
 
 def order_violations(rows: DataFrame, fields: Fields = READING) -> DataFrame:
     """The rows older than an earlier arrival, and by how much. A feed with none needs no watermark delay."""
-    behind = (F.col(CLOCK) - F.col(fields.time)).alias("behind_s")
+    behind = F.try_subtract(CLOCK, fields.time).alias("behind_s")
     violations = with_clock(rows, fields).where(F.col(fields.time) < F.col(CLOCK))
     return violations.select(fields.order, fields.key, fields.time, behind)
 
@@ -137,7 +140,8 @@ def tuning_report(
     waits = {(size, wait) for size, delay, allowed in choices for wait in (delay, delay + allowed)}
 
     def missed(size: int, wait: int) -> Column:
-        return F.count_if(F.col(CLOCK) - (size + wait) >= floor_to(F.col(fields.time), size))
+        time = F.col(fields.time)
+        return F.count_if(elapsed(time, F.col(CLOCK)) >= size + wait - into_step(time, size))
 
     def report_row(size: int, delay: int, allowed: int) -> Column:
         late, lost = F.col(f"missed_{size}_{delay}"), F.col(f"missed_{size}_{delay + allowed}")

@@ -1,6 +1,7 @@
 """Tumbling, sliding, session and count windows over stored rows.
 
-Time windows are aligned to the epoch, include their start and exclude their end.
+Time windows are aligned to the epoch, include their start and exclude their end. A bound that does
+not fit 64 bits is null.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatwire.functions.time import floor_div, floor_to
+from heatwire.functions.time import elapsed, floor_div, floor_to, into_step, shifted
 from heatwire.model import READING, Fields
 from heatwire.operators.grouped import top
 from heatwire.operators.timeline import running, total
@@ -35,13 +36,13 @@ class TimeWindows:
     def step_s(self) -> int:
         return self.size_s if self.slide_s is None else self.slide_s
 
-    def assign(self, rows: DataFrame, time: Column) -> DataFrame:
-        """Add ``window_start``, repeating a row for each window that holds it."""
-        newest = floor_to(time, self.step_s, self.offset_s)
-        if self.step_s == self.size_s:
-            return rows.withColumn("window_start", newest)
-        starts = F.sequence(newest, time - (self.size_s - 1), F.lit(-self.step_s))
-        return rows.withColumn("window_start", F.explode(starts))
+    def assign(self, rows: DataFrame, time: Column, by_end: bool = False) -> DataFrame:
+        """Add ``window_start``, or with ``by_end`` ``window_end``, repeating a row for each window that holds it."""
+        age = into_step(time, self.step_s, self.offset_s)
+        if self.step_s < self.size_s:
+            age = F.explode(F.sequence(age, F.lit(self.size_s - 1), F.lit(self.step_s)))
+        name, from_start = ("window_end", self.size_s) if by_end else ("window_start", 0)
+        return rows.withColumn(name, age).withColumn(name, shifted(time, from_start - F.col(name)))
 
 
 def peak(fields: Fields = READING) -> list[Column]:
@@ -78,8 +79,8 @@ def window_peaks(rows: DataFrame, windows: TimeWindows, fields: Fields = READING
 
 def window_stats(rows: DataFrame, windows: TimeWindows, fields: Fields = READING) -> DataFrame:
     """Each key's count and mean in each non-empty window, named by its ``window_end``."""
-    end = (F.col("window_start") + windows.size_s).alias("window_end")
-    return windows.assign(rows, F.col(fields.time)).groupBy(fields.key, end).agg(*count_and_mean(fields))
+    windowed = windows.assign(rows, F.col(fields.time), by_end=True)
+    return windowed.groupBy(fields.key, "window_end").agg(*count_and_mean(fields))
 
 
 def leaders_per_window(rows: DataFrame, windows: TimeWindows, n: int, fields: Fields = READING) -> DataFrame:
@@ -117,25 +118,35 @@ def rollups(rows: DataFrame, grains_s: Sequence[int], fields: Fields = READING)
 
 
 def session_peaks(rows: DataFrame, gap_s: int, fields: Fields = READING) -> DataFrame:
-    """Each key's bursts of rows at most ``gap_s`` apart, with their size and :func:`peak`.
+    """Each key's bursts of rows at most ``gap_s`` apart, with their size and :func:`peak`."""
+    return as_session_peaks(sessions(rows, gap_s, fields), gap_s, fields)
 
-    A session ends ``gap_s`` after its last row. It is built in three steps whose groups stay small
-    however busy a key is: rows collapse into cells too short to hold a gap, cells are linked within
-    fixed blocks of time, and only the sessions that touch a block's edge are linked across blocks.
+
+def sessions(rows: DataFrame, gap_s: int, fields: Fields = READING, earlier: DataFrame | None = None) -> DataFrame:
+    """Each burst as ``session_start``, ``last_s``, ``n`` and a :func:`peak_row`, joined with ``earlier`` ones.
+
+    A session is built in three steps whose groups stay small however busy a key is: rows collapse
+    into cells too short to hold a gap, cells are linked within fixed blocks of time, and only the
+    sessions that can reach beyond their block are linked across blocks.
     """
-    time, start, end = F.col(fields.time), F.col("session_start"), F.col("session_end")
+    time, start = F.col(fields.time), F.col("session_start")
     cell_s = gap_s + 1
     block_s = cell_s * _CELLS_PER_BLOCK
-    cells = rows.groupBy(fields.key, floor_to(time, cell_s)).agg(
-        F.min(time).alias("session_start"),
-        (F.max(time) + gap_s).alias("session_end"),
-        F.count("*").alias("n"),
-        *peak_row(fields),
+    cells = rows.groupBy(fields.key, floor_div(time, cell_s)).agg(
+        F.min(time).alias("session_start"), F.max(time).alias("last_s"), F.count("*").alias("n"), *peak_row(fields)
     )
-    block = floor_to(start, block_s)
-    is_interior = (start - block >= gap_s) & (end - block < block_s)
-    sessions = _link_overlapping(_link_overlapping(cells, block, fields), F.when(is_interior, block), fields)
-    return sessions.select(fields.key, start, end, "n", *as_peak(fields))
+    block = floor_div(start, block_s)
+    in_blocks = _link_spans(cells, block, gap_s, fields)
+    if earlier is not None:
+        return _link_spans(in_blocks.unionByName(earlier), F.lit(0), gap_s, fields)
+    is_interior = (into_step(start, block_s) >= gap_s) & (into_step(F.col("last_s"), block_s) + gap_s < block_s)
+    return _link_spans(in_blocks, F.when(is_interior, block), gap_s, fields)
+
+
+def as_session_peaks(spans: DataFrame, gap_s: int, fields: Fields = READING) -> DataFrame:
+    """The result rows of :func:`sessions`. A session ends ``gap_s`` after its last row."""
+    end = shifted(F.col("last_s"), gap_s).alias("session_end")
+    return spans.select(fields.key, "session_start", end, "n", *as_peak(fields))
 
 
 def count_window_peaks(rows: DataFrame, size: int, fields: Fields = READING) -> DataFrame:
@@ -160,15 +171,17 @@ def full_count_windows(windows: DataFrame, size: int, fields: Fields = READING)
     return windows.where(is_full).select(fields.key, "window_no", *as_peak(fields))
 
 
-def _link_overlapping(spans: DataFrame, group: Column, fields: Fields) -> DataFrame:
-    """Merge the spans of one key and ``group`` that start no later than the one before them ends."""
+def _link_spans(spans: DataFrame, group: Column, gap_s: int, fields: Fields) -> DataFrame:
+    """Merge the spans of one key and ``group`` that start at most ``gap_s`` after a row of an earlier one."""
     partition = ["_hash", fields.key, "_group"]
     by_time = Window.partitionBy(*partition).orderBy("session_start")
-    continues = F.col("session_start") <= F.lag("session_end").over(by_time)
+    last_before = F.max("last_s").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = elapsed(last_before, F.col("session_start")) <= gap_s
     return (
         spans.withColumns({"_hash": F.xxhash64(fields.key, group), "_group": group})
         .withColumn("_opened", F.when(continues, None).otherwise(F.col("session_start")))
         .withColumn("_start", F.max("_opened").over(by_time))
         .groupBy(*partition, F.col("_start").alias("session_start"))
-        .agg(F.max("session_end").alias("session_end"), F.sum("n").alias("n"), *peak_row(fields))
+        .agg(F.max("last_s").alias("last_s"), F.sum("n").alias("n"), *peak_row(fields))
+        .drop("_hash", "_group")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwire.functions.aggregates import Highest, Mean, Reduction
+from heatwire.functions.time import shifted
 from heatwire.operators.fold import Fold
 from heatwire.operators.grouped import extremes
 from heatwire.operators.routing import reshape
@@ -107,7 +108,7 @@ def event_timers_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The timers that fire for a sensor one minute of event time after each of its readings."""
     operator = partial(
         event_order.event_timers,
-        on_readings=lambda readings: readings.select("id", (readings.epoch_s + 60).alias("due_s")),
+        on_readings=lambda readings: readings.select("id", shifted(readings.epoch_s, 60).alias("due_s")),
         on_timers=lambda timers: reshape(timers, "id", fired_s="due_s"),
         delay_s=60,
     )

@@ -47,7 +47,8 @@ def tumble_stats(spark: SparkSession, tables: str) -> DataFrame:
 def tumble_stats_in_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The ten-second count and mean, stated in SQL over a view of the readings."""
     statement = """
-        SELECT id, epoch_s - pmod(epoch_s, 10) + 10 AS window_end, count(*) AS n, avg(temperature) AS avg_temperature
+        SELECT id, try_add(epoch_s, 10 - pmod(epoch_s, 10)) AS window_end, count(*) AS n,
+               avg(temperature) AS avg_temperature
         FROM {readings} GROUP BY id, window_end"""
     return spark.sql(statement, readings=usable_readings(spark, tables))
 

@@ -15,6 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatwire.functions.time import EARLIEST
 from heatwire.model import Fields
 from heatwire.operators.lateness import advance_clock
 from heatwire.sinks.files import BatchLog, SnapshotTable
@@ -74,9 +75,9 @@ class MicroBatch:
 
     def has_reached(self, time: Column, wait: int = 0) -> Column:
         """Whether the clock is ``wait`` or more past a time. At the end, it always is."""
-        if self.is_final or self.clock is None:
+        if self.is_final or self.clock is None or self.clock - wait < EARLIEST:
             return F.lit(self.is_final)
-        return time <= self.clock - wait
+        return time.isNotNull() & (time <= self.clock - wait)
 
     def __enter__(self) -> MicroBatch:
         return self

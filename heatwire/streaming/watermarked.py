@@ -1,9 +1,9 @@
-"""Windows and sessions on Spark's own watermark and state store.
+"""Windows and sessions that are emitted once, when the watermark closes them, and then forgotten.
 
-Spark decides what is late between micro-batches, so on its own it would give results that depend on
-their boundaries. The event-time jobs here therefore have two stages. The first admits rows by the
-row-by-row watermark of :mod:`heatwire.operators.lateness`. The second is a plain watermarked
-aggregation of the admitted rows, none of which Spark can still find late.
+A device's clock can say anything, while Spark's watermark covers only a part of the 64-bit times and
+moves between micro-batches. So the event-time jobs admit rows by the row-by-row watermark of
+:mod:`heatwire.operators.lateness` and carry one row for each open window. Recorded processing time
+has neither problem, and runs on Spark's own watermark and state store.
 """
 
 from __future__ import annotations
@@ -11,57 +11,51 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.functions.time import floor_to
+from heatwire.functions.time import elapsed, floor_to, shifted
 from heatwire.model import READING, Fields
-from heatwire.operators.lateness import Lateness, accepted, within_delay
-from heatwire.operators.windows import TimeWindows, count_and_mean, peak
+from heatwire.operators.lateness import CLOCK, within_delay
+from heatwire.operators.windows import TimeWindows, as_session_peaks, peak, sessions
 from heatwire.sinks import Sink
 from heatwire.sinks.files import BatchLog
 from heatwire.sources.files import follow
-from heatwire.streaming.batches import FINAL_BATCH, in_two_stages, nulls_like
+from heatwire.streaming.batches import FINAL_BATCH, MicroBatch, for_each_batch, nulls_like
 from heatwire.streaming.job import FINISHED, Job, deliver, open_checkpoint
 
-# Spark's watermark starts at 1970 and its timestamps end near 9.2e12 seconds, but a device clock can
-# say anything. So the watermarked column is the time clamped to this reach and moved past this
-# origin. It only decides when groups close; their keys keep the exact seconds. Beyond the reach,
-# over 126,000 years from 1970, a session holds only rows with equal times.
-_REACH_S = 4_000_000_000_000
-_ORIGIN_S = 4_100_000_000_000
+# Spark's watermark starts at 1970, so it runs on times moved by more than the calendar reaches back.
+_ORIGIN_S = 100_000_000_000
 _END_OF_INPUT_S = 9_000_000_000_000
 _INSTANT = "_instant"
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def tumbling_stats(
     readings: DataFrame, sink: Sink, checkpoint: str, size_s: int = 10, delay_s: int = 1, fields: Fields = READING
 ) -> Job:
     """Emit each key's count and mean per event-time window once, ``delay_s`` after the window ends."""
-    lateness = Lateness(TimeWindows(size_s), delay_s)
-    end = (floor_to(F.col(fields.time), size_s) + size_s).alias("window_end")
-
-    def admit(clocked: DataFrame) -> DataFrame:
-        return accepted(lateness.classify(clocked, fields))
+    tumbling, end = TimeWindows(size_s), F.col("window_end")
+    sums = [F.sum(name).alias(name) for name in ("n", fields.value)]
+    mean = (F.col(fields.value) / F.col("n")).alias(f"avg_{fields.value}")
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(fields.key, end, _tumbling(size_s)).agg(*count_and_mean(fields)).drop("window")
+    def handle(batch: MicroBatch) -> None:
+        windowed = tumbling.assign(batch.clocked(fields), F.col(fields.time), by_end=True)
+        is_late = F.coalesce(elapsed(end, F.col(CLOCK)) >= delay_s, F.lit(False))
+        arrivals = windowed.where(~is_late).select(fields.key, end, F.lit(1).alias("n"), fields.value)
+        windows = batch.keep(batch.with_carried("windows", arrivals).groupBy(fields.key, end).agg(*sums))
+        is_closed = batch.has_reached(end, delay_s)
+        sink(windows.where(is_closed).select(fields.key, end, "n", mean), batch.id)
+        batch.carry("windows", windows.where(~is_closed))
 
-    return _admit_then_aggregate(readings, admit, aggregate, delay_s, sink, checkpoint, fields)
+    return for_each_batch(readings.select(*fields.columns), handle, checkpoint, holds_back=True)
 
 
 def session_peaks(
     readings: DataFrame, sink: Sink, checkpoint: str, gap_s: int = 5, delay_s: int = 60, fields: Fields = READING
 ) -> Job:
     """Emit each burst of rows at most ``gap_s`` apart, once no row within ``delay_s`` can still join it."""
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        bounds = [F.min(fields.time).alias("session_start"), (F.max(fields.time) + gap_s).alias("session_end")]
-        return _per_session(rows, gap_s, [*bounds, F.count("*").alias("n"), *peak(fields)], fields)
-
-    return _aggregate_within_delay(readings, aggregate, delay_s, sink, checkpoint, fields)
+    present = partial(as_session_peaks, gap_s=gap_s, fields=fields)
+    return _closed_sessions(readings, present, sink, checkpoint, gap_s, delay_s, fields)
 
 
 def silences(
@@ -69,12 +63,11 @@ def silences(
 ) -> Job:
     """Alert when a key sends nothing for ``silence_s``, which is the end of a session with that gap."""
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        last_seen = F.max(fields.time)
-        alert = [last_seen.alias("last_seen_s"), (last_seen + silence_s).alias("alert_s")]
-        return _per_session(rows, silence_s, alert, fields)
+    def as_alerts(spans: DataFrame) -> DataFrame:
+        last = F.col("last_s")
+        return spans.select(fields.key, last.alias("last_seen_s"), shifted(last, silence_s).alias("alert_s"))
 
-    return _aggregate_within_delay(readings, aggregate, delay_s, sink, checkpoint, fields)
+    return _closed_sessions(readings, as_alerts, sink, checkpoint, silence_s, delay_s, fields)
 
 
 def arrival_peaks(
@@ -85,52 +78,20 @@ def arrival_peaks(
     arrival: str = "arrived_at",
     fields: Fields = READING,
 ) -> Job:
-    """Emit each key's peak per window of recorded processing time. That time never falls, so no row is late."""
-    seconds = F.unix_seconds(arrival)
-    start = F.timestamp_seconds(floor_to(seconds, size_s)).alias("window_start")
+    """Emit each key's peak per window of recorded processing time. That time never falls, so no row is late.
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(fields.key, start, _tumbling(size_s)).agg(*peak(fields)).drop("window")
-
-    return _aggregate(readings, seconds, aggregate, 0, sink, checkpoint)
-
-
-def _aggregate_within_delay(
-    readings: DataFrame, aggregate: Transform, delay_s: int, sink: Sink, checkpoint: str, fields: Fields
-) -> Job:
-    # A row exactly ``delay_s`` behind is admitted, so groups stay open for one second more.
-    admit = partial(within_delay, delay_s=delay_s, fields=fields)
-    return _admit_then_aggregate(readings, admit, aggregate, delay_s + 1, sink, checkpoint, fields)
-
-
-def _admit_then_aggregate(
-    readings: DataFrame,
-    admit: Transform,
-    aggregate: Transform,
-    wait_s: int,
-    sink: Sink,
-    checkpoint: str,
-    fields: Fields,
-) -> Job:
-    needed = readings.select(*fields.columns)
-    return in_two_stages(
-        needed,
-        lambda batch: admit(batch.clocked(fields)).select(*fields.columns),
-        needed.schema.toDDL(),
-        lambda admitted: _aggregate(admitted, F.col(fields.time), aggregate, wait_s, sink, checkpoint),
-        checkpoint,
-    )
-
-
-def _aggregate(
-    stream: DataFrame, seconds: Column, aggregate: Transform, wait_s: int, sink: Sink, checkpoint: str
-) -> Job:
-    """Run a watermarked aggregation. Finishing it sends in one row from the far future, which closes all groups."""
-    spark = stream.sparkSession
+    Finishing the job sends in one row from the far future, which closes all windows.
+    """
+    spark, seconds = readings.sparkSession, F.unix_seconds(arrival)
     folder = open_checkpoint(spark, checkpoint)
-    timed = stream.withColumn(_INSTANT, F.timestamp_seconds(_clamped(seconds) + _ORIGIN_S))
+    timed = readings.withColumn(_INSTANT, F.timestamp_seconds(seconds + _ORIGIN_S))
     folder.create("end_marker")
     closable = timed.unionByName(follow(spark, folder / "end_marker", timed.schema.toDDL()))
+    windows = closable.withWatermark(_INSTANT, "0 seconds").groupBy(
+        fields.key,
+        F.timestamp_seconds(floor_to(seconds, size_s)).alias("window_start"),
+        F.window(_INSTANT, f"{size_s} seconds", startTime=f"{_ORIGIN_S % size_s} seconds"),
+    )
 
     def release() -> None:
         marker = nulls_like(timed).withColumn(_INSTANT, F.timestamp_seconds(F.lit(_END_OF_INPUT_S)))
@@ -138,19 +99,25 @@ def _aggregate(
         job.catch_up()
         folder.create(FINISHED)
 
-    job = deliver(aggregate(closable.withWatermark(_INSTANT, f"{wait_s} seconds")), sink, checkpoint)
+    job = deliver(windows.agg(*peak(fields)).drop("window"), sink, checkpoint)
     return Job(*job.queries, release=release)
 
 
-def _clamped(seconds: Column) -> Column:
-    return F.greatest(F.least(seconds, F.lit(_REACH_S)), F.lit(-_REACH_S))
-
-
-def _tumbling(size_s: int) -> Column:
-    return F.window(_INSTANT, f"{size_s} seconds", startTime=f"{_ORIGIN_S % size_s} seconds")
-
-
-def _per_session(rows: DataFrame, gap_s: int, aggregates: list[Column], fields: Fields) -> DataFrame:
-    beyond_reach = (F.col(fields.time) - _clamped(F.col(fields.time))).alias("_beyond")
-    sessions = rows.groupBy(fields.key, beyond_reach, F.session_window(_INSTANT, f"{gap_s} seconds"))
-    return sessions.agg(*aggregates).drop("_beyond", "session_window")
+def _closed_sessions(
+    readings: DataFrame,
+    present: Callable[[DataFrame], DataFrame],
+    sink: Sink,
+    checkpoint: str,
+    gap_s: int,
+    delay_s: int,
+    fields: Fields,
+) -> Job:
+    def handle(batch: MicroBatch) -> None:
+        arrivals = within_delay(batch.clocked(fields), delay_s, fields)
+        spans = batch.keep(sessions(arrivals, gap_s, fields, batch.carried("sessions")))
+        # A row exactly ``delay_s`` behind is admitted, so sessions stay open for one second more.
+        is_closed = batch.has_reached(F.col("last_s"), gap_s + delay_s + 1)
+        sink(present(spans.where(is_closed)), batch.id)
+        batch.carry("sessions", spans.where(~is_closed))
+
+    return for_each_batch(readings.select(*fields.columns), handle, checkpoint, holds_back=True)

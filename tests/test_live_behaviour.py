@@ -56,7 +56,7 @@ def test_a_tumbling_window_is_emitted_once_and_forgotten(feed):
     with watermarked.tumbling_stats(feed.stream(), feed.sink, feed.checkpoint, size_s=7) as job:
         assert play(feed, job, "a,1,1", "b,7,0") == []
         assert play(feed, job, "a,6,3", "b,8,0", "a,5,99") == [("a", 7, 2, 2.0)]
-        assert state_rows(job) == 1
+        assert len(feed.carried("windows")) == 1
         assert ending(feed, job) == [("b", 14, 2, 0.0)]
 
 
@@ -70,7 +70,7 @@ def test_a_straggler_joins_two_sessions(feed):
     with watermarked.session_peaks(feed.stream(), feed.sink, feed.checkpoint) as job:
         assert play(feed, job, "a,0,1", "a,10,2", "b,65,0") == []
         assert play(feed, job, "a,5,0", "b,76,0") == [("a", 0, 15, 3, 2.0, 5)]
-        assert state_rows(job) == 2
+        assert len(feed.carried("sessions")) == 2
 
 
 def test_a_silence_is_reported_without_the_sensor_returning(feed):
