@@ -15,7 +15,7 @@ from heatwire.operators.alerts import JUMP_DEGREES, jumps
 from heatwire.operators.grouped import latest
 from heatwire.operators.routing import HIGH_TEMPERATURE, above, merge
 from heatwire.sinks import Sink
-from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable
+from heatwire.sinks.files import PARQUET, BatchLog, UpsertLog
 from heatwire.sources.decoding import bad_lines, parse_readings
 from heatwire.sources.files import follow_lines, follow_readings, follow_text
 from heatwire.sources.topics import POSITION
@@ -79,7 +79,7 @@ class FanOutTargets:
 
     def __init__(self, spark: SparkSession, path: str):
         self.archive = BatchLog(spark, f"{path}/archive")
-        self.latest = SnapshotTable(spark, f"{path}/latest")
+        self.latest = UpsertLog(spark, f"{path}/latest")
         self.alerts = BatchLog(spark, f"{path}/alerts")
         self.quarantine = BatchLog(spark, f"{path}/quarantine")
 
@@ -94,7 +94,7 @@ def fan_out(
     targets = FanOutTargets(spark, output_path)
 
     def handle(batch: MicroBatch) -> None:
-        lines = batch.keep(batch.rows)
+        lines = batch.arrivals("seq")
         readings = batch.keep(parse_readings(lines).select(*READING.columns))
         targets.archive.append(readings, batch.id)
         targets.quarantine.append(_quarantined(lines), batch.id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from heatwire.functions.text import double_text
@@ -13,6 +13,7 @@ from heatwire.operators.grouped import counts, latest
 from heatwire.sinks.stores import Store, put_entries
 from heatwire.sources.decoding import parse_csv
 from heatwire.sources.files import follow_readings, follow_text
+from heatwire.streaming.batches import MicroBatch, for_each_batch
 from heatwire.streaming.job import Job, deliver
 
 
@@ -21,11 +22,11 @@ def cache_latest_temperatures(
 ) -> Job:
     """Keep each sensor's last-arrived temperature, as text, in a field of one hash."""
 
-    def write(readings: DataFrame, batch_id: int) -> None:
-        entries = latest(readings).select(F.col("id").alias("key"), double_text(F.col("temperature")).alias("value"))
-        put_entries(entries, batch_id, store, hash_name)
+    def write(batch: MicroBatch) -> None:
+        entry = [F.col("id").alias("key"), double_text(F.col("temperature")).alias("value")]
+        put_entries(latest(batch.arrivals("seq")).select(*entry), batch.id, store, hash_name)
 
-    return deliver(follow_readings(spark, lines_path).select("seq", "id", "temperature"), write, checkpoint)
+    return for_each_batch(follow_readings(spark, lines_path).select("seq", "id", "temperature"), write, checkpoint)
 
 
 def index_readings(spark: SparkSession, lines_path: str, store: Store, checkpoint: str, index: str = "sensor") -> Job:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.functions.time import elapsed, floor_div
+from heatwire.functions.time import EARLIEST, elapsed, floor_div, shifted
 from heatwire.model import READING, Fields
-from heatwire.operators.fold import Fold, fold, with_final_output
+from heatwire.operators.fold import Fold
 from heatwire.operators.routing import HIGH_TEMPERATURE, above
 from heatwire.operators.timeline import Timeline, count, previous, running, total
 from heatwire.storage import materialize
@@ -15,6 +15,9 @@ from heatwire.storage import materialize
 JUMP_DEGREES = 10.0
 RISE_INTERVAL_S = 10
 
+# How many intervals of time are searched for arming rises in one piece.
+_INTERVALS_PER_BLOCK = 256
+
 
 def is_jump(value: Column, earlier: Column, threshold: float) -> Column:
     """True when two consecutive values differ by more than the threshold."""
@@ -58,7 +61,7 @@ class RiseWatch(Fold):
     """Arms a deadline ``interval`` after a rise, and emits it if no fall comes by then.
 
     A key starts from the value 0. A row exactly at the deadline is still seen before it fires.
-    Whether a rise arms depends on the previous deadline, which no window function can express.
+    This is the rule row by row, for timers on the wall clock; :func:`unbroken_rises` is its form for tables.
     """
 
     state = "last_value double, deadline bigint"
@@ -80,18 +83,68 @@ class RiseWatch(Fold):
         return (value, deadline), fired
 
 
-def rise_alert_rows(deadlines: DataFrame, interval: int, fields: Fields = READING) -> DataFrame:
-    """Fired deadlines as alerts: the key, ``armed_s`` and ``fired_s``."""
-    deadline = F.col("deadline")
-    return deadlines.select(fields.key, (deadline - interval).alias("armed_s"), deadline.alias("fired_s"))
-
-
 def sustained_rises(rows: DataFrame, interval_s: int = RISE_INTERVAL_S, fields: Fields = READING) -> DataFrame:
     """Every rise, in event-time order, that no fall followed within ``interval_s``; see :class:`RiseWatch`."""
-    watched = fold(rows, [fields.key], [fields.time, fields.order], RiseWatch(interval_s, fields))
-    # Nothing follows a key's last row, so a deadline still pending there fires too.
-    deadlines = with_final_output(watched, lambda state: F.struct(state["deadline"].alias("deadline")))
-    return rise_alert_rows(deadlines.where(F.isnotnull("deadline")), interval_s, fields)
+    return rise_alert_rows(unbroken_rises(rows, interval_s, fields), interval_s, fields)
+
+
+def rise_alert_rows(rises: DataFrame, interval: int, fields: Fields = READING) -> DataFrame:
+    """:func:`unbroken_rises` as alerts: the key, ``armed_s`` and ``fired_s``."""
+    armed = F.col(fields.time)
+    return rises.select(fields.key, armed.alias("armed_s"), shifted(armed, interval).alias("fired_s"))
+
+
+def unbroken_rises(
+    rows: DataFrame,
+    interval: int,
+    fields: Fields = READING,
+    last_values: DataFrame | None = None,
+    pending: DataFrame | None = None,
+) -> DataFrame:
+    """The key and time of each rise that arms a deadline which no fall in ``rows`` cancels.
+
+    Falls cut a key's rows into runs. Only re-arming within a run is sequential, and it looks at
+    distinct times, not rows. To go on from earlier rows, pass each key's ``last_values`` and the
+    earlier results that are still ``pending``; those are returned again unless they are cancelled.
+    """
+    time, value = F.col(fields.time), F.col(fields.value)
+    timeline, first = Timeline(rows, [fields.key], [fields.time, fields.order]), F.lit(EARLIEST)
+    rows = rows.select(*fields.columns, F.lit(True).alias("_is_new"))
+    if last_values is not None:
+        rows = rows.union(last_values.select(first, fields.key, first, value, F.lit(False)))
+    earlier = F.coalesce("_earlier", F.lit(0.0))
+    moves = timeline.running(rows, _earlier=previous(value)).where(F.col("_is_new") & (value != earlier))
+    moves = moves.select(fields.order, fields.key, time, (value < earlier).alias("_falls"))
+    if pending is not None:
+        moves = moves.union(pending.select(first, fields.key, time, F.lit(False)))
+
+    falls = F.col("_falls")
+    numbered = timeline.running(moves, _run=total(falls.cast("int")).before()).fillna({"_run": 0})
+    blocks = numbered.groupBy(fields.key, "_run", floor_div(time, max(interval, 1) * _INTERVALS_PER_BLOCK)).agg(
+        F.sort_array(F.collect_set(F.when(~falls, time))).alias("_rises"), F.max(F.when(falls, time)).alias("_fall")
+    )
+    runs = blocks.groupBy(fields.key, "_run").agg(
+        F.sort_array(F.collect_list("_rises")).alias("_blocks"), F.max("_fall").alias("_fall")
+    )
+    armed = runs.select(fields.key, "_fall", F.explode(_arming_times(F.col("_blocks"), interval)).alias(fields.time))
+    return armed.where(F.isnull("_fall") | (elapsed(time, F.col("_fall")) > interval)).drop("_fall")
+
+
+def _arming_times(blocks: Column, interval: int) -> Column:
+    """Of ascending times in blocks: the first, and then each first one more than ``interval`` after the last.
+
+    Appending copies an array, so each block collects its own times before they join the rest.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def after_block(armed: Column, block: Column) -> Column:
+        def after_time(own: Column, time: Column) -> Column:
+            last = F.coalesce(F.try_element_at(own, F.lit(-1)), F.try_element_at(armed, F.lit(-1)))
+            return F.when(elapsed(last, time) <= interval, own).otherwise(F.concat(own, F.array(time)))
+
+        return F.concat(armed, F.aggregate(block, none, after_time))
+
+    return F.aggregate(blocks, none, after_block)
 
 
 def high_episodes(rows: DataFrame, threshold: float = HIGH_TEMPERATURE, fields: Fields = READING) -> DataFrame:

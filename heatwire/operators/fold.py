@@ -6,7 +6,7 @@ Large keys are cut into slices that run side by side, which needs the state at t
 * If states can be merged, one pass over the slices gives those exactly.
 * Otherwise every slice is run from a guess, and again whenever the slice before it ends
   differently than was assumed. Logic that forgets the distant past, such as smoothing, settles in
-  two passes. Logic that never forgets is still exact, but advances one slice per pass.
+  a few passes. Logic that never forgets is still exact, but advances one slice per pass.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,13 +87,17 @@ def emitted(folded: DataFrame) -> DataFrame:
 
 def final_states(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that has a state: the key and the state's fields."""
-    return folded.where(F.isnotnull(_STATE) & Timeline.is_last_slice()).select(*keys, f"{_STATE}.*")
+    return live_states(last_states(folded, keys), keys)
 
 
-def with_final_output(folded: DataFrame, last_word: Callable[[Column], Column]) -> DataFrame:
-    """The emitted rows, and for each key one more: the struct that ``last_word`` makes of its final state."""
-    is_final = F.isnotnull(_STATE) & Timeline.is_last_slice()
-    return emitted(folded.withColumn(_OUTPUT, F.when(is_final, last_word(F.col(_STATE))).otherwise(F.col(_OUTPUT))))
+def last_states(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for every key of the fold, with its state in one column that is null if it was cleared."""
+    return folded.where(F.isnull(_OUTPUT) & Timeline.is_last_slice()).select(*keys, _STATE)
+
+
+def live_states(last: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`last_states` as :func:`final_states`."""
+    return last.where(F.isnotnull(_STATE)).select(*keys, f"{_STATE}.*")
 
 
 class _Sweep:

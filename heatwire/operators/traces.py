@@ -40,28 +40,32 @@ class RunningReduction(Fold):
     """Emits, at each row, a caller's ``reducer(result so far, row)``; a key's first row is its own result.
 
     The reducer works on named tuples with the fields of ``schema``, or on plain values if there is
-    only one field. It may depend on order.
+    only one field. It may depend on order. If it is ``associative``, the slices of a busy key are
+    reduced side by side in a fixed number of passes.
     """
 
-    def __init__(self, reducer: Callable, schema: str):
+    def __init__(self, reducer: Callable, schema: str, associative: bool = False):
         self.inputs = StructType.fromDDL(schema).names
         self.state = self.output = schema
         self._reducer = reducer
         self._record = namedtuple("Record", self.inputs)
+        self.merge = self.reduce if associative else None
+
+    def reduce(self, earlier: tuple, later: tuple) -> tuple:
+        if len(later) == 1:
+            return (self._reducer(earlier[0], later[0]),)
+        return self._reducer(self._record._make(earlier), self._record._make(later))
 
     def step(self, state, *values):
-        if state is None:
-            result = values
-        elif len(values) == 1:
-            result = (self._reducer(state[0], values[0]),)
-        else:
-            result = self._reducer(self._record._make(state), self._record._make(values))
+        result = values if state is None else self.reduce(state, values)
         return result, (result,)
 
 
-def running_reduce(rows: DataFrame, reducer: Callable, *columns: str, fields: Fields = READING) -> DataFrame:
+def running_reduce(
+    rows: DataFrame, reducer: Callable, *columns: str, associative: bool = False, fields: Fields = READING
+) -> DataFrame:
     """Replace ``columns`` at each arrival with the caller's :class:`RunningReduction` of the key's rows so far."""
-    logic = RunningReduction(reducer, rows.select(*columns).schema.toNullable().toDDL())
+    logic = RunningReduction(reducer, rows.select(*columns).schema.toNullable().toDDL(), associative)
     return emitted(fold(rows, [fields.key], [fields.order], logic))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -103,6 +103,71 @@ class SnapshotTable:
         return self._format.read(self._spark, self._folder / name, self._schema) if name else None
 
 
+class UpsertLog:
+    """Current rows by key, where a version stores only the keys that it changes. A key may have several rows.
+
+    Once there are ``max_versions`` to read, the next one also takes over the newest of them, as far
+    as they are of a similar size. So a large, quiet set of keys is not rewritten for a few busy ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("id",), max_versions: int = 16):
+        self._spark = spark
+        self._folder = NumberedFolder(spark, path, "version")
+        self._keys = list(keys)
+        self._max_versions = max_versions
+        self._schema: StructType | None = None
+
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Replace all rows of the keys that ``changes`` has."""
+        live = self._live(below=version)
+        self._folder.keep_only([*live, version])
+        absorbed = self._similar_in_size(list(live)) if len(live) >= self._max_versions else []
+        if absorbed:
+            changes = changes.unionByName(self._newest(absorbed, changes, "left_anti"))
+
+        def write(draft: str) -> None:
+            PARQUET.write(changes, self._folder / draft)
+            if absorbed:
+                self._folder.write_text(f"{draft}/_covers_{version}_{live[absorbed[-1]]}", "")
+
+        self._folder.publish(version, write)
+        self._schema = changes.schema
+
+    def read(self, below: int | None = None, keys_of: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or those under version ``below``, of all keys or of those in ``keys_of``."""
+        live = list(self._live(below))
+        return self._newest(live, keys_of, "left_semi") if live else None
+
+    def _live(self, below: int | None) -> dict[int, int]:
+        """The versions that no later one took over, newest first, each with the oldest that it covers."""
+        covers = dict(map(int, name.split("_")[2:]) for name in self._folder.names("version=*/_covers_*"))
+        live: dict[int, int] = {}
+        for version in self._folder.numbers(below):
+            if not live or version < min(live.values()):
+                live[version] = covers.get(version, version)
+        return live
+
+    def _similar_in_size(self, versions: list[int]) -> list[int]:
+        sizes = [self._folder.size(self._folder.name_of(version)) for version in versions]
+        taken = 1
+        while taken < len(sizes) and sizes[taken] <= 2 * sum(sizes[:taken]):
+            taken += 1
+        return versions[:taken]
+
+    def _newest(self, versions: list[int], others: DataFrame | None, how: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*(self._folder / self._folder.name_of(version) for version in versions))
+        version = F.regexp_extract("_metadata.file_path", r"(-?\d+)/[^/]*$", 1).cast("bigint")
+        rows = rows.withColumn("_version", version)
+        if others is not None:
+            wanted = others.select([F.col(key).alias(f"_{key}") for key in self._keys]).distinct()
+            rows = rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys], how)
+        if len(versions) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self._keys))
+            rows = rows.withColumn("_newest", newest).where("_version = _newest")
+        return rows.drop("_version", "_newest")
+
+
 def _upserted(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """A left and an anti join rather than a full one, which Spark could neither broadcast nor split on skew."""
     values, change = [name for name in stored.columns if name not in keys], F.col("_change")

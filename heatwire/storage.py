@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,9 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)) or []]
 
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def rename(self, old: str, new: str) -> None:
         if not self._fs.rename(self._entry(old), self._entry(new)):
             raise OSError(f"could not rename {self / old} to {self / new}")
@@ -84,11 +87,20 @@ class NumberedFolder(Folder):
     def name_of(self, number: int) -> str:
         return f"{self._label}={number}"
 
+    def numbers(self, below: int | None = None) -> list[int]:
+        """The numbers of the entries, or of those under ``below``, largest first."""
+        numbers = [int(name.partition("=")[2]) for name in self.names(f"{self._label}=*")]
+        return sorted((number for number in numbers if below is None or number < below), reverse=True)
+
     def newest(self, below: int | None = None) -> str | None:
         """The name of the entry with the largest number, or with the largest one under ``below``."""
-        numbers = [int(name.partition("=")[2]) for name in self.names(f"{self._label}=*")]
-        eligible = [number for number in numbers if below is None or number < below]
-        return self.name_of(max(eligible)) if eligible else None
+        return next(map(self.name_of, self.numbers(below)), None)
+
+    def keep_only(self, numbers: Iterable[int]) -> None:
+        """Remove the entries that this object wrote, except for these."""
+        for name in set(self._written).difference(map(self.name_of, numbers)):
+            self._written.remove(name)
+            self._remove_own(name)
 
     def publish(self, number: int, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden entry, then reveal it unless an earlier attempt got there first."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.time import MICROS_PER_SECOND
 from heatwire.model import READING, Fields
-from heatwire.operators.alerts import JUMP_DEGREES, RISE_INTERVAL_S, RiseWatch, jumps, rise_alert_rows
-from heatwire.operators.fold import emitted, final_states, fold
+from heatwire.operators.alerts import JUMP_DEGREES, RISE_INTERVAL_S, jumps, rise_alert_rows, unbroken_rises
 from heatwire.operators.grouped import latest
 from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, for_each_batch
@@ -20,8 +19,8 @@ from heatwire.streaming.job import Job
 
 def after_last_values(batch: MicroBatch, readings: DataFrame, fields: Fields = READING) -> DataFrame:
     """A micro-batch's readings, led by each key's last one from earlier batches."""
-    history = batch.with_carried("last", readings.select(fields.order, fields.key, fields.value))
-    batch.carry("last", latest(history, fields=fields))
+    history = batch.with_remembered("last", [fields.key], readings.select(fields.order, fields.key, fields.value))
+    batch.remember("last", [fields.key], latest(history, fields=fields))
     return history
 
 
@@ -31,7 +30,7 @@ def jump_alerts(
     """Emit each row whose value differs by more than the threshold from its key's previous arrival."""
 
     def handle(batch: MicroBatch) -> None:
-        sink(jumps(after_last_values(batch, batch.keep(batch.rows), fields), threshold, fields), batch.id)
+        sink(jumps(after_last_values(batch, batch.arrivals(fields.order), fields), threshold, fields), batch.id)
 
     return for_each_batch(readings.select(fields.order, fields.key, fields.value), handle, checkpoint)
 
@@ -47,8 +46,8 @@ def rise_alerts(
     """Emit each rise that no fall follows within ``interval_s`` of event time, waiting ``delay_s`` for disorder."""
 
     def handle(batch: MicroBatch) -> None:
-        deadlines = _passed_deadlines(batch, settled_rows(batch, delay_s, fields), interval_s, delay_s, fields)
-        sink(rise_alert_rows(deadlines, interval_s, fields), batch.id)
+        rises = _lasting_rises(batch, settled_rows(batch, delay_s, fields), interval_s, delay_s, fields)
+        sink(rise_alert_rows(rises, interval_s, fields), batch.id)
 
     return for_each_batch(readings.select(*fields.columns), handle, checkpoint, holds_back=True)
 
@@ -63,23 +62,24 @@ def arrival_rise_alerts(
 ) -> Job:
     """Emit each rise that no fall follows within ``interval_s`` of recorded processing time, which never falls."""
     timed, interval = replace(fields, time="arrived_us"), int(interval_s * MICROS_PER_SECOND)
-    armed_at = F.timestamp_micros(F.col("deadline") - interval).alias("armed_at")
+    armed = F.col(timed.time)
+    alert = [F.timestamp_micros(armed).alias("armed_at"), F.timestamp_micros(armed + interval).alias("fired_at")]
 
     def handle(batch: MicroBatch) -> None:
         arrivals = batch.keep(batch.rows)
         batch.move_clock(arrivals.agg(F.max(timed.time)).first()[0])
-        deadlines = _passed_deadlines(batch, arrivals, interval, 0, timed)
-        sink(deadlines.select(fields.key, armed_at, F.timestamp_micros("deadline").alias("fired_at")), batch.id)
+        sink(_lasting_rises(batch, arrivals, interval, 0, timed).select(fields.key, *alert), batch.id)
 
     stream = readings.withColumn(timed.time, F.unix_micros(arrival)).select(*timed.columns)
     return for_each_batch(stream, handle, checkpoint, holds_back=True)
 
 
-def _passed_deadlines(batch: MicroBatch, rows: DataFrame, interval: int, delay: int, fields: Fields) -> DataFrame:
-    """The deadlines passed by their own key's later rows, or by the clock that all keys move."""
-    logic = RiseWatch(interval, fields)
-    watched = batch.keep(fold(rows, [fields.key], [fields.time, fields.order], logic, batch.carried("watches")))
-    watches, deadline = final_states(watched, [fields.key]), F.col("deadline")
-    has_passed = deadline.isNotNull() & batch.has_reached(deadline, delay + 1)
-    batch.carry("watches", watches.withColumn("deadline", F.when(~has_passed, deadline)))
-    return emitted(watched).select(fields.key, deadline).union(watches.where(has_passed).select(fields.key, deadline))
+def _lasting_rises(batch: MicroBatch, rows: DataFrame, interval: int, delay: int, fields: Fields) -> DataFrame:
+    """The rises whose deadline the clock, which all keys move, has passed without a fall."""
+    keys, last_value = [fields.key], F.max_by(fields.value, F.struct(fields.time, fields.order)).alias(fields.value)
+    earlier = batch.remembered("last", keys, rows)
+    rises = batch.keep(unbroken_rises(rows, interval, fields, earlier, batch.carried("pending")))
+    has_lasted = batch.has_reached(F.col(fields.time), interval + delay + 1)
+    batch.remember("last", keys, rows.groupBy(*keys).agg(last_value))
+    batch.carry("pending", rises.where(~has_lasted))
+    return rises.where(has_lasted)

@@ -4,43 +4,60 @@ Spark's keyed state hands all of a key's rows in a micro-batch to one task, and
 late rows unseen. Where a job must order a busy key's rows, or decide lateness row by row, it runs the
 sliced table operators in ``foreachBatch`` instead. What it carries is an ordinary table under the
 checkpoint, saved by batch id, so a repeated micro-batch starts from the same place.
+
+There are two kinds. ``carry`` replaces a table of what is still open, such as windows and timers.
+``remember`` is for what every key keeps for good, and writes only the keys of the micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwire.functions.time import EARLIEST
 from heatwire.model import Fields
 from heatwire.operators.lateness import advance_clock
-from heatwire.sinks.files import BatchLog, SnapshotTable
+from heatwire.sinks.files import BatchLog, SnapshotTable, UpsertLog
 from heatwire.sources.files import follow
-from heatwire.storage import NumberedFolder, cached
+from heatwire.storage import Folder, NumberedFolder, cached
 from heatwire.streaming.job import FINISHED, Job, open_checkpoint, start
 
 # The id of the empty micro-batch that ends a bounded input.
 FINAL_BATCH = 2**63 - 1
 
 
+class _Saved:
+    """What a job keeps under its checkpoint. Each part is opened once, so that it knows what it wrote."""
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self.table = cache(lambda name: SnapshotTable(spark, folder / f"carried/{name}"))
+        self.by_key = cache(lambda name, *keys: UpsertLog(spark, folder / f"remembered/{name}", keys))
+        self._numbers = cache(lambda name: NumberedFolder(spark, folder / name, "batch", retain=3))
+
+    def number(self, name: str, below: int) -> int | None:
+        entry = self._numbers(name).newest(below)
+        return int(self._numbers(name).read_text(entry)) if entry else None
+
+    def set_number(self, name: str, value: int, batch_id: int) -> None:
+        self._numbers(name).publish(batch_id, lambda draft: self._numbers(name).write_text(draft, str(value)))
+
+
 class MicroBatch:
     """The rows of one micro-batch, with access to what earlier ones carried over.
 
     ``clock`` is one number that the stream carries forward, usually its newest event time.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, tables: Callable[[str], SnapshotTable], clocks: NumberedFolder):
+    def __init__(self, rows: DataFrame, batch_id: int, saved: _Saved):
         self.rows = rows
         self.id = batch_id
         self.is_final = batch_id == FINAL_BATCH
-        self._tables = tables
-        self._clocks = clocks
-        saved = clocks.newest(below=batch_id)
-        self.clock = int(clocks.read_text(saved)) if saved else None
+        self.clock = saved.number("clock", below=batch_id)
+        self._saved = saved
         self._caches = ExitStack()
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -49,7 +66,7 @@ class MicroBatch:
 
     def carried(self, name: str) -> DataFrame | None:
         """What the previous micro-batch carried under this name; ``None`` in the first."""
-        return self._tables(name).read(below=self.id)
+        return self._saved.table(name).read(below=self.id)
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows together with those carried under this name."""
@@ -59,7 +76,32 @@ class MicroBatch:
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save rows for the next micro-batch."""
         if not self.is_final:
-            self._tables(name).replace(rows, self.id)
+            self._saved.table(name).replace(rows, self.id)
+
+    def remembered(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """What was last remembered under this name for the keys in ``rows``; ``None`` in the first micro-batch."""
+        found = self._saved.by_key(name, *keys).read(below=self.id, keys_of=rows)
+        return None if found is None else self.keep(found)
+
+    def with_remembered(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+        """The rows together with those remembered under this name for their keys."""
+        found = self.remembered(name, keys, rows)
+        return rows if found is None else rows.unionByName(found, allowMissingColumns=True)
+
+    def remember(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+        """Replace what is remembered for the keys in ``rows``. Other keys are not touched."""
+        if not self.is_final:
+            self._saved.by_key(name, *keys).upsert(rows, self.id)
+
+    def arrivals(self, order: str) -> DataFrame:
+        """The rows, cached. Fails if one of them should have come in an earlier micro-batch."""
+        rows = self.keep(self.rows)
+        first, last = rows.agg(F.min(order), F.max(order)).first()
+        if last is not None:
+            if (earlier := self._saved.number("arrived", below=self.id)) is not None and first <= earlier:
+                raise ValueError(f"{order} {first} landed after {earlier}; files must land in arrival order")
+            self._saved.set_number("arrived", last, self.id)
+        return rows
 
     def clocked(self, fields: Fields) -> DataFrame:
         """The rows with the event-time clock that each of them met. Moves the stream's clock past them."""
@@ -71,7 +113,7 @@ class MicroBatch:
         """Move the stream's clock up to a time. It never moves back."""
         if time is not None and (self.clock is None or time > self.clock):
             self.clock = time
-            self._clocks.publish(self.id, lambda draft: self._clocks.write_text(draft, str(time)))
+            self._saved.set_number("clock", time, self.id)
 
     def has_reached(self, time: Column, wait: int = 0) -> Column:
         """Whether the clock is ``wait`` or more past a time. At the end, it always is."""
@@ -92,11 +134,10 @@ def for_each_batch(
     """Run ``handle`` on each micro-batch, and if it ``holds_back`` results, on a final empty one."""
     spark = stream.sparkSession
     folder = open_checkpoint(spark, checkpoint)
-    clocks = NumberedFolder(spark, folder / "clock", "batch", retain=3)
-    tables = cache(lambda name: SnapshotTable(spark, folder / f"carried/{name}"))
+    saved = _Saved(spark, folder)
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        with MicroBatch(rows, batch_id, tables, clocks) as batch:
+        with MicroBatch(rows, batch_id, saved) as batch:
             handle(batch)
 
     def release() -> None:

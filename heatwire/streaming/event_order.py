@@ -33,10 +33,11 @@ def moving_means(
     """Emit each row once, with the count and mean of its key's last ``length`` rows in event-time order."""
 
     def handle(batch: MicroBatch) -> None:
-        rows = batch.with_carried("recent", settled_rows(batch, delay_s, fields).withColumn("is_new", F.lit(True)))
+        settled = settled_rows(batch, delay_s, fields).withColumn("is_new", F.lit(True))
+        rows = batch.with_remembered("recent", [fields.key], settled)
         sink(moving_mean(rows, length, fields).where("is_new").drop("is_new"), batch.id)
         recent = top(rows, [fields.key], [F.desc(fields.time), F.desc(fields.order)], length - 1)
-        batch.carry("recent", recent.drop("rank").withColumn("is_new", F.lit(False)))
+        batch.remember("recent", [fields.key], recent.drop("rank").withColumn("is_new", F.lit(False)))
 
     return for_each_batch(readings.select(*fields.columns), handle, checkpoint, holds_back=True)
 

@@ -55,11 +55,10 @@ def recent_values(readings: DataFrame, sink: Sink, checkpoint: str, n: int = 5,
     in_order = F.sort_array(F.collect_list(F.struct(fields.order, fields.value)))[fields.value]
 
     def handle(batch: MicroBatch) -> None:
-        rows = batch.with_carried("recent", batch.rows.withColumn("is_new", F.lit(True)))
+        rows = batch.with_remembered("recent", [fields.key], batch.arrivals(fields.order))
         recent = batch.keep(top(rows, [fields.key], [F.desc(fields.order)], n).drop("rank"))
-        lists = recent.groupBy(fields.key).agg(in_order.alias("recent"), F.max("is_new").alias("is_new"))
-        sink(lists.where("is_new").drop("is_new"), batch.id)
-        batch.carry("recent", recent.withColumn("is_new", F.lit(False)))
+        sink(recent.groupBy(fields.key).agg(in_order.alias("recent")), batch.id)
+        batch.remember("recent", [fields.key], recent)
 
     return for_each_batch(readings.select(fields.order, fields.key, fields.value), handle, checkpoint)
 
@@ -71,15 +70,15 @@ def keys_per_band(
     band = _band_low(F.col(fields.value), width).alias("band_low")
 
     def handle(batch: MicroBatch) -> None:
-        current = batch.keep(latest(batch.with_carried("last", batch.rows), fields=fields))
-        members = current.select(band, F.lit(1).alias("change"))
-        if (earlier := batch.carried("last")) is not None:
-            members = members.union(earlier.select(band, F.lit(-1)))
-        bands = members.groupBy("band_low").agg(
-            F.count_if(F.col("change") > 0).alias("n"), F.sum("change").alias("change")
-        )
+        current = batch.keep(latest(batch.arrivals(fields.order), fields=fields))
+        moves = current.select(band, F.lit(1).alias("change"))
+        if (earlier := batch.remembered("last", [fields.key], current)) is not None:
+            moves = moves.union(earlier.select(band, F.lit(-1)))
+        members = batch.with_carried("bands", moves.withColumn("n", F.col("change")))
+        bands = batch.keep(members.groupBy("band_low").agg(F.sum("n").alias("n"), F.sum("change").alias("change")))
         sink(bands.where(F.col("change") != 0), batch.id)
-        batch.carry("last", current)
+        batch.remember("last", [fields.key], current)
+        batch.carry("bands", bands.where(F.col("n") > 0).drop("change"))
 
     return for_each_batch(readings.select(fields.order, fields.key, fields.value), handle, checkpoint)
 

@@ -1,6 +1,6 @@
 """Jobs that follow each key's rows in order and emit a result for single rows.
 
-Micro-batches must come in arrival order; the order of rows within one does not matter.
+Micro-batches must come in arrival order, or the job fails; the order of rows within one does not matter.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heatwire.functions.aggregates import Aggregate
 from heatwire.model import READING, Fields
 from heatwire.operators.changelog import Changelog, count_changes
-from heatwire.operators.fold import Fold, emitted, final_states, fold
+from heatwire.operators.fold import Fold, emitted, fold, last_states, live_states
 from heatwire.operators.grouped import top
 from heatwire.operators.timeline import Running, running, total
 from heatwire.operators.windows import count_windows, full_count_windows
@@ -51,24 +51,30 @@ def running_aggregates(
     position = F.struct(*order)
 
     def handle(batch: MicroBatch) -> None:
-        arrivals = batch.keep(batch.rows).withColumn("_is_new", F.lit(True))
-        history = batch.with_carried("so_far", arrivals)
+        arrivals = batch.arrivals(order[0]).withColumn("_is_new", F.lit(True))
+        history = batch.with_remembered("so_far", keys, arrivals)
         sink(running(history, keys, order, **on_own_column).where("_is_new").drop("_is_new"), batch.id)
         # The carried row must sort ahead of later arrivals, as the smallest value of each order column does.
         results = [spec.of_group(position).alias(name) for name, spec in on_own_column.items()]
-        batch.carry("so_far", history.groupBy(*keys).agg(*[F.min(name).alias(name) for name in order], *results))
+        earliest = [F.min(name).alias(name) for name in order]
+        batch.remember("so_far", keys, history.groupBy(*keys).agg(*earliest, *results))
 
     return for_each_batch(rows.withColumns({name: spec.value for name, spec in columns.items()}), handle, checkpoint)
 
 
+def resume_fold(batch: MicroBatch, rows: DataFrame, keys: list[str], order: list[str], logic: Fold) -> DataFrame:
+    """Fold a micro-batch's rows on from the states of their keys, and remember where that leaves them."""
+    earlier = batch.remembered("states", keys, rows)
+    folded = batch.keep(fold(rows, keys, order, logic, None if earlier is None else live_states(earlier, keys)))
+    batch.remember("states", keys, last_states(folded, keys))
+    return folded
+
+
 def process(rows: DataFrame, sink: Sink, checkpoint: str, logic: Fold, fields: Fields = READING) -> Job:
     """Run a caller's stateful function over each key's arrivals. States never expire."""
 
     def handle(batch: MicroBatch) -> None:
-        arrivals = batch.keep(batch.rows)
-        folded = batch.keep(fold(arrivals, [fields.key], [fields.order], logic, batch.carried("states")))
-        sink(emitted(folded), batch.id)
-        batch.carry("states", final_states(folded, [fields.key]))
+        sink(emitted(resume_fold(batch, batch.arrivals(fields.order), [fields.key], [fields.order], logic)), batch.id)
 
     return for_each_batch(rows.select(*dict.fromkeys([fields.key, fields.order, *logic.inputs])), handle, checkpoint)
 
@@ -84,11 +90,11 @@ def count_changelog(rows: DataFrame, sink: Sink, checkpoint: str, key: str = REA
     """Emit every change to each key's row count; see :func:`heatwire.operators.changelog.count_changes`."""
 
     def handle(batch: MicroBatch) -> None:
-        arrivals = batch.rows.withColumns({"n_before": F.lit(0), "n_after": F.lit(1)})
+        arrivals = batch.keep(batch.rows.groupBy(key).agg(F.lit(0).alias("n_before"), F.count("*").alias("n_after")))
         sums = [F.sum(name).alias(name) for name in ("n_before", "n_after")]
-        growth = batch.keep(batch.with_carried("counts", arrivals).groupBy(key).agg(*sums))
+        growth = batch.keep(batch.with_remembered("counts", [key], arrivals).groupBy(key).agg(*sums))
         sink(count_changes(growth, key), batch.id)
-        batch.carry("counts", growth.withColumn("n_before", F.col("n_after")))
+        batch.remember("counts", [key], growth.withColumn("n_before", F.col("n_after")))
 
     return for_each_batch(rows.select(key), handle, checkpoint)
 
@@ -99,12 +105,13 @@ def count_window_peaks(
     """Emit a key's peak each time ``size`` more of its rows have arrived. One row per key is carried."""
 
     def handle(batch: MicroBatch) -> None:
-        arrivals = batch.with_carried("open", batch.keep(batch.rows).withColumn("arrivals", F.lit(1)))
+        arrivals = batch.arrivals(fields.order).withColumn("arrivals", F.lit(1))
+        arrivals = batch.with_remembered("open", [fields.key], arrivals)
         windows = batch.keep(count_windows(arrivals, size, fields))
         sink(full_count_windows(windows.where(F.isnotnull(fields.value)), size, fields), batch.id)
         # A full window is carried only for its count, so it loses its value and is not sent again.
         unsent_value = F.when(F.col("arrivals") < F.col("window_no") * size, F.col(fields.value))
         newest = top(windows, [fields.key], [F.desc("window_no")], 1).withColumn(fields.value, unsent_value)
-        batch.carry("open", newest.select(*arrivals.columns))
+        batch.remember("open", [fields.key], newest.select(*arrivals.columns))
 
     return for_each_batch(readings.select(*fields.columns), handle, checkpoint)

@@ -12,7 +12,7 @@ from heatwire.jobs import databases, ingest, stores
 from heatwire.jobs.history import repair_window_peaks, store_window_peaks
 from heatwire.operators.lateness import Lateness
 from heatwire.operators.windows import TimeWindows
-from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable
+from heatwire.sinks.files import PARQUET, BatchLog, SnapshotTable, UpsertLog
 from heatwire.sinks.scratch_table import scratch_table
 from heatwire.sinks.stores import FolderStore
 from heatwire.streaming import alerts, late_data, ordered, watermarked
@@ -101,7 +101,7 @@ def test_fan_out_that_crashes_between_two_outputs(spark, feed, tmp_path, monkeyp
     with start() as job, monkeypatch.context() as patch:
         feed.land(*BATCHES[0])
         job.catch_up()
-        patch.setattr(SnapshotTable, "upsert", lambda *_: 1 / 0)
+        patch.setattr(UpsertLog, "upsert", lambda *_: 1 / 0)
         feed.land(*BATCHES[1])
         with pytest.raises(StreamingQueryException):
             job.catch_up()

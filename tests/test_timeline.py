@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from heatwire.operators.alerts import sustained_rises
+from heatwire.operators.alerts import RiseWatch, sustained_rises
 from heatwire.operators.fold import Fold, emitted, final_states, fold
 from heatwire.operators.lateness import with_clock
 from heatwire.operators.timeline import SLICE, Timeline, count, highest, lowest, nth_smallest, previous, total
+from heatwire.operators.traces import running_reduce
 from heatwire.session import MIN_SLICE_ROWS
 from tests.support import assert_rows, frame, readings, rows_of
 
@@ -125,6 +126,7 @@ def test_folds_are_exact_across_slices_arrow_batches_and_resumptions(spark, tiny
 def test_a_long_run_of_copies_does_not_make_a_fold_sequential(spark, tiny_slices, monkeypatch):
     monkeypatch.setattr("heatwire.operators.fold.materialize", lambda rows: pytest.fail("guessing was given up"))
     rows = readings(spark, [("a", 0, 9.0), *[("a", 5, 3.0)] * 200, ("a", 7, 4.0)])
+    assert_rows(final_states(fold(rows, ["id"], ["seq"], RiseWatch(10)), ["id"]), [("a", 4.0, 17)])
     assert_rows(sustained_rises(rows), [("a", 7, 17)])
 
 
@@ -133,6 +135,31 @@ def test_a_busy_key_that_never_falls_keeps_its_alerts_in_phase(spark, tiny_slice
     assert_rows(sustained_rises(rows), [("a", time, time + 10) for time in range(0, 60, 11)])
 
 
+def coldest_and_newest(rows):
+    def reducer(one, other):
+        return max(one.epoch_s, other.epoch_s), min(one.temperature, other.temperature)
+
+    return running_reduce(rows, reducer, "epoch_s", "temperature", associative=True)
+
+
+@pytest.mark.parametrize(
+    "operator, expected",
+    [
+        (sustained_rises, [("a", time, time + 10) for time in range(0, 9_000, 11)]),
+        (coldest_and_newest, [("a", time + 1, time, 1.0) for time in range(9_000)]),
+    ],
+    ids=["rises", "reducer"],
+)
+def test_more_slices_of_a_rising_key_take_no_more_jobs(spark, configure, operator, expected):
+    rows, jobs = readings(spark, [("a", time, time + 1.0) for time in range(9_000)]), []
+    for slice_rows in (1_500, 150):
+        configure(MIN_SLICE_ROWS, slice_rows)
+        spark.sparkContext.setJobGroup(group := f"{operator.__name__} {slice_rows}", "")
+        assert_rows(operator(rows), expected)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] <= jobs[0] + 2
+
+
 WHOLE_NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-40, 40)
 
 
