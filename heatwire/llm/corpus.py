@@ -49,6 +49,15 @@ def keyed_rows(documents: DataFrame, *content: Column) -> DataFrame:
     return documents.select(*key_columns(*content), F.struct("*").alias("document"))
 
 
+def attach(texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows that carry text with narrow findings about them.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them,
+    which spares sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 def edited_documents(report: DataFrame) -> DataFrame:
     """The original rows of a report with ``document`` and ``text``, carrying the edited text.
 

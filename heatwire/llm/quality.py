@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import Ragged, byte_set, split_words, text_blocks
-from heatwire.llm.corpus import KEY, bytes_of, key_columns, keyed_rows, staging
+from heatwire.llm.corpus import KEY, attach, bytes_of, key_columns, keyed_rows, staging
 from heatwire.llm.robust_covariance import RobustFit, chi_square_quantile
 from heatwire.storage import materialize
 
@@ -72,7 +72,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
     rejected = materialize(_verdicts(documents, rules).where("NOT kept").select(KEY).distinct())
-    return keyed_rows(documents, _group("lang", "source")).join(rejected, KEY, "left_anti").select("document.*")
+    return attach(keyed_rows(documents, _group("lang", "source")), rejected, KEY, "left_anti").select("document.*")
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import Ragged, bounded_spans, group_blocks, ranges
-from heatwire.llm.corpus import KEY, Stage, bytes_of, keyed_bytes, keyed_rows, staging, text_of
+from heatwire.llm.corpus import KEY, Stage, attach, bytes_of, keyed_bytes, keyed_rows, staging, text_of
 from heatwire.llm.suffix_array import SuffixSorter
 from heatwire.llm.suffix_buckets import suffix_runs
 from heatwire.session import parallelism
@@ -49,7 +49,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, bucket_
     with staging(documents.sparkSession) as stage:
         texts = keyed_bytes(documents).drop("doc_id")
         spans = materialize(_merge(_repeated_starts(texts, min_bytes, grams, bucket_bytes, stage), min_bytes))
-    joined = keyed_rows(documents).join(spans, KEY, "left").withColumn("data", bytes_of("document.text"))
+    joined = attach(keyed_rows(documents), spans, KEY, "left").withColumn("data", bytes_of("document.text"))
     cut_out = F.arrow_udf(_cut_out, "kept_bytes binary, text string")
     edited = joined.withColumn("rest", cut_out(F.when(F.isnotnull("spans"), F.col("data")), "spans"))
     return edited.select(
@@ -96,7 +96,7 @@ def _fetch_segments(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame
         data = F.substring("data", request["start"] + 1, request["n_suffixes"] + length - 1)
         return request.withField("data", data).dropFields("start", "n_suffixes")
 
-    return texts.join(requests, KEY).select(F.inline(F.transform("requests", fetch))).distinct()
+    return attach(texts, requests, KEY).select(F.inline(F.transform("requests", fetch))).distinct()
 
 
 def _sort_buckets(segments: DataFrame, length: int) -> DataFrame:
