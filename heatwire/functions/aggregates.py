@@ -42,6 +42,13 @@ class Aggregate(ABC):
         """The accumulator after one more row. Override it where that is cheaper than a merge."""
         return self.merge(state, self.start(*values))
 
+    def of_rows(self, rows: Iterator[tuple]) -> tuple:
+        """The accumulator of one or more rows. Override it where many can be taken in at once."""
+        state = self.start(*next(rows))
+        for values in rows:
+            state = self.add(state, *values)
+        return state
+
     def rows(self, state: tuple) -> list[tuple]:
         """The result; by default the accumulator itself."""
         return [state]
@@ -77,6 +84,10 @@ class Mean(Aggregate):
         mean, n = state
         return mean + (value - mean) / (n + 1), n + 1
 
+    def of_rows(self, rows):
+        (values,) = zip(*rows)
+        return sum(values) / len(values), len(values)
+
     def rows(self, state):
         return [state[:1]]
 
@@ -122,25 +133,40 @@ class Reduction(Aggregate):
         return tuple(self._reducer(self._record._make(first), self._record._make(second)))
 
 
+class Counted(Aggregate):
+    """Another aggregate's accumulator, unfinished, followed by ``n_rows``."""
+
+    def __init__(self, inner: Aggregate):
+        self.inner = inner
+        self.state = self.output = f"{inner.state}, n_rows bigint"
+
+    def start(self, *values):
+        return *self.inner.start(*values), 1
+
+    def merge(self, first, second):
+        return *self.inner.merge(first[:-1], second[:-1]), first[-1] + second[-1]
+
+    def of_rows(self, rows):
+        rows = list(rows)
+        return *self.inner.of_rows(iter(rows)), len(rows)
+
+
 def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
     """Make an aggregate with a single result value callable from SQL. Rows with a null are ignored.
 
-    ``name(x)`` needs a whole group in one task. For groups of any size, call ``name_merge`` on the
-    accumulator columns that :func:`heatwire.operators.grouped.combine` makes ahead of the shuffle.
+    ``name(x)`` takes plain values or the accumulators of :func:`heatwire.operators.grouped.accumulated`.
+    Spark gives a Python aggregate its whole group at once, so use the latter wherever a group may be large.
     """
-    result_type = arrow_struct(aggregate.output)[0].type
+    result_type, state_names = arrow_struct(aggregate.output)[0].type, arrow_struct(aggregate.state).names
 
     def finish(states: Iterator[tuple]) -> pa.Scalar:
         first = next(states, None)
         result = None if first is None else aggregate.rows(reduce(aggregate.merge, states, first))[0][0]
         return pa.scalar(result, result_type)
 
-    def of_values(*columns: pa.Array) -> pa.Scalar:
+    def of_group(*columns: pa.Array) -> pa.Scalar:
+        if pa.types.is_struct(columns[0].type) and columns[0].type.names == state_names:
+            return finish(python_rows(columns[0].drop_null().flatten()))
         return finish(aggregate.start(*values) for values in python_rows(columns) if None not in values)
 
-    def of_accumulators(*columns: pa.Array) -> pa.Scalar:
-        return finish(python_rows(columns))
-
-    returns = StructType.fromDDL(aggregate.output)[0].dataType
-    spark.udf.register(name, F.arrow_udf(of_values, returns))
-    spark.udf.register(f"{name}_merge", F.arrow_udf(of_accumulators, returns))
+    spark.udf.register(name, F.arrow_udf(of_group, StructType.fromDDL(aggregate.output)[0].dataType))

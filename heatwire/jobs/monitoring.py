@@ -2,17 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections import namedtuple
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from heatwire.model import READING, READING_SCHEMA, is_usable
 from heatwire.operators.alerts import JUMP_DEGREES, RISE_INTERVAL_S
 from heatwire.operators.lateness import Lateness
+from heatwire.operators.ranges import normal_ranges, out_of_range
+from heatwire.operators.routing import HIGH_TEMPERATURE
 from heatwire.operators.windows import TimeWindows
 from heatwire.sinks import Sink
+from heatwire.sinks.files import PARQUET
 from heatwire.sources.files import follow_readings
+from heatwire.storage import materialize
 from heatwire.streaming import alerts, event_order, late_data, wall_clock, watermarked
-from heatwire.streaming.job import Job
+from heatwire.streaming.job import Job, deliver
+from heatwire.streaming.process import MAIN, Context, KeyedProcess
 
 _RISE_CLOCKS = {"wall": wall_clock.rise_alerts, "arrival": alerts.arrival_rise_alerts, "event": alerts.rise_alerts}
+_Spell = namedtuple("_Spell", "opened_seq opened_s max_temperature is_raised")
+
+
+@dataclass(frozen=True)
+class OverheatAlarm(KeyedProcess):
+    """Raises an alarm when a sensor has stayed above ``threshold`` for ``patience_s``, and clears it when it cools.
+
+    A spell that ends sooner goes to the side output ``cancelled``.
+    """
+
+    threshold: float = HIGH_TEMPERATURE
+    patience_s: int = 60
+
+    inputs = ("seq", "temperature")
+    state = "opened_seq bigint, opened_s bigint, max_temperature double, is_raised boolean"
+    output = "opened_seq bigint, kind string, opened_s bigint, closed_s bigint, max_temperature double"
+
+    def on_row(self, context: Context, seq: int, temperature: float) -> None:
+        spell = context.state and _Spell(*context.state)
+        if temperature > self.threshold and not spell:
+            context.state = _Spell(seq, context.time, temperature, False)
+            context.set_timer(context.time + self.patience_s)
+        elif spell and temperature > spell.max_temperature:
+            context.state = spell._replace(max_temperature=temperature)
+        elif spell and temperature <= self.threshold:
+            context.state = None
+            context.cancel_timer(spell.opened_s + self.patience_s)
+            kind, output = ("cleared", MAIN) if spell.is_raised else ("cancelled", "cancelled")
+            context.emit(spell.opened_seq, kind, spell.opened_s, context.time, spell.max_temperature, to=output)
+
+    def on_timer(self, context: Context) -> None:
+        context.state = spell = _Spell(*context.state)._replace(is_raised=True)
+        context.emit(spell.opened_seq, "raised", spell.opened_s, None, spell.max_temperature)
 
 
 def watch_jumps(
@@ -43,6 +85,19 @@ def watch_silences(
     return watermarked.silences(follow_readings(spark, lines_path), sink, checkpoint, silence_s, delay_s)
 
 
+def watch_ranges(
+    spark: SparkSession, lines_path: str, history_path: str, sink: Sink, checkpoint: str, one_in: int = 100
+) -> Job:
+    """Alert on readings outside their sensor's normal range in a stored table, or from sensors that it lacks."""
+    ranges = materialize(normal_ranges(PARQUET.read(spark, history_path, READING_SCHEMA).where(is_usable()), one_in))
+
+    # Joined as a table, a micro-batch gets adaptive execution, which splits a busy sensor.
+    def flag(readings: DataFrame, batch_id: int) -> None:
+        sink(out_of_range(readings, ranges), batch_id)
+
+    return deliver(follow_readings(spark, lines_path).select(*READING.columns), flag, checkpoint)
+
+
 def follow_peaks(
     spark: SparkSession,
     lines_path: str,

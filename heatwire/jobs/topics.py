@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatwire.functions.text import csv_record, reading_text
+from heatwire.functions.time import in_seconds
 from heatwire.model import FRACTIONAL_READING_SCHEMA, READING_SCHEMA
 from heatwire.operators.grouped import counts
 from heatwire.operators.routing import query_view
 from heatwire.sinks import Sink
 from heatwire.sinks.files import CSV, SnapshotTable
 from heatwire.sources.decoding import parse_readings
-from heatwire.sources.topics import Topic, csv_messages, text_messages
+from heatwire.sources.topics import BROKER_ORDER, Topic, csv_messages, text_messages
 from heatwire.streaming.job import Job, deliver, start
 from heatwire.streaming.ordered import count_changelog
+from heatwire.streaming.sql import closed_windows
 
 TEMPERATURE_SCHEMA = "id string, temp double"
 COUNT_SCHEMA = "id string, n bigint"
@@ -40,6 +42,22 @@ def query_topic(
     return query_view(records, view, sql, **parameters)
 
 
+def follow_windows(
+    spark: SparkSession,
+    source: Topic,
+    sql: str,
+    sink: Sink,
+    checkpoint: str,
+    view: str = "readings",
+    longest_window_s: int = 60,
+    delay_s: int = 1,
+) -> Job:
+    """Answer SQL that groups a CSV topic by ``tumble_end(event_time, seconds) AS window_end``, as windows close."""
+    records = source.consume(spark, partial(csv_messages, schema=READING_SCHEMA))
+    readings = records.withColumn("epoch_s", in_seconds(F.col("epoch_s")))
+    return closed_windows(readings, sink, checkpoint, view, sql, longest_window_s, delay_s, order=BROKER_ORDER)
+
+
 def relay_as_text(spark: SparkSession, source: Topic, target: Topic, checkpoint: str) -> Job:
     """Publish every good reading of one topic to another, rendered as a text record."""
     readings = source.consume(spark, lambda records: parse_readings(text_messages(records)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heatwire.functions.aggregates import Aggregate
+from heatwire.functions.aggregates import Aggregate, Counted
 from heatwire.functions.arrow import Batches, map_batches, python_rows, python_values
 from heatwire.model import READING, Fields
 
@@ -74,10 +74,7 @@ def combine(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggrega
     def accumulate(batches: Batches) -> Iterator[tuple]:
         while chunk := list(islice(batches, _COMBINED_BATCHES)):
             for key, group in _hash_groups(pa.Table.from_batches(chunk), keys):
-                state = aggregate.start(*next(group))
-                for values in group:
-                    state = aggregate.add(state, *values)
-                yield key + state
+                yield key + aggregate.of_rows(group)
 
     arguments = [F.col(name).alias(f"_{place}") for place, name in enumerate(inputs)]
     return map_batches(rows.select(*keys, *arguments), lambda part: _batched(accumulate(part), arrow_schema), schema)
@@ -85,17 +82,35 @@ def combine(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggrega
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggregate: Aggregate) -> DataFrame:
     """The result rows of a caller's aggregate of the ``inputs`` columns, for each key."""
-    schema = keyed_schema(rows, keys, aggregate.output)
+    return merge_parts(combine(rows, keys, inputs, aggregate), keys, aggregate)
+
+
+def accumulated(rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """One row per key, on which SQL can call the registered aggregate however large the key is.
+
+    The column ``value`` holds the key's accumulator, and ``n_rows`` the number of its rows.
+    """
+    return as_accumulated(aggregate_by_key(rows, keys, [value], Counted(aggregate)), keys, value, aggregate)
+
+
+def as_accumulated(counted: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """Results of ``Counted(aggregate)`` in the form of :func:`accumulated`."""
+    return counted.select(*keys, F.struct(*StructType.fromDDL(aggregate.state).names).alias(value), "n_rows")
+
+
+def merge_parts(parts: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """The result rows of each key, from the partial accumulators that :func:`combine` makes."""
+    schema = keyed_schema(parts, keys, aggregate.output)
     arrow_schema = to_arrow_schema(schema)
 
     def finish(batches: Batches) -> Iterator[tuple]:
-        parts = chain.from_iterable(_keyed_rows(batch, len(keys)) for batch in batches)
-        for key, group in groupby(parts, itemgetter(0)):
+        states = chain.from_iterable(_keyed_rows(batch, len(keys)) for batch in batches)
+        for key, group in groupby(states, itemgetter(0)):
             state = reduce(aggregate.merge, map(itemgetter(1), group))
             yield from (key + row for row in aggregate.rows(state))
 
-    parts = combine(rows, keys, inputs, aggregate).repartition(*keys).sortWithinPartitions(*keys)
-    return map_batches(parts, lambda part: _batched(finish(part), arrow_schema), schema)
+    by_key = parts.repartition(*keys).sortWithinPartitions(*keys)
+    return map_batches(by_key, lambda part: _batched(finish(part), arrow_schema), schema)
 
 
 def keyed_schema(rows: DataFrame, keys: Sequence[str], fields: str) -> StructType:

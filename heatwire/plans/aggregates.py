@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.aggregates import Highest, Mean, register_aggregate
 from heatwire.operators import traces
-from heatwire.operators.grouped import aggregate_by_key, combine, top
+from heatwire.operators.grouped import accumulated, aggregate_by_key, top
 from heatwire.operators.routing import reshape
 from heatwire.operators.timeline import BORROWED, SLICE, Timeline, running
 from heatwire.plans import statements as sql
@@ -69,11 +69,8 @@ def sensor_count_mean(spark: SparkSession, tables: str) -> DataFrame:
     """
     readings, mean = usable_readings(spark, tables), Mean()
     register_aggregate(spark, "mean_temperature", mean)
-    statement = """
-        WITH counts AS (SELECT id, count(*) AS n FROM {readings} GROUP BY id),
-             means AS (SELECT id, mean_temperature_merge(mean, n) AS avg_temperature FROM {parts} GROUP BY id)
-        SELECT id, n, avg_temperature FROM counts JOIN means USING (id)"""
-    return spark.sql(statement, readings=readings, parts=combine(readings, ["id"], ["temperature"], mean))
+    statement = "SELECT id, n_rows AS n, mean_temperature(temperature) AS avg_temperature FROM {sensors} GROUP BY id, n"
+    return spark.sql(statement, sensors=accumulated(readings, ["id"], "temperature", mean))
 
 
 COUNT_AND_MEAN_SQL = f"""

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from heatwire.jobs import monitoring
 from heatwire.operators import alerts
 from heatwire.plans import statements as sql
-from heatwire.plans.inputs import BY_RECORDED_TIME, Backfill, usable_readings
+from heatwire.plans.inputs import BY_RECORDED_TIME, Backfill, table_path, usable_readings
+from heatwire.sinks import Sink
+from heatwire.sinks.files import BatchLog
 from heatwire.streaming import alerts as live_alerts
 from heatwire.streaming import watermarked
+from heatwire.streaming.job import Job
+from heatwire.streaming.process import MAIN, process_in_event_time
 
 _JUMP_COLUMNS = ["seq", "id", "prev_temperature", "temperature"]
 
@@ -129,3 +133,51 @@ HIGH_EPISODES_SQL = f"""
            max(epoch_s) AS end_s, count(*) AS n, max(temperature) AS max_temperature,
            arg_max_null(next_s, place) AS recovered_s
     FROM high GROUP BY id, run"""
+
+
+def overheat_alarm_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The overheating alarms that a restarted job raised and cleared, together with its side output of cancelled ones."""
+    run = Backfill(spark, tables, restart=True)
+    cancelled, alarm = BatchLog(spark, run.folder / "cancelled"), monitoring.OverheatAlarm(threshold=30, patience_s=60)
+
+    def watch(readings: DataFrame, sink: Sink, checkpoint: str) -> Job:
+        return process_in_event_time(readings, {MAIN: sink, "cancelled": cancelled.append}, checkpoint, alarm, 60)
+
+    return run.of_readings(watch).read().union(cancelled.read())
+
+
+OVERHEAT_ALARMS_SQL = f"""
+    WITH numbered AS (
+        SELECT *, count(*) FILTER (temperature <= 30) OVER (
+            PARTITION BY id ORDER BY epoch_s, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS spell
+        FROM ({sql.within_delay(sql.USABLE_READINGS, 60)})
+    ), spells AS (
+        SELECT id, first(seq ORDER BY epoch_s, seq) AS opened_seq, opened_s, max(temperature) AS highest,
+               max(epoch_s) FILTER (temperature <= 30) AS closed_s,
+               max(temperature) FILTER (epoch_s <= opened_s + 60) AS highest_at_deadline
+        FROM (SELECT *, min(epoch_s) OVER (PARTITION BY id, spell) AS opened_s FROM numbered)
+        GROUP BY id, spell, opened_s HAVING highest > 30
+    )
+    SELECT id, opened_seq, if(closed_s <= opened_s + 60, 'cancelled', 'cleared') AS kind, opened_s, closed_s,
+           highest AS max_temperature
+    FROM spells WHERE closed_s IS NOT NULL
+    UNION ALL
+    SELECT id, opened_seq, 'raised', opened_s, NULL, highest_at_deadline
+    FROM spells WHERE closed_s IS NULL OR closed_s > opened_s + 60"""
+
+
+def out_of_range_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The live readings that lie in the outer hundredths of their sensor's history, or whose sensor has none."""
+    job = partial(monitoring.watch_ranges, history_path=table_path(tables, "readings"), one_in=100)
+    return Backfill(spark, tables).of_job(job).read()
+
+
+OUT_OF_RANGE_SQL = f"""
+    WITH ranges AS (
+        SELECT id, list_sort(list(temperature))[(count(*) + 99) // 100] AS low,
+               list_reverse_sort(list(temperature))[(count(*) + 99) // 100] AS high
+        FROM ({sql.USABLE_READINGS}) GROUP BY id
+    )
+    SELECT seq, id, epoch_s, temperature, low, high,
+           CASE WHEN low IS NULL THEN 'no_history' WHEN temperature < low THEN 'below' ELSE 'above' END AS reason
+    FROM ({sql.LINE_READINGS}) LEFT JOIN ranges USING (id) WHERE low IS NULL OR temperature NOT BETWEEN low AND high"""

@@ -10,6 +10,7 @@ from heatwire.jobs import monitoring
 from heatwire.jobs.history import repair_window_peaks, store_window_peaks
 from heatwire.operators import lateness
 from heatwire.operators.lateness import Lateness
+from heatwire.operators.routing import reshape
 from heatwire.operators.windows import TimeWindows
 from heatwire.plans import statements as sql
 from heatwire.plans.inputs import Backfill, usable_readings
@@ -133,6 +134,31 @@ CORRECTED_SLIDING_PEAKS_SQL = f"""
     WHERE clock IS NULL OR clock - 1 < window_start + 75 GROUP BY ALL"""
 
 
+def window_reduce_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's lowest temperature and largest time per 15 seconds, from a user's reducer, as last corrected."""
+
+    def coldest_and_newest(earlier, later):
+        return min(earlier.temperature, later.temperature), max(earlier.epoch_s, later.epoch_s)
+
+    run = Backfill(spark, tables)
+    operator = partial(
+        late_data.reduced_windows,
+        lateness=Lateness(TimeWindows(15), delay_s=1, allowed_s=60),
+        reducer=coldest_and_newest,
+        columns=["temperature", "epoch_s"],
+        any_order=True,
+        side_output=BatchLog(spark, run.folder / "too_late").append,
+    )
+    current = run.of_readings(operator).read_current("id", "window_start")
+    return reshape(current, "id", "window_start", min_temperature="temperature", max_epoch_s="epoch_s")
+
+
+REDUCED_WINDOWS_SQL = f"""
+    SELECT id, {sql.floor_to("epoch_s", 15)} AS window_start, min(temperature) AS min_temperature,
+           max(epoch_s) AS max_epoch_s
+    FROM ({sql.clocked(sql.USABLE_READINGS)}) WHERE clock IS NULL OR clock - 1 < window_start + 75 GROUP BY ALL"""
+
+
 def drop_resends_stream(spark: SparkSession, tables: str) -> DataFrame:
     """A live feed without its resent readings, remembering each reading for a minute of event time."""
     return Backfill(spark, tables).of_readings(partial(late_data.drop_resends, delay_s=60)).read()

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwire.functions.aggregates import Highest, Mean, Reduction
+from heatwire.functions.aggregates import Highest, Mean, Reduction, register_aggregate
 from heatwire.functions.time import shifted
 from heatwire.operators.fold import Fold
 from heatwire.operators.grouped import extremes
@@ -18,6 +18,7 @@ from heatwire.plans.inputs import Backfill
 from heatwire.sinks.files import BatchLog
 from heatwire.streaming import event_order, keyed, ordered
 from heatwire.streaming.job import deliver
+from heatwire.streaming.sql import aggregate_changelog
 
 
 class PairWithPrevious(Fold):
@@ -127,6 +128,19 @@ def mean_changelog_stream(spark: SparkSession, tables: str) -> DataFrame:
 MEAN_CHANGES_SQL = sql.mean_changes(sql.LINE_READINGS)
 
 
+def user_aggregate_sql_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """What a consumer holds after following, change by change, a user's aggregate called in SQL on a live feed."""
+    register_aggregate(spark, "mean_temperature", Mean())
+    statement = "SELECT id, mean_temperature(temperature) AS avg_temperature FROM live_readings GROUP BY id"
+    operator = partial(aggregate_changelog, view="live_readings", sql=statement, aggregate=Mean())
+    changes = Backfill(spark, tables).of_lines(operator).read()
+    return changes.groupBy("id").agg(
+        F.max_by("avg_temperature", "change_no").alias("avg_temperature"),
+        F.count_if("is_add").alias("n_added"),
+        F.count_if(~F.col("is_add")).alias("n_retracted"),
+    )
+
+
 def top_two_changelog_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's two highest temperatures, a user-defined table aggregate, as retractions and additions."""
     changes = Backfill(spark, tables).of_lines(partial(ordered.aggregate_changes, aggregate=Highest(2)))

@@ -96,4 +96,5 @@ TOPIC_TEXTS = """(
     SELECT DISTINCT partition_no, msg_offset, appended_at,
            coalesce(try(decode(payload)), replace(decode(payload, 'replace'), '?', chr(65533))) AS line
     FROM sensor_topic)"""
-VALID_TOPIC_TEXTS = "(SELECT DISTINCT partition_no, msg_offset, try(decode(payload)) AS line FROM sensor_topic)"
+VALID_TOPIC_TEXTS = """(
+    SELECT DISTINCT partition_no, msg_offset, appended_at, try(decode(payload)) AS line FROM sensor_topic)"""

@@ -52,6 +52,30 @@ TOPIC_ONE_SENSOR_SQL = f"""
     FROM ({sql.csv_records(sql.VALID_TOPIC_TEXTS, whole_time=True)}) WHERE id = '{_SENSOR}'"""
 
 
+def topic_window_sql_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's count and mean per ten seconds, from windowed SQL over the topic as an event-time table."""
+    run = Backfill(spark, tables)
+    statement = """
+        SELECT id, tumble_end(event_time, 10) AS window_end, count(*) AS n, avg(temperature) AS avg_temperature
+        FROM timed_readings GROUP BY id, window_end"""
+
+    def start(topic: Topic) -> Job:
+        return topics.follow_windows(spark, topic, statement, run.log.append, run.checkpoint, "timed_readings", 10)
+
+    run.over_topic(start)
+    return run.log.read()
+
+
+TOPIC_WINDOW_STATS_SQL = f"""
+    WITH timed AS (
+        SELECT id, temperature, if(time_s >= 100000000000, time_s // 1000, time_s) AS epoch_s, max(epoch_s) OVER (
+            ORDER BY appended_at, partition_no, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+        FROM ({sql.csv_records(sql.VALID_TOPIC_TEXTS, whole_time=True)})
+    )
+    SELECT id, {sql.floor_to("epoch_s", 10)} + 10 AS window_end, count(*) AS n, avg(temperature) AS avg_temperature
+    FROM timed WHERE clock IS NULL OR clock <= window_end GROUP BY ALL"""
+
+
 def topic_relay_text(spark: SparkSession, tables: str) -> DataFrame:
     """The messages that a restarted relay published: every good reading as a text record."""
     run = Backfill(spark, tables, restart=True)

@@ -13,6 +13,7 @@ from heatwire.jobs import monitoring
 from heatwire.jobs.history import read_rollups, store_rollups
 from heatwire.model import Fields, is_usable
 from heatwire.operators import windows
+from heatwire.operators.resampling import resample
 from heatwire.operators.windows import TimeWindows
 from heatwire.plans import statements as sql
 from heatwire.plans.inputs import BY_RECORDED_TIME, Backfill, read_table, usable_readings
@@ -132,6 +133,23 @@ ROLLUPS_SQL = f"""
     FROM (SELECT *, unnest([60, 3600, 86400]) AS grain_s FROM ({sql.USABLE_READINGS})) GROUP BY ALL"""
 
 
+def resample_temperatures(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sensor's history on one ten-second grid, interpolated across gaps of up to a minute."""
+    return resample(usable_readings(spark, tables), step_s=10, max_gap_s=60)
+
+
+RESAMPLED_TEMPERATURES_SQL = f"""
+    WITH points AS (
+        SELECT id, epoch_s, arg_max(temperature, seq) AS measured, lead(epoch_s) OVER by_time AS next_s,
+               lead(arg_max(temperature, seq)) OVER by_time AS next_measured
+        FROM ({sql.USABLE_READINGS}) GROUP BY id, epoch_s WINDOW by_time AS (PARTITION BY id ORDER BY epoch_s)
+    )
+    SELECT id, grid_s, measured + coalesce((next_measured - measured) * (grid_s - epoch_s) / (next_s - epoch_s), 0)
+           AS temperature, grid_s > epoch_s AS interpolated
+    FROM (SELECT *, unnest(range(epoch_s, if(next_s - epoch_s <= 60, next_s, epoch_s + 1))) AS grid_s FROM points)
+    WHERE grid_s % 10 = 0"""
+
+
 def tumble_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's count and mean per ten seconds of a live feed, waiting one second for stragglers."""
     return Backfill(spark, tables).of_job(partial(monitoring.follow_stats, size_s=10, delay_s=1)).read()

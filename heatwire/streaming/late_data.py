@@ -6,10 +6,16 @@ drops, and its de-duplication keeps any one of the copies in a micro-batch rathe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import namedtuple
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatwire.functions.aggregates import Aggregate
 from heatwire.model import READING, Fields
+from heatwire.operators.fold import Fold, final_states, fold
+from heatwire.operators.grouped import combine, merge_parts
 from heatwire.operators.lateness import LATE_UPDATE, Lateness, accepted, expired, within_delay
 from heatwire.operators.windows import as_peak, peak_row
 from heatwire.sinks import Sink
@@ -30,32 +36,45 @@ def corrected_peaks(
     ``late_updates`` counts the late rows that a window has taken. It is forgotten when its allowed
     lateness is over, and from then on its rows go to ``side_output``.
     """
-    start = F.col("window_start")
-    fires_after = lateness.windows.size_s + lateness.delay_s
 
-    def handle(batch: MicroBatch) -> None:
-        classified = lateness.classify(batch.clocked(fields), fields)
-        arrivals = accepted(classified).select(
-            *fields.columns,
-            start,
-            (F.col("timing") == LATE_UPDATE).cast("bigint").alias("late_updates"),
-            F.lit(True).alias("is_unsent"),
-        )
-        windows = batch.keep(
-            batch.with_carried("windows", arrivals)
-            .groupBy(fields.key, start)
-            .agg(*peak_row(fields), F.sum("late_updates").alias("late_updates"), F.max("is_unsent").alias("is_unsent"))
-        )
-        has_fired = batch.has_reached(start, fires_after)
-        has_expired = batch.has_reached(start, fires_after + lateness.allowed_s)
+    def update(arrivals: DataFrame, windows: DataFrame | None) -> DataFrame:
+        is_late = (F.col("timing") == LATE_UPDATE).cast("bigint").alias("late_updates")
+        parts = arrivals.select(*fields.columns, "window_start", is_late, "is_unsent")
+        tallies = [F.sum("late_updates").alias("late_updates"), F.max("is_unsent").alias("is_unsent")]
+        parts = parts if windows is None else parts.unionByName(windows)
+        return parts.groupBy(fields.key, "window_start").agg(*peak_row(fields), *tallies)
+
+    needed, results = readings.select(*fields.columns), [*as_peak(fields), "late_updates"]
+    return _corrected_windows(needed, update, results, sink, side_output, checkpoint, lateness, fields)
 
-        due = windows.where(has_fired & F.col("is_unsent"))
-        sink(due.select(fields.key, start, *as_peak(fields), "late_updates"), batch.id)
-        if side_output:
-            side_output(expired(classified), batch.id)
-        batch.carry("windows", windows.where(~has_expired).withColumn("is_unsent", ~has_fired))
 
-    return for_each_batch(readings.select(*fields.columns), handle, checkpoint, holds_back=True)
+def reduced_windows(
+    readings: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    lateness: Lateness,
+    reducer: Callable[[tuple, tuple], tuple],
+    columns: Sequence[str],
+    any_order: bool = False,
+    side_output: Sink | None = None,
+    fields: Fields = READING,
+) -> Job:
+    """Like :func:`corrected_peaks`, with a caller's ``reducer(earlier, later)`` of named tuples of ``columns``.
+
+    Rows are reduced in arrival order. If the result is the same in ``any_order`` and grouping, say so:
+    they are then reduced where they lie, and only one record per task and window is shuffled.
+    """
+    window = [fields.key, "window_start"]
+    logic = _WindowReduction(reducer, readings.select(*columns))
+
+    def update(arrivals: DataFrame, windows: DataFrame | None) -> DataFrame:
+        if not any_order:
+            return final_states(fold(arrivals, window, [fields.order], _InOrder(logic), windows), window)
+        parts = combine(arrivals, window, logic.inputs, logic)
+        return merge_parts(parts if windows is None else parts.unionByName(windows), window, logic)
+
+    needed = readings.select(*dict.fromkeys([fields.order, fields.key, fields.time, *columns]))
+    return _corrected_windows(needed, update, columns, sink, side_output, checkpoint, lateness, fields)
 
 
 def late_rows(readings: DataFrame, sink: Sink, checkpoint: str, lateness: Lateness, fields: Fields = READING) -> Job:
@@ -85,3 +104,62 @@ def drop_resends(readings: DataFrame, sink: Sink, checkpoint: str, delay_s: int
         batch.carry("seen", firsts.where(~is_too_old).withColumn("is_new", F.lit(False)))
 
     return for_each_batch(readings.select(*fields.columns), handle, checkpoint)
+
+
+def _corrected_windows(
+    rows: DataFrame,
+    update: Callable[[DataFrame, DataFrame | None], DataFrame],
+    results: Sequence[Column | str],
+    sink: Sink,
+    side_output: Sink | None,
+    checkpoint: str,
+    lateness: Lateness,
+    fields: Fields,
+) -> Job:
+    """``update`` merges accepted rows into the open windows. One that took a row must come out ``is_unsent``."""
+    start = F.col("window_start")
+    fires_after = lateness.windows.size_s + lateness.delay_s
+
+    def handle(batch: MicroBatch) -> None:
+        classified = lateness.classify(batch.clocked(fields), fields)
+        arrivals = accepted(classified).withColumn("is_unsent", F.lit(True))
+        windows = batch.keep(update(arrivals, batch.carried("windows")))
+        has_fired = batch.has_reached(start, fires_after)
+        has_expired = batch.has_reached(start, fires_after + lateness.allowed_s)
+
+        sink(windows.where(has_fired & F.col("is_unsent")).select(fields.key, start, *results), batch.id)
+        if side_output:
+            side_output(expired(classified), batch.id)
+        batch.carry("windows", windows.where(~has_expired).withColumn("is_unsent", ~has_fired))
+
+    return for_each_batch(rows, handle, checkpoint, holds_back=True)
+
+
+class _WindowReduction(Aggregate):
+    """A caller's reduction of the columns of ``records``, followed by the flag ``is_unsent``."""
+
+    def __init__(self, reducer: Callable[[tuple, tuple], tuple], records: DataFrame):
+        self.inputs = [*records.columns, "is_unsent"]
+        self.state = self.output = f"{records.schema.toNullable().toDDL()}, is_unsent boolean"
+        self._reducer = reducer
+        self._record = namedtuple("Record", records.columns)
+
+    def start(self, *values):
+        return values
+
+    def merge(self, first, second):
+        return *self._reducer(self._record._make(first[:-1]), self._record._make(second[:-1])), first[-1] or second[-1]
+
+
+class _InOrder(Fold):
+    """Applies a reduction strictly from the left, and emits nothing."""
+
+    output = "unused boolean"
+
+    def __init__(self, reduction: _WindowReduction):
+        self.inputs = reduction.inputs
+        self.state = reduction.state
+        self._reduction = reduction
+
+    def step(self, state, *values):
+        return values if state is None else self._reduction.merge(state, values), ()

@@ -42,7 +42,7 @@ def test_small_versions_are_merged_while_a_large_one_is_left_alone(spark, tmp_pa
         log.upsert(frame(spark, rows, SCHEMA).coalesce(1), version)
     log.upsert(frame(spark, [("repeated version", 0)], SCHEMA), 5)
     assert {path.name for path in tmp_path.iterdir()} == {f"version={version}" for version in (0, 3, 4, 5)}
-    assert pq.read_table(tmp_path / "version=5").num_rows == 3
+    assert [pq.read_table(tmp_path / f"version={version}").num_rows for version in (3, 4, 5)] == [4, 1, 2]
 
     reopened, wanted = UpsertLog(spark, str(tmp_path)), frame(spark, [("a", 0), (None, 0), (None, 0)], SCHEMA)
     assert_rows(reopened.read(), [("sensor_0", 4), *fleet[1:], ("a", 5), (None, 6)])
