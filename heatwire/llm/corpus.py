@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwire.session import unless_set
-from heatwire.storage import scratch
+from heatwire.storage import Folder, scratch
 
 # Identifies and orders documents even where ids are null or repeated. Never null.
 KEY = ["key_id", "key_hash"]
 
-Stage = Callable[[DataFrame], DataFrame]
-
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -74,18 +72,33 @@ def edited_documents(report: DataFrame) -> DataFrame:
     return report.select(F.inline(row))
 
 
+class Stage:
+    """Writes rows to shared storage and reads them back. See :func:`staging`."""
+
+    def __init__(self, folder: Folder, at_exit: ExitStack):
+        self._folder = folder
+        self._at_exit = at_exit
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        path = self._folder / uuid.uuid4().hex
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Stage rows that were just shuffled by ``key`` as a bucketed table, which joins on it without moving."""
+        spark, name = rows.sparkSession, f"heatwire_{uuid.uuid4().hex}"
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=self._folder / name)
+        self._at_exit.callback(spark.sql, f"DROP TABLE {name}")
+        return spark.table(name)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Offer a function that writes rows to shared storage and reads them back, for the length of the block.
+    """Intermediate tables that last for the length of the block.
 
-    Such tables survive the loss of executors, so the shuffle files behind each are freed at once.
+    They survive the loss of executors, so the shuffle files behind each are freed at once.
     """
-    numbers = count()
-    with scratch(spark) as folder, unless_set(spark, _FREE_SHUFFLES):
-
-        def stage(rows: DataFrame) -> DataFrame:
-            path = folder / f"step-{next(numbers)}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield stage
+    with scratch(spark) as folder, unless_set(spark, _FREE_SHUFFLES), ExitStack() as at_exit:
+        yield Stage(folder, at_exit)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import BLOCK_BYTES, text_blocks
 from heatwire.llm.components import connected_components
-from heatwire.llm.corpus import KEY, Stage, key_columns, keyed_rows, staging, text_of
+from heatwire.llm.corpus import KEY, Stage, attach, key_columns, keyed_rows, staging, text_of
 from heatwire.llm.shingles import Weighting, fit_weighting
 from heatwire.llm.similarity_links import reach_of, verified_links
 from heatwire.llm.weighted_sampling import band_hashes, weighted_samples
@@ -76,16 +76,17 @@ def drop_near_duplicates(documents: DataFrame, matching: NearMatching = NearMatc
 
 def _classes(documents: DataFrame, matching: NearMatching) -> DataFrame:
     """Per distinct text: ``digest``, the key of its ``first`` document, and that of its class's ``keeper``."""
-    rows = documents.select("doc_id", text_of().alias("text"))
-    copies = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    copies = documents.groupBy(_digest(text_of())).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first(text_of()).alias("text")
+    )
     distinct = copies.select(
         F.monotonically_increasing_id().alias("node"),
         F.struct(*key_columns()).alias("first"),
         F.make_valid_utf8("text").cast("binary").alias("data"),
-        *(_digest(F.col("text")), "doc_id", "copies"),
+        *("digest", "doc_id", "copies"),
     )
     with staging(documents.sparkSession) as stage:
-        texts = stage(distinct)
+        texts = stage.bucketed(distinct, "digest")
         labelled = stage(_with_labels(texts.drop("data"), _label_similar_texts(texts, matching, stage)))
         classes = labelled.groupBy("label").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"), F.min("first").alias("keeper")
@@ -97,16 +98,18 @@ def _classes(documents: DataFrame, matching: NearMatching) -> DataFrame:
 def _label_similar_texts(texts: DataFrame, matching: NearMatching, stage: Stage) -> DataFrame:
     weighting = fit_weighting(texts, matching.shingle_words, matching.rare_texts, matching.rare_share)
     members = _shared_buckets(texts, weighting, matching, stage)
-    involved = stage(texts.select("node", "data").join(members.select("node").distinct(), "node"))
+    wanted = texts.select("node", "digest").join(members.select("node").distinct(), "node")
+    fetched = attach(texts.select("digest", "data"), wanted, "digest").select("node", "data")
+    involved = stage.bucketed(fetched.repartition("node"), "node")
 
     def link(groups: DataFrame) -> DataFrame:
-        return verified_links(stage(groups), involved, weighting, matching.threshold, matching.tile_bytes)
+        return verified_links(stage(groups), involved, weighting, matching.threshold, matching.tile_bytes, stage)
 
     labels = connected_components(link(_stars(members, stage)), stage)
     labelled = stage(_with_labels(members, labels))
     mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
     unsettled = stage(labelled.join(stage(mixed), "bucket", "left_semi"))
-    unsettled_texts = involved.join(unsettled.select("node", "label").distinct(), "node")
+    unsettled_texts = attach(involved, unsettled.select("node", "label").distinct(), "node")
     hopeful = stage(unsettled.join(reach_of(unsettled_texts, weighting, matching.threshold, stage), "node"))
     return connected_components(link(_outsiders(hopeful, stage)).union(labels), stage)
 

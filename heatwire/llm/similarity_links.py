@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import Ragged, group_blocks, ranges, text_blocks
 from heatwire.llm.components import component_roots
-from heatwire.llm.corpus import Stage
+from heatwire.llm.corpus import Stage, attach
 from heatwire.llm.shingles import Weighting
 from heatwire.session import parallelism
 
@@ -23,7 +23,7 @@ _ROUNDING = 1 - 1e-9
 
 
 def verified_links(
-    groups: DataFrame, texts: DataFrame, weighting: Weighting, threshold: float, tile_bytes: int
+    groups: DataFrame, texts: DataFrame, weighting: Weighting, threshold: float, tile_bytes: int, stage: Stage
 ) -> DataFrame:
     """Links (``left``, ``right``) between the labels of similar texts.
 
@@ -37,13 +37,13 @@ def verified_links(
         F.least(F.ceil(F.sum(size) / tile_bytes), F.count("*")).alias("columns"),
         (F.min("label") != F.max("label")).alias("undecided"),
     )
-    gridded = groups.join(grids.where("undecided AND rows > 0"), "group")
+    gridded = groups.join(stage(grids.where("undecided AND rows > 0")), "group")
     own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("rows", "columns"))
     all_rows, all_columns = (F.explode(F.sequence(F.lit(0), F.col(side) - 1)) for side in ("rows", "columns"))
     probes = gridded.where("probe").select("node", "label", "group", own_row, all_columns, F.lit(True))
     targets = gridded.select("node", "label", "group", all_rows, own_column, F.lit(False))
     tile = ["group", "row", "column"]
-    tiles = probes.union(targets).toDF("node", "label", *tile, "probe").join(texts.select("node", "data"), "node")
+    tiles = attach(texts, probes.union(targets).toDF("node", "label", *tile, "probe"), "node")
 
     def verify(batches: Batches) -> Batches:
         for block, data, bounds in group_blocks(batches, tile):
