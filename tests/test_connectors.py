@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest.mock import MagicMock, call
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
@@ -115,6 +116,16 @@ def test_other_databases(spark):
         JdbcTable(spark, "jdbc:unknown://db.invalid/x", "t", COUNTS)
 
 
+def test_the_postgresql_statements_upsert_in_an_engine_with_the_same_syntax(spark):
+    table = JdbcTable(spark, "jdbc:postgresql://db.invalid/x", "t", COUNTS)
+    with duckdb.connect() as engine:
+        engine.execute("CREATE TABLE t AS FROM (VALUES ('a', 1), ('a', 1), ('b', 1)) v(id, num)")
+        engine.execute("CREATE TABLE s AS FROM (VALUES ('a', 2), ('b ', 3)) v(id, num)")
+        for statement in table.upsert_statements("s", ["id"]):
+            engine.execute(statement)
+        assert_rows(engine.sql("FROM t").fetchall(), [("a", 2), ("a", 2), ("b", 1), ("b ", 3)])
+
+
 def test_a_task_opens_one_connection_and_closes_it_also_on_failure(spark, tmp_path):
     journal = tmp_path / "journal"
 
