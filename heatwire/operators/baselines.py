@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from heatwire.functions.arrow import Batches, group_starts, map_batches
+from heatwire.functions.arrow import Batches, group_starts
 from heatwire.model import READING, Fields
 from heatwire.operators.grouped import keyed_schema
 from heatwire.session import MIN_SLICE_ROWS
@@ -48,7 +48,7 @@ def _clip_within_tasks(histogram: DataFrame, key: str, deviations: float) -> Dat
         return pa.record_batch([bins[key].take(starts), *results], schema=arrow_schema)
 
     together = histogram.repartition(key).sortWithinPartitions(F.xxhash64(key), key)
-    return map_batches(together, lambda batches: map(clip, _with_whole_keys(batches, key)), schema)
+    return together.mapInArrow(lambda batches: map(clip, _with_whole_keys(batches, key)), schema)
 
 
 def _with_whole_keys(batches: Batches, key: str) -> Batches:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heatwire.functions.arrow import Batches, group_starts, map_batches, python_rows
+from heatwire.functions.arrow import Batches, group_starts, python_rows
 from heatwire.operators.timeline import SLICE, Timeline
 from heatwire.storage import materialize
 
@@ -121,7 +121,7 @@ class _Sweep:
             heads = pa.Table.from_batches([self._state_batch(known.items())]).select([*self.group, _STATE])
             steps = steps.unionByName(steps.sparkSession.createDataFrame(heads), allowMissingColumns=True)
         ordered = steps.repartition(*self.group).sortWithinPartitions(*self.group, F.isnull(_STATE), *self.order)
-        return map_batches(ordered, self._walk, self.schema)
+        return ordered.mapInArrow(self._walk, self.schema)
 
     def end_states(self, steps: DataFrame, starts: States) -> States:
         ends = self.run(steps, starts).where(F.isnull(_OUTPUT)).select(*self.group, _STATE).toArrow()

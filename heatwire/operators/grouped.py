@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heatwire.functions.aggregates import Aggregate, Counted
-from heatwire.functions.arrow import Batches, map_batches, python_rows, python_values
+from heatwire.functions.arrow import Batches, python_rows, python_values
 from heatwire.model import READING, Fields
 
 # How many Arrow batches a task combines at a time, and how many result rows it passes on at a time.
@@ -77,7 +77,7 @@ def combine(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggrega
                 yield key + aggregate.of_rows(group)
 
     arguments = [F.col(name).alias(f"_{place}") for place, name in enumerate(inputs)]
-    return map_batches(rows.select(*keys, *arguments), lambda part: _batched(accumulate(part), arrow_schema), schema)
+    return rows.select(*keys, *arguments).mapInArrow(lambda part: _batched(accumulate(part), arrow_schema), schema)
 
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggregate: Aggregate) -> DataFrame:
@@ -110,7 +110,7 @@ def merge_parts(parts: DataFrame, keys: Sequence[str], aggregate: Aggregate) ->
             yield from (key + row for row in aggregate.rows(state))
 
     by_key = parts.repartition(*keys).sortWithinPartitions(*keys)
-    return map_batches(by_key, lambda part: _batched(finish(part), arrow_schema), schema)
+    return by_key.mapInArrow(lambda part: _batched(finish(part), arrow_schema), schema)
 
 
 def keyed_schema(rows: DataFrame, keys: Sequence[str], fields: str) -> StructType:

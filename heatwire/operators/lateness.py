@@ -7,7 +7,7 @@ micro-batches, this depends on the data alone, so a live run and a replay agree
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -72,8 +72,10 @@ def with_clock(rows: DataFrame, fields: Fields = READING) -> DataFrame:
     return advance_clock(rows, None, fields)[0]
 
 
-def advance_clock(rows: DataFrame, start: int | None, fields: Fields = READING) -> tuple[DataFrame, int | None]:
-    """Add the ``CLOCK`` to rows that arrive when it reads ``start``, and also return their newest time.
+def advance_clock(
+    rows: DataFrame, start: int | None, fields: Fields = READING
+) -> tuple[DataFrame, Callable[[], int | None]]:
+    """Add the ``CLOCK`` to rows that arrive when it reads ``start``. Also gives a function for their newest time.
 
     The clock is a step function of arrival order with at most one step per distinct event time.
     When those are few enough, the steps are broadcast and no row is shuffled. Otherwise the rows go
@@ -82,15 +84,16 @@ def advance_clock(rows: DataFrame, start: int | None, fields: Fields = READING)
     limit = MAX_CLOCK_STEPS.of(rows.sparkSession)
     first_arrivals = rows.groupBy(fields.time).agg(F.min(fields.order).alias(fields.order))
     firsts = first_arrivals.limit(limit + 1).toArrow().sort_by(fields.order)
+    arrivals, times = firsts[fields.order].to_numpy(), firsts[fields.time].to_numpy()
 
-    if firsts.num_rows > limit:
+    if len(times) > limit:
         clocked = running(rows, [], [fields.order], **{CLOCK: highest(F.col(fields.time)).before()})
-        newest = rows.agg(F.max(fields.time)).first()[0]
     else:
-        arrivals, times = firsts[fields.order].to_numpy(), firsts[fields.time].to_numpy()
         is_step = times == np.maximum.accumulate(times)
         clocked = with_step_value(rows, CLOCK, F.col(fields.order), arrivals[is_step], times[is_step])
-        newest = int(times.max()) if len(times) else None
+
+    def newest() -> int | None:
+        return rows.agg(F.max(fields.time)).first()[0] if len(times) > limit else max(times.tolist(), default=None)
 
     return clocked.withColumn(CLOCK, F.greatest(CLOCK, F.lit(start))), newest
 

@@ -22,7 +22,7 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwire.functions.arrow import Batches, map_batches, python_values
+from heatwire.functions.arrow import Batches, python_values
 from heatwire.storage import Folder
 
 # Writes the entries with the given keys and values to a collection.
@@ -46,7 +46,7 @@ def put_entries(entries: DataFrame, batch_id: int, store: Store, collection: str
                     put(collection, python_values(batch["key"]), python_values(batch["value"]))
         return iter(())
 
-    map_batches(entries.select("key", "value"), send, "sent bigint").write.save(format="noop", mode="append")
+    entries.select("key", "value").mapInArrow(send, "sent bigint").write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return parse_csv(read_text(spark, path), schema)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a bounded micro-batch takes."""
+    return BATCH_BYTES_PER_TASK.of(spark) * parallelism(spark)
+
+
 def follow_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as they land. A backlog is taken in bounded micro-batches, oldest first."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK.of(spark) * parallelism(spark))
-    return reader.schema("line string").text(path, recursiveFileLookup=True)
+    """The lines of text files as they land."""
+    return follow_bounded(spark, path, "text", "line string")
+
+
+def follow_bounded(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
+    """Files as they land. A backlog is taken in bounded micro-batches, oldest first."""
+    options = {"maxBytesPerTrigger": batch_bytes(spark), "recursiveFileLookup": True}
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def follow(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatwire.functions.arrow import Batches, map_batches
+from heatwire.functions.arrow import Batches
 from heatwire.functions.text import decode_utf8
 from heatwire.functions.time import floor_div
 from heatwire.model import RECORD_SCHEMA
 from heatwire.sources.decoding import parse_csv
-from heatwire.sources.files import follow
+from heatwire.sources.files import batch_bytes, follow_bounded
 
 POSITION = ["partition_no", "msg_offset"]
 BROKER_ORDER = ("appended_at", *POSITION)
@@ -29,6 +29,8 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 # One row of state flags which of this many consecutive offsets have been delivered.
 _BLOCK_OFFSETS = 1 << 14
+# A generous size of one record, to turn a bound on bytes into one on offsets.
+_RECORD_BYTES = 256
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -55,7 +57,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        bounded = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_bytes(spark) // _RECORD_BYTES}
+        options = {"subscribe": self.name, **bounded, **self._connection()}
         return decode(from_kafka(spark.readStream.format("kafka").options(**options).load()))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -76,10 +79,10 @@ class FolderTopic:
     path: str
 
     def consume(self, spark: SparkSession, decode: Decoder) -> DataFrame:
-        decoded = decode(follow(spark, self.path, RECORD_SCHEMA))
+        decoded = decode(follow_bounded(spark, self.path, "parquet", RECORD_SCHEMA))
         # As one text, a record passes through pandas without losing nulls, precision or time zones.
         packed = decoded.select(*POSITION, F.to_json(F.struct("*"), _EXACT_JSON).alias("record"))
-        thinned = map_batches(packed, _drop_nearby_copies, packed.schema)
+        thinned = packed.mapInArrow(_drop_nearby_copies, packed.schema)
         blocks = thinned.withColumn("block", floor_div(F.col("msg_offset"), _BLOCK_OFFSETS))
         first = blocks.groupBy("partition_no", "block").applyInPandasWithState(
             _first_deliveries, "record string", "delivered binary", "append", GroupStateTimeout.NoTimeout

@@ -106,7 +106,7 @@ class MicroBatch:
     def clocked(self, fields: Fields) -> DataFrame:
         """The rows with the event-time clock that each of them met. Moves the stream's clock past them."""
         rows, newest = advance_clock(self.keep(self.rows), self.clock, fields)
-        self.move_clock(newest)
+        self.move_clock(newest())
         return rows
 
     def move_clock(self, time: int | None) -> None:

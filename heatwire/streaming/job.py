@@ -22,7 +22,6 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted file system, the default manager starts a process for every file that it renames.
 _LOCAL_FILES = {
@@ -30,6 +29,8 @@ _LOCAL_FILES = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# Readings are narrow, so a limit on rows bounds an Arrow batch. Checking its bytes too slows transfers severalfold.
+_NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _POLL_S = 0.05
 
 
@@ -107,7 +108,7 @@ class WallClockJob(Job):
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query that saves its progress in ``checkpoint``, a folder in shared storage."""
-    settings = dict(_STATE_STORE)
+    settings = _STATE_STORE | _NARROW_ROWS
     if open_checkpoint(spark, checkpoint).is_local:
         settings.update(_LOCAL_FILES)
     if runs_in_one_process(spark):
