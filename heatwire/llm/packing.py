@@ -38,7 +38,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    # The size of a plan is bounded by the sequence length, however many documents there are.
+    # A plan has at most a few dozen patterns for each possible length, however many documents there are.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_packing(histogram))))
     placed = _rank_within_length(pieces).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.select(

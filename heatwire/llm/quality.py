@@ -62,8 +62,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     base rules. Without enough peers, ``distance`` is null and the base rules alone decide.
 
     A null or empty text has no words and fails. Long texts are measured whole. A null language or
-    source is a group of its own. Every row counts and is reported, whatever its id or however often
-    it repeats. Further columns are ignored, and an empty table gives no rows.
+    source is a group of its own. Every row is reported, whatever its id; copies get the same verdict
+    and count once in an estimate. Further columns are ignored, and an empty table gives no rows.
     """
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return _verdicts(documents, rules).select("doc_id", *measures, "base_failed", "kept", "distance")

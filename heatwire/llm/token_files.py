@@ -53,7 +53,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             yield pa.RecordBatch.from_pylist([_write_shard(root, chain([first], blocks), encoder(), end_id)])
 
     order = [F.asc_nulls_last("doc_id"), "key_hash"]
-    ordered = keyed_bytes(documents).repartitionByRange(shards or parallelism(spark), *order).sortWithinPartitions(order)
+    ranged = keyed_bytes(documents).repartitionByRange(shards or parallelism(spark), *order)
+    ordered = ranged.sortWithinPartitions(order)
     with staging(spark) as stage:
         written = stage(ordered.mapInArrow(write, "shard long, name string, dtype string, n_docs long, n_tokens long"))
         base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

@@ -22,7 +22,8 @@ def test_base_phrases_on_odd_and_stored_rows(spark, stored_rows):
     rows = [*ODD_ROWS, *enumerate(texts), *stored_rows]
     report = scan_licenses(documents(spark, rows)).collect()
     assert_rows([row[:6] for row in report], [base_by_hand(*row) for row in rows])
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
 
 
 def test_tags_and_notices_give_labels_a_score_and_terms(spark):
@@ -62,7 +63,9 @@ def test_terms_of_an_expression(expression, terms):
     assert evaluate(evaluate(expression).text) == evaluate(expression)
 
 
-@pytest.mark.parametrize("text", ["", "()", "a b", "a AND", "OR a", "(a", "a)", "a / b", "(a OR b) WITH c", "a WITH b WITH c"])
+@pytest.mark.parametrize(
+    "text", ["", "()", "a b", "a AND", "OR a", "(a", "a)", "a / b", "(a OR b) WITH c", "a WITH b WITH c"]
+)
 def test_malformed_expressions_are_refused(text):
     with pytest.raises(ExpressionError):
         evaluate(text)

@@ -43,7 +43,8 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
     rows += [(300, prose(300, 120), "en", "headlines"), (301, prose(301, 120), "en", "small")]
     rows += [(302, prose(302, 120).upper(), "en", "small"), (303, prose(303, 120).upper(), "xx", "small")]
     rows += [(304, prose(304, 120).replace(" ", "### "), "en", None)] * 200
-    assert_rows(assess_quality(documents(spark, rows)).where("NOT kept").select("doc_id").distinct(), [(300,), (302,), (304,)])
+    rejected = assess_quality(documents(spark, rows)).where("NOT kept")
+    assert_rows(rejected.select("doc_id").distinct(), [(300,), (302,), (304,)])
 
 
 def test_a_third_of_outliers_does_not_move_the_estimate(spark):

@@ -53,7 +53,8 @@ def test_odd_rows_and_the_exact_length(spark):
     texts = [f"<{exact}é!", f"[{exact}è?", f"<{short}>", f"[{short}]", f"{inner}-{inner}", "z" * 200, "y" * 201]
     texts += [exact[:120], exact[120:]]
     report = assert_removes_as_by_hand(spark, [*ODD_ROWS, *enumerate(texts, 100)], 200)
-    assert_rows(report.where("doc_id IN (100, 101)").select("kept_bytes", "text"), [(b"<\xa9!", "<!"), (b"[\xa8?", "[?")])
+    cut_through_a_character = report.where("doc_id IN (100, 101)").select("kept_bytes", "text")
+    assert_rows(cut_through_a_character, [(b"<\xa9!", "<!"), (b"[\xa8?", "[?")])
 
 
 def test_buckets_that_are_too_large_are_dealt_anew(spark, tiny_arrow_batches):
