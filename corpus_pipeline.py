@@ -16,7 +16,6 @@ from heatwire.llm.near_dedup import drop_near_duplicates
 from heatwire.llm.quality import drop_low_quality
 from heatwire.llm.queries import pack_for_training, read_documents
 from heatwire.llm.substring_dedup import remove_repeated_passages
-from heatwire.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,4 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with staging(spark) as stage:
         for _, clean in cleaning:
             docs = stage(clean(spark, docs, sf_dir))
-        return materialize(pack(spark, docs, sf_dir))
+        # Packing stores its pieces, so its result outlives these intermediate tables.
+        return pack(spark, docs, sf_dir)
