@@ -9,7 +9,7 @@ from heatwire.functions.time import EARLIEST, elapsed, floor_div, shifted
 from heatwire.model import READING, Fields
 from heatwire.operators.fold import Fold
 from heatwire.operators.routing import HIGH_TEMPERATURE, above
-from heatwire.operators.timeline import Timeline, count, previous, running, total
+from heatwire.operators.timeline import SLICE, Timeline, count, previous, running, total
 from heatwire.storage import materialize
 
 JUMP_DEGREES = 10.0
@@ -113,14 +113,15 @@ def unbroken_rises(
     if last_values is not None:
         rows = rows.union(last_values.select(first, fields.key, first, value, F.lit(False)))
     earlier = F.coalesce("_earlier", F.lit(0.0))
-    moves = timeline.running(rows, _earlier=previous(value)).where(F.col("_is_new") & (value != earlier))
-    moves = moves.select(fields.order, fields.key, time, (value < earlier).alias("_falls"))
+    paired = timeline.running_sliced(timeline.sliced(rows), _earlier=previous(value))
+    moves = paired.where(F.col("_is_new") & (value != earlier))
+    moves = moves.select(fields.order, fields.key, time, (value < earlier).alias("_falls"), SLICE)
     if pending is not None:
-        moves = moves.union(pending.select(first, fields.key, time, F.lit(False)))
+        moves = moves.unionByName(timeline.sliced(pending.withColumns({fields.order: first, "_falls": F.lit(False)})))
 
-    falls = F.col("_falls")
-    numbered = timeline.running(moves, _run=total(falls.cast("int")).before()).fillna({"_run": 0})
-    blocks = numbered.groupBy(fields.key, "_run", floor_div(time, max(interval, 1) * _INTERVALS_PER_BLOCK)).agg(
+    falls, block = F.col("_falls"), floor_div(time, max(interval, 1) * _INTERVALS_PER_BLOCK)
+    numbered = timeline.running_sliced(moves, _run=total(falls.cast("int")).before()).fillna({"_run": 0})
+    blocks = numbered.groupBy(SLICE, fields.key, "_run", block).agg(
         F.sort_array(F.collect_set(F.when(~falls, time))).alias("_rises"), F.max(F.when(falls, time)).alias("_fall")
     )
     runs = blocks.groupBy(fields.key, "_run").agg(

@@ -30,6 +30,7 @@ def normal_ranges(rows: DataFrame, one_in: int = 100, fields: Fields = READING)
 def out_of_range(rows: DataFrame, ranges: DataFrame, fields: Fields = READING) -> DataFrame:
     """The rows that are ``below`` or ``above`` their key's range or have ``no_history``, with that ``reason``."""
     value = F.col(fields.value)
-    reason = F.when(F.isnull("low"), "no_history").when(value < F.col("low"), "below").when(value > F.col("high"), "above")
+    low, high = F.col("low"), F.col("high")
+    reason = F.when(low.isNull(), "no_history").when(value < low, "below").when(value > high, "above")
     judged = rows.join(ranges, fields.key, "left").select(*fields.columns, "low", "high", reason.alias("reason"))
     return judged.dropna(subset="reason")

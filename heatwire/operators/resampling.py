@@ -22,7 +22,8 @@ def resample(rows: DataFrame, step_s: int = 10, max_gap_s: int = 60, fields: Fie
     # A point supplies the grid times after its predecessor, or only its own if that is too far back.
     gap, nearest = elapsed(F.col("_time"), time), into_step(time, step_s)
     furthest = F.when(gap <= max_gap_s, gap - 1).otherwise(0)
-    on_grid = paired.where(nearest <= furthest).withColumn("_back", F.explode(F.sequence(nearest, furthest, F.lit(step_s))))
+    distances = F.sequence(nearest, furthest, F.lit(step_s))
+    on_grid = paired.where(nearest <= furthest).withColumn("_back", F.explode(distances))
     between = value + (F.col("_value") - value) * (back / gap)
     return on_grid.select(
         fields.key,

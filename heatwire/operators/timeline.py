@@ -136,10 +136,13 @@ class Timeline:
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, with one shuffle of the rows."""
-        sliced = self.sliced(rows)
+        return self.running_sliced(self.sliced(rows), **columns).drop(SLICE)
+
+    def running_sliced(self, sliced: DataFrame, **columns: Running) -> DataFrame:
+        """:meth:`running` on rows that have and keep ``SLICE``, so that a further step needs no new shuffle."""
         result = sliced.withColumns({name: spec.over(self._in_slice()) for name, spec in columns.items()})
         if not self.is_cut:
-            return result.drop(SLICE)
+            return result
 
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
@@ -151,7 +154,7 @@ class Timeline:
         earlier = [spec.of(F.col(name)).before().over(across).alias(name) for name, spec in columns.items()]
         heads = summaries.select(SLICE, F.struct(*earlier).alias("_slice_head"))
         resumed = {name: spec.resume(F.col("_slice_head")[name], F.col(name)) for name, spec in columns.items()}
-        return result.join(F.broadcast(heads), SLICE, "left").withColumns(resumed).drop(SLICE, "_slice_head")
+        return result.join(F.broadcast(heads), SLICE, "left").withColumns(resumed).drop("_slice_head")
 
     def overlapping(self, rows: DataFrame, preceding: int) -> DataFrame:
         """Add ``SLICE``, and lead each slice with ``BORROWED`` copies of the ``preceding`` rows before it."""

@@ -136,7 +136,7 @@ HIGH_EPISODES_SQL = f"""
 
 
 def overheat_alarm_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The overheating alarms that a restarted job raised and cleared, together with its side output of cancelled ones."""
+    """The overheating alarms that a restarted job raised and cleared, and its side output of cancelled ones."""
     run = Backfill(spark, tables, restart=True)
     cancelled, alarm = BatchLog(spark, run.folder / "cancelled"), monitoring.OverheatAlarm(threshold=30, patience_s=60)
 

@@ -82,6 +82,18 @@ class Feed:
         return rows_of(SnapshotTable(self._spark, f"{self.checkpoint}/carried/{name}").read())
 
 
+def play(feed, job, *lines, arrived_s=0):
+    """Land lines and return what the job emits in answer."""
+    feed.land(*lines, arrived_s=arrived_s)
+    job.catch_up()
+    return feed.take()
+
+
+def ending(feed, job):
+    job.finish()
+    return feed.take()
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [value.timestamp() if isinstance(value, datetime) else value for value in row]

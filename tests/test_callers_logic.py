@@ -14,8 +14,7 @@ from heatwire.plans import state, statements
 from heatwire.streaming.late_data import reduced_windows
 from heatwire.streaming.process import MAIN, KeyedProcess, process_in_event_time, process_on_wall_clock
 from heatwire.streaming.sql import aggregate_changelog, closed_windows
-from tests.support import assert_rows, rows_of, run_sql
-from tests.test_live_behaviour import ending, play
+from tests.support import assert_rows, ending, play, rows_of, run_sql
 
 
 class Reminder(KeyedProcess):

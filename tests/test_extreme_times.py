@@ -5,8 +5,7 @@ from heatwire.operators import lateness, windows
 from heatwire.operators.lateness import Lateness
 from heatwire.operators.windows import TimeWindows
 from heatwire.streaming import late_data, watermarked
-from tests.support import assert_rows, readings
-from tests.test_live_behaviour import ending, play
+from tests.support import assert_rows, ending, play, readings
 
 MICROS = 1_743_457_001_000_000
 IN_MICROS = [f"a,{MICROS + step},1" for step in (0, 2, 4)]

@@ -11,8 +11,7 @@ from heatwire.functions.aggregates import Mean
 from heatwire.operators.fold import Fold
 from heatwire.sinks.files import UpsertLog
 from heatwire.streaming import alerts, keyed, ordered
-from tests.support import assert_rows, frame
-from tests.test_live_behaviour import play
+from tests.support import assert_rows, frame, play
 
 SCHEMA = "id string, n bigint"
 

@@ -13,18 +13,7 @@ from heatwire.operators.windows import TimeWindows
 from heatwire.sources.decoding import with_event_time
 from heatwire.streaming import alerts, event_order, keyed, late_data, ordered, wall_clock, watermarked
 from heatwire.streaming.job import deliver
-
-
-def play(feed, job, *lines, arrived_s=0):
-    """Land lines and return what the job emits in answer."""
-    feed.land(*lines, arrived_s=arrived_s)
-    job.catch_up()
-    return feed.take()
-
-
-def ending(feed, job):
-    job.finish()
-    return feed.take()
+from tests.support import ending, play
 
 
 def state_rows(job):

@@ -70,9 +70,9 @@ def test_every_window_over_a_busy_key_works_on_slices(spark, tiny_slices, tables
 
 
 @pytest.mark.parametrize(
-    "query, scans, shuffles", [(alerts.jump_alert, 2, 3), (aggregates.moving_average, 2, 4), (alerts.rise_alert, 4, 11)]
+    "query, scans, shuffles", [(alerts.jump_alert, 2, 3), (aggregates.moving_average, 2, 4), (alerts.rise_alert, 4, 8)]
 )
-def test_cutting_busy_keys_adds_a_fixed_number_of_steps_and_no_python(spark, tiny_slices, tables, query, scans, shuffles):
+def test_cutting_busy_keys_adds_few_steps_and_no_python(spark, tiny_slices, tables, query, scans, shuffles):
     plan = plan_of(query(spark, tables))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == scans
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles

@@ -17,8 +17,7 @@ from heatwire.sinks.files import CSV, PARQUET, BatchLog, SnapshotTable
 from heatwire.sinks.stores import FolderStore
 from heatwire.sources.topics import FolderTopic
 from heatwire.streaming.ordered import running_aggregates
-from tests.support import arrow_table, assert_rows, frame, readings
-from tests.test_live_behaviour import play
+from tests.support import arrow_table, assert_rows, frame, play, readings
 
 
 def records(*payloads_at):
@@ -94,7 +93,8 @@ def test_resampling_bridges_the_longest_gap_and_no_more(spark):
 
 
 def test_running_counts_go_on_after_a_micro_batch_without_the_key(feed):
-    with running_aggregates(feed.stream().select("seq", "id"), feed.sink, feed.checkpoint, ["id"], ["seq"], n=count()) as job:
+    rows = feed.stream().select("seq", "id")
+    with running_aggregates(rows, feed.sink, feed.checkpoint, ["id"], ["seq"], n=count()) as job:
         assert play(feed, job, "a,0,0", "a,0,0") == [(1, "a", 1), (2, "a", 2)]
         assert play(feed, job, "b,0,0") == [(3, "b", 1)]
         assert play(feed, job, "a,0,0") == [(4, "a", 3)]
