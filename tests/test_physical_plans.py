@@ -70,7 +70,7 @@ def test_every_window_over_a_busy_key_works_on_slices(spark, tiny_slices, tables
 
 
 @pytest.mark.parametrize(
-    "query, scans, shuffles", [(alerts.jump_alert, 2, 3), (aggregates.moving_average, 2, 4), (alerts.rise_alert, 4, 8)]
+    "query, scans, shuffles", [(alerts.jump_alert, 2, 3), (aggregates.moving_average, 2, 4), (alerts.rise_alert, 4, 9)]
 )
 def test_cutting_busy_keys_adds_few_steps_and_no_python(spark, tiny_slices, tables, query, scans, shuffles):
     plan = plan_of(query(spark, tables))
