@@ -7,7 +7,9 @@ similarity reaches the threshold. No bucket is capped, yet none is expanded into
 1. Each text is compared with one pivot, the most central text of its buckets. That joins most of a
    family of near copies, however large, in linear time.
 2. In buckets that still hold several classes, texts that share too little with other classes go.
-3. What is left outside a bucket's main class is compared with the whole bucket, in bounded tiles.
+3. The others are compared within shards of a bucket, which joins families that have no centre.
+4. What is still outside the main class of a bucket with several shards is compared with all of it,
+   in bounded tiles.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ class NearMatching:
 
     The default bands bring a pair together with a probability of 0.9993 at a similarity of 0.8, and
     0.99999 at 0.85. Shingles in at most ``rare_texts`` distinct texts, or ``rare_share`` of them all,
-    have the full inverse document frequency. ``tile_bytes`` affects cost only.
+    have the full inverse document frequency. ``shard_texts`` and ``tile_bytes`` affect cost only.
     """
 
     threshold: float = 0.8
@@ -44,12 +46,14 @@ class NearMatching:
     samples_per_band: int = 6
     rare_texts: int = 32
     rare_share: float = 0.002
+    shard_texts: int = 256
     tile_bytes: int = 1 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
-        if min(self.shingle_words, self.bands, self.samples_per_band, self.rare_texts, self.tile_bytes) < 1:
+        counts = (self.shingle_words, self.bands, self.samples_per_band, self.rare_texts, self.shard_texts)
+        if min(*counts, self.tile_bytes) < 1:
             raise ValueError("counts and sizes must be positive")
 
 
@@ -111,7 +115,14 @@ def _label_similar_texts(texts: DataFrame, matching: NearMatching, stage: Stage)
     unsettled = stage(labelled.join(stage(mixed), "bucket", "left_semi"))
     unsettled_texts = attach(involved, unsettled.select("node", "label").distinct(), "node")
     hopeful = stage(unsettled.join(reach_of(unsettled_texts, weighting, matching.threshold, stage), "node"))
-    return connected_components(link(_outsiders(hopeful, stage)).union(labels), stage)
+
+    shard = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / matching.shard_texts))
+    shards = hopeful.withColumn("bucket", F.xxhash64("bucket", shard))
+    labels = connected_components(link(_outsiders(shards, stage)).union(labels), stage)
+    sharded = hopeful.where(F.col("size") > matching.shard_texts).drop("label")
+    if sharded.isEmpty():
+        return labels
+    return connected_components(link(_outsiders(stage(_with_labels(sharded, labels)), stage)).union(labels), stage)
 
 
 def _shared_buckets(texts: DataFrame, weighting: Weighting, matching: NearMatching, stage: Stage) -> DataFrame:

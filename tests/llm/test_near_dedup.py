@@ -66,7 +66,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     drifting = prose("drift", 120)
     texts += [drifting := reworded(drifting, number, 2) for number in range(25)]
     texts += [prose(number, 60) for number in range(100, 160)] + [original.upper(), "go go go go go go", "go " * 7]
-    rows, matching = list(enumerate(texts)), NearMatching(rare_texts=30, tile_bytes=6_000)
+    rows, matching = list(enumerate(texts)), NearMatching(rare_texts=30, shard_texts=2, tile_bytes=6_000)
     expected = list(classes_by_hand(rows, matching))
     assert len({size for _, _, size, _ in expected}) >= 3
     assert_rows(near_duplicate_classes(documents(spark, rows), matching), expected)
