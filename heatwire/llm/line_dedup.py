@@ -110,11 +110,26 @@ def _distinct(suspects: DataFrame) -> DataFrame:
 def _entries(distinct: DataFrame, matching: LineMatching, stage: Stage) -> DataFrame:
     """A row for each line and key under which it must be compared, with crowded keys subdivided."""
     keyed = distinct.select("line", "first", F.length("line").alias("length"), F.explode("keys").alias("key"))
-    keyed = keyed.withColumn("indexed", F.array_contains(_index_keys(matching), F.col("key")))
-    crowded = keyed.groupBy("key").count().where(F.col("count") > matching.crowd)
-    parts = F.when(F.isnull("count"), F.array(F.lit(0))).otherwise(_alphabet_keys(matching))
-    divided = keyed.join(crowded, "key", "left").withColumn("part", F.explode(parts))
-    return stage(divided.select(F.xxhash64("key", "part").alias("key"), "indexed", "first", "line"))
+    is_indexed = F.array_contains(_index_keys(matching), F.col("key"))
+    entries = stage(keyed.select("key", is_indexed.alias("indexed"), "first", "line"))
+    crowded = stage(entries.groupBy("key").count().where(F.col("count") > matching.crowd))
+    if crowded.isEmpty():
+        return entries
+    divided = _subdivide(stage(entries.join(crowded, "key", "left_semi")), matching, stage)
+    return stage(entries.join(crowded, "key", "left_anti").union(divided))
+
+
+def _subdivide(entries: DataFrame, matching: LineMatching, stage: Stage) -> DataFrame:
+    """Give entries finer keys, in whichever of two ways leaves their key fewer pairs. Neither loses a match."""
+    indexed = entries.where("indexed")
+    models = stage(indexed.groupBy("key").agg(F.min("line").alias("model")))
+    edges = stage(_edges_by_variation(indexed.join(models, "key"), matching))
+    parts = F.concat(_segment_parts(matching), _alphabet_parts(matching))
+    options = stage(entries.join(edges, "key").select("key", "first", "line", F.inline(parts)))
+    pairs = options.groupBy("key", "way", "part").agg((F.count("*") * F.count_if("indexed").cast("double")).alias("n"))
+    costs = pairs.groupBy("key", "way").agg(F.sum("n").alias("n"))
+    chosen = options.join(stage(costs.groupBy("key").agg(F.min_by("way", "n").alias("way"))), ["key", "way"])
+    return chosen.select(F.xxhash64("key", "part").alias("key"), "indexed", "first", "line")
 
 
 def _meet(entries: DataFrame, matching: LineMatching, how: str) -> DataFrame:
@@ -159,19 +174,48 @@ def _keys(matching: LineMatching, substrings: list[tuple[int, int, int]]) -> Col
     return F.when(F.col("length") >= matching.min_length, segments).otherwise(F.array(F.xxhash64("line")))
 
 
-def _alphabet_keys(matching: LineMatching) -> Column:
-    """Hashes of what is left of a line in each of ``2 * max_edits + 1`` classes of characters.
+def _edges_by_variation(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per key, the ``edges`` of segments that share out the places where its lines differ from their ``model``."""
+    segments = matching.max_edits + 1
+    differs = F.zip_with(F.split("line", ""), F.split("model", ""), lambda own, other: own != other)
+    places = F.array_compact(F.transform(differs, lambda is_different, place: F.when(is_different, place)))
+    varied = lines.select(F.struct("key", F.length("model").alias("length")).alias("crowd"), places.alias("places"))
+    usual = [F.expr(f"median(get(places, int(size(places) * {n} / {segments})))") for n in range(1, segments)]
+    inner = [F.coalesce(place.cast("int"), F.lit(0)) for place in usual]
+    edges = varied.groupBy("crowd").agg(F.array(F.lit(0), *inner, "crowd.length").alias("edges"))
+    return edges.select("crowd.key", "edges")
+
+
+def _segment_parts(matching: LineMatching) -> Column:
+    """Index and probe keys for the segments between ``edges``. They part lines that fill in one template."""
+    edges, edits = F.col("edges"), matching.max_edits
+    longer = F.length("line") - edges[edits + 1]
+
+    def part(segment: int, shift: int) -> Column:
+        text = F.substr("line", edges[segment] + shift + 1, edges[segment + 1] - edges[segment])
+        option = _option("segments", F.xxhash64(F.lit(segment), text), F.col("indexed") & F.lit(shift == 0))
+        return F.when(F.abs(shift - longer) <= edits - segment, option)
+
+    return F.array_compact(F.array(*(part(n, shift) for n in range(edits + 1) for shift in range(-n, n + 1))))
+
+
+def _alphabet_parts(matching: LineMatching) -> Column:
+    """Keys for what is left of a line in each of ``2 * max_edits + 1`` classes of characters.
 
     An edit touches at most two classes, so matching lines agree in one. Unlike a segment, a class
-    spans the whole line, which parts lines that merely fill in the same template.
+    spans the whole line, which parts lines that were each reworded in another place.
     """
     classes = 2 * matching.max_edits + 1
-    codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
 
-    def key(number: int) -> Column:
-        return F.xxhash64(F.lit(number), F.filter(codes, lambda code: code % classes == number))
+    def part(number: int) -> Column:
+        members = F.filter(F.split("line", ""), lambda character: F.ascii(character) % classes == number)
+        return _option("alphabet", F.xxhash64(F.lit(number), members), F.col("indexed"))
+
+    return F.array(*map(part, range(classes)))
+
 
-    return F.array(*map(key, range(classes)))
+def _option(way: str, part: Column, indexed: Column) -> Column:
+    return F.struct(F.lit(way).alias("way"), part.alias("part"), indexed.alias("indexed"))
 
 
 def _without(lines: Column, cuts: Column) -> Column:

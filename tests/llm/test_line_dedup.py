@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from heatwire.llm import line_dedup
 from heatwire.llm.edit_distance import bounded_edit_distance
 from heatwire.llm.line_dedup import LineMatching, dedup_lines, similar_lines
 from tests.llm.samples import ODD_ROWS, documents, id_order
@@ -80,6 +81,24 @@ def test_later_matches_go_within_and_across_documents(spark, without_python_task
     assert_rows(dedup_lines(documents(spark, rows), matching).select(REPORT), dedup_by_hand(rows, matching))
 
 
+def test_lines_that_fill_in_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, meet, pairs = random.Random(0), line_dedup._meet, []
+    # Made-up log lines with two fields that vary.
+    fields = [(chance.randbytes(4).hex(), chance.randbytes(4).hex()) for _ in range(3_000)]
+    lines = [f"The request {one} was taken in and passed on as {other}, and nothing failed" for one, other in fields]
+    lines += [edited(chance, line, 2, "xyz") for line in lines[:200]]
+
+    def watched(entries, *arguments):
+        of_keys = entries.groupBy("key").agg(((F.count("*") - 1) * F.count_if("indexed")).alias("n"))
+        pairs.append(of_keys.agg(F.sum("n")).first()[0])
+        return meet(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_meet", watched)
+    emptied = dedup_lines(documents(spark, enumerate(lines))).where("text = ''")
+    assert_rows(emptied.select("doc_id"), zip(range(3_000, 3_200)))
+    assert pairs[0] < len(lines) ** 2 / 100
+
+
 def test_odd_rows(spark):
     long_line = "x" * 2_500 + "y" + "x" * 2_500
     expected = list(dedup_by_hand(dict.fromkeys(ODD_ROWS), None))
