@@ -8,6 +8,9 @@ long texts are processed whole, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwire.llm.corpus import edited_documents, staging
@@ -16,6 +19,7 @@ from heatwire.llm.near_dedup import drop_near_duplicates
 from heatwire.llm.quality import drop_low_quality
 from heatwire.llm.queries import pack_for_training, read_documents
 from heatwire.llm.substring_dedup import remove_repeated_passages
+from heatwire.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(clean(spark, docs, sf_dir))
         # Packing stores its pieces, so its result outlives these intermediate tables.
         return pack(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
