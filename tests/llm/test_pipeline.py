@@ -55,5 +55,6 @@ def test_odd_rows_that_survive_a_stage_are_unchanged(spark, tables, stage, survi
 
 def test_a_corpus_of_which_nothing_is_kept_gives_no_sequences(spark, tmp_path):
     documents(spark, [(1, None), (2, "short")]).write.parquet(f"{tmp_path}/documents.parquet")
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/packed"])
+    packed = spark.read.parquet(f"{tmp_path}/packed")
     assert packed.collect() == [] and {"doc_id", "sequence_id", "offset", "ids"} < set(packed.columns)
