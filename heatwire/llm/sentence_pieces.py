@@ -5,14 +5,17 @@ the pieces that end there, and each relaxes the best score of that position (Vit
 that no piece covers becomes its UTF-8 byte pieces, or the unknown piece in a model without them.
 
 A unigram model's scores are log-probabilities and are used as they are. A BPE model stores merge
-ranks instead, which are turned into log-probabilities by Zipf's law. The result is then the most
-likely segmentation over that vocabulary, which is not always the one that replaying merges gives.
+ranks instead, which are turned into log-probabilities by Zipf's law. Its piece may only follow one
+that merging would leave apart from it. A path of such pairs is exactly what merging the whole text
+gives, so both kinds of model get the ids they were made for.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,22 +33,32 @@ _SPACE = "▁"
 # What the format fixes for unknown characters: their text, and how far they score below the rarest piece.
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
+# Where merges are followed, a character is unknown only if no piece at all may end there.
+_LAST_RESORT = -1e9
+_REMEMBERED_PAIRS = 1 << 18
 
 
 class PieceModel:
-    """The pieces of a serialized SentencePiece model. The library only parses the file and normalizes."""
+    """The pieces of a serialized SentencePiece model. The library only parses the file and normalizes.
 
-    def __init__(self, serialized: bytes):
+    Without ``follow_merges``, any pieces of a BPE model may follow each other, as in a unigram model.
+    """
+
+    def __init__(self, serialized: bytes, follow_merges: bool = True):
         self._library = library = SentencePieceProcessor(model_proto=serialized)
         pieces = [library.id_to_piece(number) for number in range(library.get_piece_size())]
         self._byte_ids = {int(piece[1:-1], 16): n for n, piece in enumerate(pieces) if library.is_byte(n)}
         special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         plain = {piece: n for n, piece in enumerate(pieces) if not any(test(n) for test in special)}
-        self.scores = dict(zip(plain, _log_probabilities([library.get_score(n) for n in plain.values()])))
-        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        self._stored_scores = {piece: library.get_score(n) for piece, n in plain.items()}
+        has_ranks = all(score.is_integer() for score in self._stored_scores.values())
+        self.scores = _zipf_scores(self._stored_scores) if has_ranks else self._stored_scores
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart) if has_ranks and follow_merges else None
+        self._unknown_score = _LAST_RESORT if self._may_follow else min(self.scores.values()) - _UNKNOWN_PENALTY
+        self._ids = plain
         self._automaton = ahocorasick.Automaton()
-        for piece, number in plain.items():
-            self._automaton.add_word(piece, (len(piece), self.scores[piece], number))
+        for piece, score in self.scores.items():
+            self._automaton.add_word(piece, (piece, score))
         self._automaton.make_automaton()
         self._pieces_span_words = any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in plain)
         self._adds_space = library.normalize("a").startswith(_SPACE)
@@ -54,24 +67,24 @@ class PieceModel:
 
     def best_path(self, text: str) -> list[int]:
         """The ids of the highest-scoring segmentation of a normalized text. A longer last piece wins a tie."""
-        best, steps = [0.0], [None]
-        for last, step in self._automaton.iter(text):
+        best, endings, may_follow = [0.0], [""], self._may_follow
+        for last, (piece, gain) in self._automaton.iter(text):
             while len(best) <= last + 1:
-                best.append(best[-1] + self.unknown_score)
-                steps.append(None)
-            score = best[last + 1 - step[0]] + step[1]
-            if score > best[-1]:
-                best[-1], steps[-1] = score, step
-        steps += [None] * (len(text) + 1 - len(steps))
+                best.append(best[-1] + self._unknown_score)
+                endings.append("")
+            start = last + 1 - len(piece)
+            if best[start] + gain > best[-1] and (may_follow is None or may_follow(endings[start], piece)):
+                best[-1], endings[-1] = best[start] + gain, piece
+        endings += [""] * (len(text) + 1 - len(endings))
         ids, end = [], len(text)
         while end:
-            if step := steps[end]:
-                ids.append(step[2])
+            if piece := endings[end]:
+                ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in reversed(text[end - 1].encode())]
             else:
                 ids.append(self._library.unk_id())
-            end -= step[0] if step else 1
+            end -= len(piece) or 1
         return ids[::-1]
 
     def encode(self, texts: list[str]) -> Ragged:
@@ -90,6 +103,14 @@ class PieceModel:
         texts = [data[row].tobytes().decode(errors="replace") for row in range(len(data))]
         return [text.removeprefix(" ") for text in texts] if self._adds_space else texts
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces gives those pieces again. ``left`` may be empty."""
+        parts, ranks = list(left + right), self._stored_scores
+        while merges := [(ranks[a + b], -n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+            place = -max(merges)[1]
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return parts == ([left, right] if left else [right])
+
     def _surface(self, number: int, piece: str) -> bytes:
         if self._library.is_byte(number):
             return bytes([int(piece[1:-1], 16)])
@@ -98,7 +119,7 @@ class PieceModel:
         return (_UNKNOWN_TEXT if self._library.is_unknown(number) else piece.replace(_SPACE, " ")).encode()
 
 
-def encode_documents(documents: DataFrame, model: str) -> DataFrame:
+def encode_documents(documents: DataFrame, model: str, follow_merges: bool = True) -> DataFrame:
     """Encode each row with the SentencePiece file ``model``: ``doc_id``, ``n_pieces``, ``ids`` and ``round_trips``.
 
     ``round_trips`` tells that the ids decode to the text again, which they do unless the model's
@@ -107,7 +128,7 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     A null or empty text has no pieces, and long texts are encoded whole. Each row stands alone,
     whatever its id or however often it repeats. Further columns are ignored; no rows give no rows.
     """
-    pieces = per_worker(documents.sparkSession, model, PieceModel)
+    pieces = per_worker(documents.sparkSession, model, partial(PieceModel, follow_merges=follow_merges))
 
     def encode(batches: Batches) -> Batches:
         for block, data in text_blocks(batches, 2 * BLOCK_BYTES):
@@ -142,9 +163,8 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
-def _log_probabilities(scores: list[float]) -> list[float]:
-    """Scores as they are, unless they are all whole numbers, which makes them merge ranks."""
-    if not all(score.is_integer() for score in scores):
-        return scores
-    ranks = np.argsort(np.argsort(-np.array(scores), kind="stable")) + 1
-    return (-np.log(ranks) - math.log((1 / ranks).sum())).tolist()
+def _zipf_scores(priorities: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities that are inversely proportional to each piece's rank."""
+    ranked = sorted(priorities, key=priorities.get, reverse=True)
+    harmonic = sum(1 / rank for rank in range(1, len(ranked) + 1))
+    return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}

@@ -40,8 +40,17 @@ def test_a_unigram_model_gives_the_ids_of_the_library(alphabet):
     assert model.decode(encoded) == library.decode(library.encode(texts))
 
 
-def test_no_segmentation_scores_higher(model_file):
+def test_a_bpe_model_gives_the_ids_of_the_library(model_file, stored_rows):
     model, library = PieceModel(Path(model_file).read_bytes()), SentencePieceProcessor(model_file=model_file)
+    chance, pieces = random.Random(0), list(model.scores)
+    texts = ["".join(chance.choices([*chance.sample(pieces, 6), " ", "\n", "𓀀"], k=12)) for _ in range(2_000)]
+    texts += [symbol * size for symbol in " a-=" for size in range(70)] + [row[1] for row in stored_rows]
+    assert model.encode(texts).to_list().to_pylist() == library.encode(texts)
+
+
+def test_without_merges_no_segmentation_scores_higher(model_file):
+    model = PieceModel(Path(model_file).read_bytes(), follow_merges=False)
+    library = SentencePieceProcessor(model_file=model_file)
 
     @cache
     def best_score(text):
@@ -60,9 +69,8 @@ def test_odd_and_stored_rows_come_back_exactly(spark, model_file, stored_rows):
     encoded = encode_documents(documents(spark, rows), model_file)
     report = encoded.collect()
     assert all(row.round_trips and row.n_pieces == len(row.ids) for row in report)
-    assert_rows([(row.doc_id, library.decode(row.ids) or "") for row in report], texts)
+    assert_rows([(row.doc_id, row.ids) for row in report], [(doc_id, library.encode(text)) for doc_id, text in texts])
     assert_rows(decode_documents(encoded, model_file), texts)
-    assert sum(row.n_pieces for row in report) < 1.05 * sum(len(library.encode(text)) for _, text in texts)
 
 
 def test_what_cannot_come_back_is_flagged_or_marked(spark, model_file):
