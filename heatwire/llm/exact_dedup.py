@@ -126,7 +126,8 @@ def _first_cell(depth: int) -> Column:
 def _chain(rows: DataFrame) -> DataFrame:
     """Send rows to the owners of their pages, which number the distinct texts of each hash as ``link``."""
     owners = parallelism(rows.sparkSession)
-    paged = rows.withColumn("page", F.pmod(F.xxhash64("doc_id", "hash"), "pages"))
+    # The input partition spreads even rows that are alike in every column.
+    paged = rows.withColumn("page", F.pmod(F.xxhash64("doc_id", "hash", F.spark_partition_id()), "pages"))
     owner = F.pmod(F.shiftright(F.col("bucket") * owners, MAX_DEPTH) + F.col("page"), F.lit(owners)).cast("int")
     owned, chain = paged.withColumn("owner", owner).repartitionById(owners, "owner"), ["hash", "owner", "page"]
     copies = Window.partitionBy(*chain, "text").orderBy(F.asc_nulls_last("doc_id"))

@@ -41,3 +41,12 @@ def test_buckets_split_and_a_much_copied_text_overflows(spark, tmp_path, hash_bi
 
     new = documents(spark, [(1000, "text  7"), (1001, "text 250"), (1002, "a third of all")])
     assert_rows(HashIndex(spark, index.path).lookup(new), [(1000, True, 7), (1001, False, None), (1002, True, 0)])
+
+
+def test_identical_rows_spread_over_pages_and_lost_shuffle_files_do_no_harm(spark, tmp_path):
+    rows = [(None, None)] * 400 + [(1, "a")]
+    index = HashIndex.build(documents(spark, rows, partitions=16), str(tmp_path / "index"), bucket_keys=8)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(index.members(), groups_by_hand(rows))
+    assert index.entries().agg(F.max("page_copies")).first()[0] <= 400 / 2
