@@ -16,6 +16,7 @@ from heatwire.operators.windows import TimeWindows
 from heatwire.sinks.files import CSV, PARQUET, BatchLog, SnapshotTable
 from heatwire.sinks.stores import FolderStore
 from heatwire.sources.topics import FolderTopic
+from heatwire.streaming.keyed import last_value_by_period
 from heatwire.streaming.ordered import running_aggregates
 from tests.support import arrow_table, assert_rows, frame, play, readings
 
@@ -92,6 +93,11 @@ def test_resampling_bridges_the_longest_gap_and_no_more(spark):
     assert_rows(resample(rows, 10, max_gap_s=20), [("a", 0, 2.0, True), ("a", 10, 6.0, True), ("a", 40, 2.0, False)])
 
 
+def test_the_last_arrival_wins_its_period_whatever_its_time(spark):
+    rows = readings(spark, [("a", 59, 1.0), ("a", 0, 2.0), ("a", 60, 3.0), ("a", -1, 4.0)])
+    assert_rows(last_value_by_period(rows, 60, "start"), [("a", -60, 4.0), ("a", 0, 2.0), ("a", 60, 3.0)])
+
+
 def test_running_counts_go_on_after_a_micro_batch_without_the_key(feed):
     rows = feed.stream().select("seq", "id")
     with running_aggregates(rows, feed.sink, feed.checkpoint, ["id"], ["seq"], n=count()) as job:
