@@ -111,7 +111,7 @@ def _entries(distinct: DataFrame, matching: LineMatching, stage: Stage) -> DataF
     """A row for each line and key under which it must be compared, with crowded keys subdivided."""
     keyed = distinct.select("line", "first", F.length("line").alias("length"), F.explode("keys").alias("key"))
     is_indexed = F.array_contains(_index_keys(matching), F.col("key"))
-    entries = stage(keyed.select("key", is_indexed.alias("indexed"), "first", "line"))
+    entries = stage(keyed.select("key", is_indexed.alias("indexed"), "first", "line", F.expr("0L AS parity")))
     crowded = stage(entries.groupBy("key").count().where(F.col("count") > matching.crowd))
     if crowded.isEmpty():
         return entries
@@ -125,11 +125,12 @@ def _subdivide(entries: DataFrame, matching: LineMatching, stage: Stage) -> Data
     models = stage(indexed.groupBy("key").agg(F.min("line").alias("model")))
     edges = stage(_edges_by_variation(indexed.join(models, "key"), matching))
     parts = F.concat(_segment_parts(matching), _alphabet_parts(matching))
-    options = stage(entries.join(edges, "key").select("key", "first", "line", F.inline(parts)))
+    marked = entries.join(edges, "key").withColumn("parity", _bigram_parity())
+    options = stage(marked.select("key", "first", "line", "parity", F.inline(parts)))
     pairs = options.groupBy("key", "way", "part").agg((F.count("*") * F.count_if("indexed").cast("double")).alias("n"))
     costs = pairs.groupBy("key", "way").agg(F.sum("n").alias("n"))
     chosen = options.join(stage(costs.groupBy("key").agg(F.min_by("way", "n").alias("way"))), ["key", "way"])
-    return chosen.select(F.xxhash64("key", "part").alias("key"), "indexed", "first", "line")
+    return chosen.select(F.xxhash64("key", "part").alias("key"), "indexed", "first", "line", "parity")
 
 
 def _meet(entries: DataFrame, matching: LineMatching, how: str) -> DataFrame:
@@ -137,6 +138,7 @@ def _meet(entries: DataFrame, matching: LineMatching, how: str) -> DataFrame:
     earlier = entries.toDF(*(f"earlier_{name}" for name in entries.columns))
     close = bounded_edit_distance(F.col("line"), F.col("earlier_line"), matching.max_edits) <= matching.max_edits
     candidate = (F.col("indexed") | F.col("earlier_indexed")) & (F.col("earlier_first") < F.col("first"))
+    candidate &= F.expr("bit_count(parity ^ earlier_parity)") <= 4 * matching.max_edits
     # Shuffling by key spreads the comparisons, which a broadcast would leave to the few tasks of a small scan.
     return entries.join(earlier.hint("merge"), (F.col("key") == F.col("earlier_key")) & candidate & close, how)
 
@@ -214,6 +216,17 @@ def _alphabet_parts(matching: LineMatching) -> Column:
     return F.array(*map(part, range(classes)))
 
 
+def _bigram_parity() -> Column:
+    """A word in which each pair of neighbouring characters flips a bit, so that an edit changes at most four.
+
+    It rules out most pairs of a crowd in one operation. Other keys have too few pairs to repay computing it.
+    """
+    characters = F.split("line", "")
+    bits = F.zip_with(characters, F.slice(characters, 2, F.length("line")), lambda one, other: F.hash(one, other))
+    flips = F.transform(bits, lambda bit: F.call_function("shiftleft", F.expr("1L"), bit))
+    return F.aggregate(flips, F.expr("0L"), lambda word, flip: word.bitwiseXOR(flip))
+
+
 def _option(way: str, part: Column, indexed: Column) -> Column:
     return F.struct(F.lit(way).alias("way"), part.alias("part"), indexed.alias("indexed"))
 
