@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwire.llm.corpus import KEY, Stage, key_columns, keyed_rows, staging, text_of
+from heatwire.llm.corpus import KEY, Stage, attach, key_columns, keyed_rows, staging, text_of
 from heatwire.llm.edit_distance import bounded_edit_distance
 from heatwire.storage import materialize
 
@@ -46,7 +46,7 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
     line. Null ids come last. Rows equal in id and text are one document and get the same result.
     Further columns appear only in ``document``, and an empty table gives no rows.
     """
-    joined = keyed_rows(documents).join(_find_cuts(documents, matching), KEY, "left")
+    joined = attach(keyed_rows(documents), _find_cuts(documents, matching), KEY, "left")
     split = joined.select(
         "document",
         F.split(text_of("document.text"), "\n").alias("lines"),
@@ -100,7 +100,7 @@ def _suspects(documents: DataFrame, matching: LineMatching, stage: Stage) -> Dat
     both = F.explode(F.array_distinct(F.array("hash", "lowest"))).alias("hash")
     hits = met.select(both, F.when(other_line, F.col("key")).alias("key")).distinct()
     wanted = stage(hits.groupBy("hash").agg(F.collect_list("key").alias("keys")))
-    return stage(lines.join(wanted, "hash").select("line", "keys", F.struct(*KEY, "line_no").alias("place")))
+    return stage(attach(lines, wanted, "hash").select("line", "keys", F.struct(*KEY, "line_no").alias("place")))
 
 
 def _distinct(suspects: DataFrame) -> DataFrame:
