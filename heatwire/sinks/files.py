@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -70,6 +71,27 @@ class BatchLog:
         return updates.groupBy(*keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
 
 
+class Handover(BatchLog):
+    """A log that one streaming query writes for another, and that keeps only what the reader may still need.
+
+    What is there during one of the reader's micro-batches is taken by the next at the latest, which
+    is committed before the one after it begins. A restart looks at the last committed one again, so
+    an entry stays for three. Entries of earlier runs stay for good.
+    """
+
+    _READS_KEPT = 3
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._listings: deque[list[int]] = deque()
+
+    def note_read(self) -> None:
+        """Call once in each of the reader's micro-batches, so that nothing vanishes while it lists the folder."""
+        if len(self._listings) == self._READS_KEPT:
+            self._folder.discard(self._listings.popleft())
+        self._listings.append(self._folder.numbers())
+
+
 class SnapshotTable:
     """A table that is replaced as a whole, one subfolder per version; the largest version is current.
 

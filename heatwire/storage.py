@@ -98,9 +98,11 @@ class NumberedFolder(Folder):
 
     def keep_only(self, numbers: Iterable[int]) -> None:
         """Remove the entries that this object wrote, except for these."""
-        for name in set(self._written).difference(map(self.name_of, numbers)):
-            self._written.remove(name)
-            self._remove_own(name)
+        self._remove_written(set(self._written).difference(map(self.name_of, numbers)))
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove those of these entries that this object wrote."""
+        self._remove_written(set(self._written).intersection(map(self.name_of, numbers)))
 
     def publish(self, number: int, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden entry, then reveal it unless an earlier attempt got there first."""
@@ -116,6 +118,11 @@ class NumberedFolder(Folder):
         while self._retain and len(self._written) > self._retain:
             self._remove_own(self._written.pop(0))
 
+    def _remove_written(self, names: Iterable[str]) -> None:
+        for name in names:
+            self._written.remove(name)
+            self._remove_own(name)
+
     def _claim(self) -> None:
         """Refuse a second streaming query, whose batch ids would start over and be taken for repeats."""
         query = calling_query(self._spark)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from heatwire.functions.time import EARLIEST
 from heatwire.model import Fields
 from heatwire.operators.lateness import advance_clock
-from heatwire.sinks.files import BatchLog, SnapshotTable, UpsertLog
+from heatwire.sinks.files import Handover, SnapshotTable, UpsertLog
 from heatwire.sources.files import follow
 from heatwire.storage import Folder, NumberedFolder, cached
 from heatwire.streaming.job import FINISHED, Job, open_checkpoint, start
@@ -152,16 +152,20 @@ def in_two_stages(
     stream: DataFrame,
     prepare: Callable[[MicroBatch], DataFrame],
     prepared_schema: str,
-    start_second: Callable[[DataFrame], Job],
+    start_second: Callable[[DataFrame, Callable[[], None]], Job],
     checkpoint: str,
 ) -> Job:
-    """Prepare each micro-batch with table operators, and feed the results as a stream to a second job."""
+    """Prepare each micro-batch with table operators, and feed the results as a stream to a second job.
+
+    ``start_second`` gets that stream and a function to call in each of its micro-batches, which frees
+    the prepared rows that it is done with.
+    """
     spark = stream.sparkSession
     folder = open_checkpoint(spark, checkpoint)
     folder.create("prepared")
-    log = BatchLog(spark, folder / "prepared")
+    log, prepared = Handover(spark, folder / "prepared"), follow(spark, folder / "prepared", prepared_schema)
     with ExitStack() as on_failure:
-        second = on_failure.enter_context(start_second(follow(spark, folder / "prepared", prepared_schema)))
+        second = on_failure.enter_context(start_second(prepared, log.note_read))
         first = for_each_batch(stream, lambda batch: log.append(prepare(batch), batch.id), folder / "first_stage")
         on_failure.pop_all()
     return second.fed_by(first)

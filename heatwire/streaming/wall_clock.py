@@ -7,7 +7,7 @@ that can be replayed use the jobs on recorded processing time or event time.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,7 +80,7 @@ def rise_alerts(
         if fired:
             yield pd.DataFrame([key + deadline for deadline in fired], columns=[fields.key, "deadline"])
 
-    def start_timers(turns: DataFrame) -> Job:
+    def start_timers(turns: DataFrame, on_tick: Callable[[], None]) -> Job:
         deadlines = turns.groupBy(fields.key).applyInPandasWithState(
             on_turns_or_timeout,
             keyed_schema(readings, [fields.key], watch.output),
@@ -93,7 +93,7 @@ def rise_alerts(
             F.timestamp_millis(F.col("deadline") - watch.interval).alias("armed_at"),
             F.timestamp_millis("deadline").alias("fired_at"),
         )
-        return WallClockJob(_start_ticking(alerts, sink, checkpoint), release=lambda: time.sleep(interval_s))
+        return WallClockJob(_start_ticking(alerts, sink, checkpoint, on_tick), release=lambda: time.sleep(interval_s))
 
     needed = readings.select(fields.order, fields.key, fields.value)
     return in_two_stages(
@@ -101,13 +101,16 @@ def rise_alerts(
     )
 
 
-def _start_ticking(stream: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
+def _start_ticking(
+    stream: DataFrame, sink: Sink, checkpoint: str, on_tick: Callable[[], None] = lambda: None
+) -> StreamingQuery:
     """Most ticks have no results, so the sink gets only those that do, and the first to create its output."""
 
     def send(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
             if rows.count() or batch_id == 0:
                 sink(rows, batch_id)
+        on_tick()
 
     return start(stream.sparkSession, stream.writeStream.trigger(processingTime=_TICK).foreachBatch(send), checkpoint)
 
