@@ -7,7 +7,7 @@ micro-batches, this depends on the data alone, so a live run and a replay agree
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -67,15 +67,8 @@ def within_delay(clocked: DataFrame, delay_s: int, fields: Fields = READING) ->
     return clocked.where(F.isnull(CLOCK) | (elapsed(F.col(fields.time), F.col(CLOCK)) <= delay_s)).drop(CLOCK)
 
 
-def with_clock(rows: DataFrame, fields: Fields = READING) -> DataFrame:
-    """Add the ``CLOCK`` that each row met."""
-    return advance_clock(rows, None, fields)[0]
-
-
-def advance_clock(
-    rows: DataFrame, start: int | None, fields: Fields = READING
-) -> tuple[DataFrame, Callable[[], int | None]]:
-    """Add the ``CLOCK`` to rows that arrive when it reads ``start``. Also gives a function for their newest time.
+def with_clock(rows: DataFrame, fields: Fields = READING, start: int | None = None) -> DataFrame:
+    """Add the ``CLOCK`` that each row met, if it read ``start`` before the first of them.
 
     The clock is a step function of arrival order with at most one step per distinct event time.
     When those are few enough, the steps are broadcast and no row is shuffled. Otherwise the rows go
@@ -91,11 +84,7 @@ def advance_clock(
     else:
         is_step = times == np.maximum.accumulate(times)
         clocked = with_step_value(rows, CLOCK, F.col(fields.order), arrivals[is_step], times[is_step])
-
-    def newest() -> int | None:
-        return rows.agg(F.max(fields.time)).first()[0] if len(times) > limit else max(times.tolist(), default=None)
-
-    return clocked.withColumn(CLOCK, F.greatest(CLOCK, F.lit(start))), newest
+    return clocked.withColumn(CLOCK, F.greatest(CLOCK, F.lit(start)))
 
 
 def watermark_trace(rows: DataFrame, delays_s: Sequence[int], fields: Fields = READING) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.time import EARLIEST
 from heatwire.model import Fields
-from heatwire.operators.lateness import advance_clock
+from heatwire.operators.lateness import with_clock
 from heatwire.sinks.files import Handover, SnapshotTable, UpsertLog
 from heatwire.sources.files import follow
 from heatwire.storage import Folder, NumberedFolder, cached
@@ -96,18 +96,17 @@ class MicroBatch:
     def arrivals(self, order: str) -> DataFrame:
         """The rows, cached. Fails if one of them should have come in an earlier micro-batch."""
         rows = self.keep(self.rows)
-        first, last = rows.agg(F.min(order), F.max(order)).first()
-        if last is not None:
-            if (earlier := self._saved.number("arrived", below=self.id)) is not None and first <= earlier:
-                raise ValueError(f"{order} {first} landed after {earlier}; files must land in arrival order")
-            self._saved.set_number("arrived", last, self.id)
+        self._check_turn(order, *rows.agg(F.min(order), F.max(order)).first())
         return rows
 
     def clocked(self, fields: Fields) -> DataFrame:
-        """The rows with the event-time clock that each of them met. Moves the stream's clock past them."""
-        rows, newest = advance_clock(self.keep(self.rows), self.clock, fields)
-        self.move_clock(newest())
-        return rows
+        """The :meth:`arrivals` with the event-time clock that each of them met. Moves the stream's clock past them."""
+        rows = self.keep(self.rows)
+        first, last, newest = rows.agg(F.min(fields.order), F.max(fields.order), F.max(fields.time)).first()
+        self._check_turn(fields.order, first, last)
+        clocked = with_clock(rows, fields, start=self.clock)
+        self.move_clock(newest)
+        return clocked
 
     def move_clock(self, time: int | None) -> None:
         """Move the stream's clock up to a time. It never moves back."""
@@ -121,6 +120,12 @@ class MicroBatch:
             return F.lit(self.is_final)
         return time.isNotNull() & (time <= self.clock - wait)
 
+    def _check_turn(self, order: str, first: int | None, last: int | None) -> None:
+        if last is not None:
+            if (earlier := self._saved.number("arrived", below=self.id)) is not None and first <= earlier:
+                raise ValueError(f"{order} {first} landed after {earlier}; files must land in arrival order")
+            self._saved.set_number("arrived", last, self.id)
+
     def __enter__(self) -> MicroBatch:
         return self
 

@@ -121,7 +121,7 @@ def _turning_points(batch: MicroBatch, fields: Fields) -> DataFrame:
     Seen at one instant, these arm and cancel a deadline exactly as all of the key's rows would.
     """
     value, order = F.col(fields.value), F.col(fields.order)
-    paired = running(batch.keep(batch.rows), [fields.key], [fields.order], _earlier=previous(value))
+    paired = running(batch.arrivals(fields.order), [fields.key], [fields.order], _earlier=previous(value))
     at_fall = F.when(value < F.col("_earlier"), order)
     turns = F.array(
         F.min_by(value, order), F.max_by("_earlier", at_fall), F.max_by(value, at_fall), F.max_by(value, order)

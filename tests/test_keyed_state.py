@@ -11,6 +11,7 @@ from heatwire.functions.aggregates import Mean
 from heatwire.operators.fold import Fold
 from heatwire.sinks.files import UpsertLog
 from heatwire.streaming import alerts, keyed, ordered
+from heatwire.streaming.watermarked import tumbling_stats
 from tests.support import assert_rows, frame, play
 
 SCHEMA = "id string, n bigint"
@@ -70,3 +71,13 @@ def test_a_file_that_lands_out_of_order_stops_the_job_before_it_emits(feed, tmp_
         with pytest.raises(StreamingQueryException, match="seq 1 landed after 5"):
             job.catch_up()
     assert feed.take() == []
+
+
+def test_a_file_that_lands_out_of_order_is_not_dropped_as_late(feed, tmp_path):
+    feed.land("a,100,1")
+    held_back = (feed.path / "1.parquet").rename(tmp_path / "held back")
+    with tumbling_stats(feed.stream(), feed.sink, feed.checkpoint) as job:
+        assert play(feed, job, "a,200,2") == []
+        held_back.rename(feed.path / "1.parquet")
+        with pytest.raises(StreamingQueryException, match="seq 1 landed after 2"):
+            job.catch_up()
