@@ -93,9 +93,8 @@ def _suspects(documents: DataFrame, matching: LineMatching, stage: Stage) -> Dat
     )
     index = lines.select(F.explode(_index_keys(matching)).alias("key"), "hash").groupBy("key")
     index = index.agg(F.min("hash").alias("lowest"), F.max("hash").alias("highest"), F.count("*").alias("n"))
-    probes = lines.select(F.explode(_probe_keys(matching)).alias("key"), "hash")
     other_line = (F.col("hash") != F.col("lowest")) | (F.col("hash") != F.col("highest"))
-    met = probes.join(index, "key").where(other_line | (F.col("n") > 1))
+    met = _probes(lines, matching).join(index, "key").where(other_line | (F.col("n") > 1))
     # Lines probe their own keys, so only a line that is alone under its key has to be told of a hit.
     both = F.explode(F.array_distinct(F.array("hash", "lowest"))).alias("hash")
     hits = met.select(both, F.when(other_line, F.col("key")).alias("key")).distinct()
@@ -144,36 +143,42 @@ def _meet(entries: DataFrame, matching: LineMatching, how: str) -> DataFrame:
 
 
 def _index_keys(matching: LineMatching) -> Column:
-    return _keys(matching, [(0, segment, 0) for segment in range(matching.max_edits + 1)])
+    segments = [_key(matching, F.lit(segment)) for segment in range(matching.max_edits + 1)]
+    return F.when(F.col("length") >= matching.min_length, F.array(*segments)).otherwise(F.array(F.xxhash64("line")))
 
 
-def _probe_keys(matching: LineMatching) -> Column:
-    """The substrings that may be a segment of a line that is shorter by 0 to ``max_edits``.
+def _probes(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """A line's ``hash`` with the ``key`` of each substring that may be a segment of a line up to ``max_edits`` shorter.
 
     Some whole segment has no more edits before it than there are segments before it, and likewise
-    after it. That limits how far it can have shifted from either end.
+    after it. That limits how far it can have shifted from either end. A short line has one key,
+    which only its copies share.
     """
-    edits = matching.max_edits
-    probes = [
-        (shorter, segment, shift)
+    edits, is_long = matching.max_edits, F.col("length") >= matching.min_length
+    places = [
+        F.struct(F.lit(segment).alias("segment"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
         for shorter in range(edits + 1)
         for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(shift - shorter) <= edits - segment
     ]
-    return _keys(matching, probes)
+    # One expression over a row per place, unlike one expression per place, keeps the generated code small.
+    placed = lines.select("*", F.inline(F.when(is_long, F.array(*places)).otherwise(F.array(places[0]))))
+    key = _key(matching, F.col("segment"), F.col("shorter"), F.col("shift"))
+    return placed.select(F.when(is_long, key).otherwise(F.col("hash")).alias("key"), "hash")
 
 
-def _keys(matching: LineMatching, substrings: list[tuple[int, int, int]]) -> Column:
-    """Hashes of (length, segment number, substring). A short line has one key, which only its copies share."""
+def _key(matching: LineMatching, segment: Column, shorter: Column | int = 0, shift: Column | int = 0) -> Column:
+    """The hash of (length, segment number, substring) for a line that is ``shorter``, read ``shift`` places on."""
+    length = F.col("length").cast("long") - shorter
+    start, end = ((length * edge / (matching.max_edits + 1)).cast("int") for edge in (segment, segment + 1))
+    return F.xxhash64(length, segment, _characters(start + shift + 1, end - start))
 
-    def key(shorter: int, segment: int, shift: int) -> Column:
-        length = F.col("length").cast("long") - shorter
-        start, end = ((length * edge / (matching.max_edits + 1)).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substr("line", start + shift + 1, end - start))
 
-    segments = F.array(*(key(*substring) for substring in substrings))
-    return F.when(F.col("length") >= matching.min_length, segments).otherwise(F.array(F.xxhash64("line")))
+def _characters(first: Column, count: Column) -> Column:
+    """The bytes of a substring of ``line``. An ASCII line is cut by bytes, which spares walking its characters."""
+    by_bytes, by_characters = (F.substr(F.col("line").cast(kind), first, count) for kind in ("binary", "string"))
+    return F.when(F.octet_length("line") == F.col("length"), by_bytes).otherwise(by_characters.cast("binary"))
 
 
 def _edges_by_variation(lines: DataFrame, matching: LineMatching) -> DataFrame:
