@@ -47,6 +47,11 @@ def keyed_rows(documents: DataFrame, *content: Column) -> DataFrame:
     return documents.select(*key_columns(*content), F.struct("*").alias("document"))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add the partition that a row comes from as ``origin``. It spreads even rows that are alike in every column."""
+    return rows.withColumn("origin", F.spark_partition_id())
+
+
 def attach(texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that carry text with narrow findings about them.
 

@@ -6,18 +6,18 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import Ragged, ranges, text_blocks
-from heatwire.llm.corpus import keyed_bytes
+from heatwire.llm.corpus import KEY, attach, keyed_bytes, with_origin
 from heatwire.llm.packing_plan import Pattern, plan_packing
 from heatwire.llm.tokenizing import ENCODE_BLOCK_BYTES, TextEncoder, per_worker
 from heatwire.session import parallelism
 from heatwire.storage import materialize
 
-_PIECES = "doc_id long, key_hash long, piece int, start long, length long, ids binary"
+_PIECES = "doc_id long, key_id long, key_hash long, piece int, start long, length long, ids binary"
 _SLOTS = ["length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
 
 
@@ -34,7 +34,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     if capacity < 1:
         raise ValueError("capacity must be positive")
     spark = documents.sparkSession
-    pieces = materialize(_cut(documents, tokenizer, end_id, capacity).withColumn("ids_crc32", F.crc32("ids")))
+    pieces = with_origin(_cut(documents, tokenizer, end_id, capacity))
+    pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
@@ -75,8 +76,7 @@ def _cut(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
             pieces = Ragged(ids.values, np.append(ids.offsets[owners] + numbers * capacity, len(ids.values)))
             yield pa.record_batch(
                 {
-                    "doc_id": block["doc_id"].take(owners),
-                    "key_hash": block["key_hash"].take(owners),
+                    **{name: block[name].take(owners) for name in ("doc_id", *KEY)},
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": pieces.lengths,
@@ -88,13 +88,25 @@ def _cut(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
 
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0 as ``rank``. Lanes keep a common length out of a single task."""
-    identity, lane = ["doc_id", "key_hash", "piece"], ["length", "lane"]
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(parallelism(pieces.sparkSession))))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    bases = laned.groupBy(lane).count().select(*lane, before.alias("base"))
-    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy(*identity)) - 1
-    return laned.join(bases, lane).withColumn("rank", F.col("base") + in_lane)
+    """Number the pieces of each length from 0 as ``rank``.
+
+    Lanes keep a common length out of a single task. Copies of one row enter their lane as a count
+    for each origin, so they are never gathered either.
+    """
+    identity, lane = [*KEY, "piece"], ["length", "lane"]
+    run = [*identity, "length", "origin"]
+    lane_number = F.pmod(F.xxhash64(*identity), F.lit(parallelism(pieces.sparkSession)))
+    runs = pieces.groupBy(run).count().withColumn("lane", lane_number)
+    lanes = runs.groupBy(lane).agg(F.sum("count").alias("count"))
+    bases = lanes.select(*lane, _count_before(Window.partitionBy("length").orderBy("lane")).alias("base"))
+    in_lane = _count_before(Window.partitionBy(*lane).orderBy(*identity, "origin"))
+    firsts = runs.join(bases, lane).select(*run, (F.col("base") + in_lane).alias("base"))
+    in_run = F.row_number().over(Window.partitionBy(*run).orderBy("start")) - 1
+    return attach(pieces, firsts, run).withColumn("rank", F.col("base") + in_run)
+
+
+def _count_before(window: WindowSpec) -> Column:
+    return F.sum("count").over(window) - F.col("count")
 
 
 def _slots(plan: Counter[Pattern]) -> pa.Table:

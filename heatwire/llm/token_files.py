@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heatwire.functions.arrow import Batches
 from heatwire.llm.blocks import Ragged, bounded_spans, text_blocks
-from heatwire.llm.corpus import keyed_bytes, staging
+from heatwire.llm.corpus import keyed_bytes, staging, with_origin
 from heatwire.llm.shared_files import create_file, map_file, read_numbers
 from heatwire.llm.tokenizing import ENCODE_BLOCK_BYTES, TextEncoder, per_worker
 from heatwire.session import parallelism
@@ -53,8 +53,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             yield pa.RecordBatch.from_pylist([_write_shard(root, chain([first], blocks), encoder(), end_id)])
 
     order = [F.asc_nulls_last("doc_id"), "key_hash"]
-    ranged = keyed_bytes(documents).repartitionByRange(shards or parallelism(spark), *order)
-    ordered = ranged.sortWithinPartitions(order)
+    ranged = with_origin(keyed_bytes(documents)).repartitionByRange(shards or parallelism(spark), *order, "origin")
+    ordered = ranged.sortWithinPartitions(order).select("doc_id", "data")
     with staging(spark) as stage:
         written = stage(ordered.mapInArrow(write, "shard long, name string, dtype string, n_docs long, n_tokens long"))
         base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

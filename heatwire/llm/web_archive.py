@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwire.llm.corpus import bytes_of, staging
+from heatwire.llm.corpus import bytes_of, staging, with_origin
 from heatwire.llm.warc_source import read_warc, write_warc
 from heatwire.storage import materialize
 
@@ -32,11 +32,8 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100) ->
         repeated = stage(groups.agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
         marked = rows.join(repeated, "digest", "left")
         leads = F.isnotnull("n") & F.col("page_id").eqNullSafe(F.col("first_id"))
-        # Only rows that have their group's smallest id are ranked, so a large group is not gathered in one task.
-        tie = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
-        leaders = marked.where(leads).withColumn("revisit", tie > 1)
         others = marked.where(~leads).withColumn("revisit", F.isnotnull("n"))
-        write_warc(_records(others.unionByName(leaders)), path)
+        write_warc(_records(others.unionByName(_break_ties(marked.where(leads)))), path)
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +54,16 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def _break_ties(leaders: DataFrame) -> DataFrame:
+    """Of the rows with their payload's smallest id, mark all but one as ``revisit``.
+
+    Only the first of each origin meets the others, so many copies with one id, or none, stay spread out.
+    """
+    follows = F.row_number().over(Window.partitionBy("digest", "origin").orderBy("url")) > 1
+    heats = with_origin(leaders).withColumn("origin", F.when(follows, F.col("origin")))
+    return heats.withColumn("revisit", F.isnotnull("origin") | follows).drop("origin")
+
+
 def _records(pages: DataFrame) -> DataFrame:
     revisit, original = F.col("revisit"), _record_id(F.col("digest"))
     headers = {_PAGE_ID: F.col("page_id").cast("string"), "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD)}
