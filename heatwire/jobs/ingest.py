@@ -17,7 +17,7 @@ from heatwire.operators.routing import HIGH_TEMPERATURE, above, merge
 from heatwire.sinks import Sink
 from heatwire.sinks.files import PARQUET, BatchLog, UpsertLog
 from heatwire.sources.decoding import bad_lines, parse_readings
-from heatwire.sources.files import follow_lines, follow_readings, follow_text
+from heatwire.sources.files import follow_lines, follow_text, follow_unordered_readings
 from heatwire.sources.topics import POSITION
 from heatwire.streaming.alerts import after_last_values
 from heatwire.streaming.batches import MicroBatch, for_each_batch
@@ -57,7 +57,7 @@ def merge_feeds(spark: SparkSession, lines_path: str, records_path: str, table_p
 
 def ingest_feed(spark: SparkSession, lines_path: str, table_path: str, checkpoint: str) -> Job:
     """Append a live feed's readings to a table exactly once, however often the job is restarted."""
-    readings = follow_readings(spark, lines_path).select(*READING.columns)
+    readings = follow_unordered_readings(spark, lines_path).select(*READING.columns)
     return Job(start(spark, PARQUET.appender(readings, table_path), checkpoint))
 
 
@@ -71,7 +71,7 @@ def route_feed(
         main(readings.where(above(threshold)), batch.id)
         side(readings.where(~above(threshold)), batch.id)
 
-    return for_each_batch(follow_readings(spark, lines_path).select(*READING.columns), handle, checkpoint)
+    return for_each_batch(follow_unordered_readings(spark, lines_path).select(*READING.columns), handle, checkpoint)
 
 
 class FanOutTargets:

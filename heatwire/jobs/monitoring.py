@@ -15,7 +15,7 @@ from heatwire.operators.routing import HIGH_TEMPERATURE
 from heatwire.operators.windows import TimeWindows
 from heatwire.sinks import Sink
 from heatwire.sinks.files import PARQUET
-from heatwire.sources.files import follow_readings
+from heatwire.sources.files import follow_readings, follow_unordered_readings
 from heatwire.storage import materialize
 from heatwire.streaming import alerts, event_order, late_data, wall_clock, watermarked
 from heatwire.streaming.job import Job, deliver
@@ -95,7 +95,7 @@ def watch_ranges(
     def flag(readings: DataFrame, batch_id: int) -> None:
         sink(out_of_range(readings, ranges), batch_id)
 
-    return deliver(follow_readings(spark, lines_path).select(*READING.columns), flag, checkpoint)
+    return deliver(follow_unordered_readings(spark, lines_path).select(*READING.columns), flag, checkpoint)
 
 
 def follow_peaks(

@@ -12,7 +12,7 @@ from heatwire.model import READING_SCHEMA
 from heatwire.operators.grouped import counts, latest
 from heatwire.sinks.stores import Store, put_entries
 from heatwire.sources.decoding import parse_csv
-from heatwire.sources.files import follow_readings, follow_text
+from heatwire.sources.files import follow_readings, follow_text, follow_unordered_readings
 from heatwire.streaming.batches import MicroBatch, for_each_batch
 from heatwire.streaming.job import Job, deliver
 
@@ -36,7 +36,7 @@ def index_readings(spark: SparkSession, lines_path: str, store: Store, checkpoin
         F.col("epoch_s").cast("string").alias("timestamp"),
         double_text(F.col("temperature")).alias("temperature"),
     )
-    entries = follow_readings(spark, lines_path).select(
+    entries = follow_unordered_readings(spark, lines_path).select(
         F.col("seq").cast("string").alias("key"), F.to_json(document).alias("value")
     )
     return deliver(entries, partial(put_entries, store=store, collection=index), checkpoint)

@@ -48,3 +48,8 @@ def follow_lines(spark: SparkSession, path: str) -> DataFrame:
 def follow_readings(spark: SparkSession, path: str) -> DataFrame:
     """The good lines of a feed of numbered lines, as readings."""
     return parse_readings(follow_lines(spark, path))
+
+
+def follow_unordered_readings(spark: SparkSession, path: str) -> DataFrame:
+    """``follow_readings`` for jobs that need no arrival order, and so can take a backlog in bounded micro-batches."""
+    return parse_readings(follow_bounded(spark, path, "parquet", LINE_SCHEMA))
