@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from heatwire.functions.arrow import Batches
+from heatwire.functions.arrow import Batches, arrow_struct
+from heatwire.functions.search import with_rank
 from heatwire.llm.blocks import Ragged, ranges, text_blocks
 from heatwire.llm.corpus import KEY, attach, keyed_bytes, with_origin
 from heatwire.llm.packing_plan import Pattern, plan_packing
@@ -18,7 +19,7 @@ from heatwire.session import parallelism
 from heatwire.storage import materialize
 
 _PIECES = "doc_id long, key_id long, key_hash long, piece int, start long, length long, ids binary"
-_SLOTS = ["length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
+_SLOTS = "length long, first_rank array<long>, each array<int>, first_sequence array<long>, first_offset array<int>"
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -33,15 +34,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    spark = documents.sparkSession
     pieces = with_origin(_cut(documents, tokenizer, end_id, capacity))
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    # A plan has at most a few dozen patterns for each possible length, however many documents there are.
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_packing(histogram))))
-    placed = _rank_within_length(pieces).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    placed = _with_slot(_rank_within_length(pieces), _slots(plan_packing(histogram)))
     return placed.select(
         *("doc_id", "piece", "start", "length", "ids_crc32"),
         F.expr("first_sequence + (rank - first_rank) DIV each").alias("sequence_id"),
@@ -109,14 +107,24 @@ def _count_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window) - F.col("count")
 
 
+def _with_slot(ranked: DataFrame, slots: pa.Table) -> DataFrame:
+    """Give each piece the slot that holds its rank, found by a binary search among those of its length."""
+    # A plan has at most a few dozen patterns for each possible length, however many documents there are.
+    joined = ranked.join(F.broadcast(ranked.sparkSession.createDataFrame(slots)), "length")
+    most = max(map(len, slots["first_rank"]), default=0)
+    found = with_rank(joined, "slot", F.col("first_rank"), lambda first: first <= F.col("rank"), F.lit(0), most)
+    return found.withColumns({name: F.element_at(name, F.col("slot")) for name in slots.column_names[1:]})
+
+
 def _slots(plan: Counter[Pattern]) -> pa.Table:
-    """For each length of each pattern, the range of ranks that goes there."""
-    slots, taken, first_sequence = [], Counter(), 0
+    """Per length, its slots in the patterns as parallel arrays. A slot takes the ranks up to the next one's first."""
+    slots, taken, first_sequence = defaultdict(list), Counter(), 0
     for pattern, sequences in plan.items():
         offset = 0
         for length, each in pattern:
-            slots.append((length, taken[length], taken[length] + each * sequences, each, first_sequence, offset))
+            slots[length].append((taken[length], each, first_sequence, offset))
             taken[length] += each * sequences
             offset += each * length
         first_sequence += sequences
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T), names=_SLOTS)
+    rows = [(length, *zip(*of_length)) for length, of_length in slots.items()]
+    return pa.Table.from_struct_array(pa.array(rows, arrow_struct(_SLOTS)))
