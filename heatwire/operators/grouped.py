@@ -18,9 +18,11 @@ from heatwire.functions.aggregates import Aggregate, Counted
 from heatwire.functions.arrow import Batches, python_rows, python_values
 from heatwire.model import READING, Fields
 
-# How many Arrow batches a task combines at a time, and how many result rows it passes on at a time.
-_COMBINED_BATCHES = 100
+# How many rows a task combines at a time, and how many result rows it passes on at a time.
+_COMBINED_ROWS = 50_000
 _RESULT_BATCH_ROWS = 10_000
+# A task that has accumulators for this many keys passes them on and starts afresh.
+_MAX_HELD_KEYS = 100_000
 
 
 def counts(rows: DataFrame, name: str = "n", fields: Fields = READING) -> DataFrame:
@@ -67,14 +69,23 @@ def top(rows: DataFrame, keys: Sequence[str], by: Sequence[Column], n: int) -> D
 
 
 def combine(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggregate: Aggregate) -> DataFrame:
-    """Partial accumulators of a caller's aggregate, made where the rows lie: the keys and the state fields."""
+    """Partial accumulators of a caller's aggregate, made where the rows lie: the keys and the state fields.
+
+    A task holds a bounded number of rows and of accumulators, however large its partition is.
+    """
     schema = keyed_schema(rows, keys, aggregate.state)
     arrow_schema = to_arrow_schema(schema)
 
     def accumulate(batches: Batches) -> Iterator[tuple]:
-        while chunk := list(islice(batches, _COMBINED_BATCHES)):
-            for key, group in _hash_groups(pa.Table.from_batches(chunk), keys):
-                yield key + aggregate.of_rows(group)
+        held = {}
+        for chunk in _chunks(batches):
+            if len(held) >= _MAX_HELD_KEYS:
+                yield from (key + state for key, state in held.items())
+                held.clear()
+            for key, group in _hash_groups(chunk, keys):
+                part = aggregate.of_rows(group)
+                held[key] = aggregate.merge(held[key], part) if key in held else part
+        yield from (key + state for key, state in held.items())
 
     arguments = [F.col(name).alias(f"_{place}") for place, name in enumerate(inputs)]
     return rows.select(*keys, *arguments).mapInArrow(lambda part: _batched(accumulate(part), arrow_schema), schema)
@@ -122,6 +133,19 @@ def _ranked(tie_break: Column, fields: Fields) -> Column:
     return F.struct(F.col(fields.value).alias("value"), tie_break.alias("tie"), F.col(fields.time).alias("time"))
 
 
+def _chunks(batches: Batches) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of about ``_COMBINED_ROWS`` rows."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= _COMBINED_ROWS:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
 def _hash_groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     """Each key with the other values of its rows. As with ``groupby``, a group must be read before the next."""
     numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))

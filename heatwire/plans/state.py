@@ -17,7 +17,6 @@ from heatwire.plans import statements as sql
 from heatwire.plans.inputs import Backfill
 from heatwire.sinks.files import BatchLog
 from heatwire.streaming import event_order, keyed, ordered
-from heatwire.streaming.job import deliver
 from heatwire.streaming.sql import aggregate_changelog
 
 
@@ -163,4 +162,4 @@ TOP_TWO_CHANGES_SQL = f"""
 def _updates(spark: SparkSession, tables: str, keep_current: Callable[[DataFrame], DataFrame]) -> BatchLog:
     """The changed rows that a per-key result emits while the usable readings are replayed."""
     run = Backfill(spark, tables)
-    return run.of_readings(lambda readings, *outputs: deliver(keep_current(readings), *outputs, mode="update"))
+    return run.of_readings(lambda readings, *outputs: keyed.deliver_updates(keep_current(readings), *outputs))

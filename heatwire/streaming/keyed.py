@@ -16,9 +16,14 @@ from heatwire.functions.aggregates import Aggregate
 from heatwire.functions.time import floor_to
 from heatwire.model import READING, Fields
 from heatwire.operators.grouped import combine, keyed_schema, latest, top
+from heatwire.session import unless_set
 from heatwire.sinks import Sink
 from heatwire.streaming.batches import MicroBatch, for_each_batch
-from heatwire.streaming.job import Job
+from heatwire.streaming.job import Job, deliver
+
+_IS_RESULT = "_is_result"
+# A Python worker holds two pandas frames for each key of an unsent Arrow batch, so updates go in short batches.
+_SHORT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def current_aggregate(stream: DataFrame, keys: Sequence[str], inputs: Sequence[str], aggregate: Aggregate) -> DataFrame:
@@ -26,19 +31,34 @@ def current_aggregate(stream: DataFrame, keys: Sequence[str], inputs: Sequence[s
 
     Rows are combined before the shuffle, so even the busiest key brings its task only a few partial
     accumulators from each input partition.
+
+    A Python worker keeps the state of every key it has seen until their output fills an Arrow batch.
+    So that this stays bounded, a key with nothing to report gives a blank row, which is then dropped.
+    :func:`deliver_updates` keeps that bound low.
     """
-    schema, state_schema = keyed_schema(stream, keys, aggregate.output), StructType.fromDDL(aggregate.state)
+    schema = keyed_schema(stream, keys, aggregate.output).add(_IS_RESULT, "boolean")
+    state_schema = StructType.fromDDL(aggregate.state)
+    blank = pd.DataFrame([dict.fromkeys(schema.names) | {_IS_RESULT: False}])
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         parts = (part for chunk in chunks for part in zip(*[_plain(chunk[name]) for name in state_schema.names]))
         before = state.getOption
         after = reduce(aggregate.merge, parts) if before is None else reduce(aggregate.merge, parts, before)
+        results = []
         if after != before:
             state.update(after)
-            yield pd.DataFrame([key + row for row in aggregate.rows(after)], columns=schema.names)
+            results = [(*key, *row, True) for row in aggregate.rows(after)]
+        yield pd.DataFrame(results, columns=blank.columns) if results else blank
 
     grouped = combine(stream, keys, inputs, aggregate).groupBy(*keys)
-    return grouped.applyInPandasWithState(update, schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+    updates = grouped.applyInPandasWithState(update, schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+    return updates.where(_IS_RESULT).drop(_IS_RESULT)
+
+
+def deliver_updates(stream: DataFrame, sink: Sink, checkpoint: str) -> Job:
+    """Send the changed rows of a per-key result to a sink, in short Arrow batches unless the session sizes them."""
+    with unless_set(stream.sparkSession, _SHORT_BATCHES):
+        return deliver(stream, sink, checkpoint, "update")
 
 
 def last_value_by_period(stream: DataFrame, period_s: int, name: str, fields: Fields = READING) -> DataFrame:
